@@ -124,3 +124,201 @@ def ltv_realization_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_cac(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     return cu.monthly_cac(inp.marketing, cu.cohort_by_channel(_behavior_enriched(inp)))
+
+
+# --------------------------------------------------------------------------- finance
+
+from profitscope.operators import channels as ch  # noqa: E402
+from profitscope.operators import finance as fi  # noqa: E402
+from profitscope.operators import kpis as kp  # noqa: E402
+from profitscope.operators import products as pr  # noqa: E402
+
+
+def monthly_operating_profit(spark: SparkSession, folder: str) -> DataFrame:
+    return fi.monthly_operating_profit(_inputs(spark, folder).raw.pnl_monthly)
+
+
+def pnl_labor_sum_collapse(spark: SparkSession, folder: str) -> DataFrame:
+    return fi.pnl_labor_sum_collapse(_inputs(spark, folder).raw.pnl_monthly)
+
+
+def _storage_total(inp: CleanInputs) -> DataFrame:
+    return fi.storage_cost_total(pr.applied_storage_fees(inp.raw.sku_summary, inp.raw.storage_rates))
+
+
+def storage_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    first = fi.first_row_per_month(inp.raw.pnl_monthly).select("Month", "GrossRevenue")
+    return fi.allocate_storage_cost(first, _storage_total(inp)).select(
+        "Month", "GrossRevenue", "EstimatedWarehouseStorageCost"
+    )
+
+
+def _channel_names(long: DataFrame) -> list[str]:
+    """Sorted marketing column names (one small distinct set, bounded by the channel count)."""
+    return sorted(r[0] for r in long.select("ColumnName").distinct().collect())
+
+
+def _monthly(inp: CleanInputs, wide: bool = False) -> DataFrame:
+    first = fi.first_row_per_month(inp.raw.pnl_monthly)
+    booked = fi.booked_marketing_rows(inp.raw.marketing_spend)
+    channel_columns = None
+    if wide:
+        long = fi.marketing_by_month_column(booked)
+        channel_columns = fi.marketing_pivot(long, first.select("Month"), _channel_names(long))
+    return fi.monthly_profitability(first, booked, _storage_total(inp), channel_columns)
+
+
+MONTHLY_PROFITABILITY_COLUMNS = [
+    "Month", "GrossRevenue", "TotalCOGS", "ActualNetRevenue", "MonthlyLaborCost", "WarehouseRent",
+    "MarketingSpend", "EstimatedWarehouseStorageCost", "EBITDA_Proxy", "EBITDA_Proxy_MarginPct",
+]
+
+
+def monthly_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    return _monthly(_inputs(spark, folder)).select(*MONTHLY_PROFITABILITY_COLUMNS).orderBy("Month")
+
+
+def monthly_profitability_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly profit table as written, with one Marketing_<channel> column per channel."""
+    return _monthly(_inputs(spark, folder), wide=True).orderBy("Month")
+
+
+def marketing_channel_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    long = fi.marketing_by_month_column(fi.booked_marketing_rows(inp.raw.marketing_spend))
+    months = fi.first_row_per_month(inp.raw.pnl_monthly).select("Month")
+    return fi.marketing_channel_pivot_long(long, months, _channel_names(long))
+
+
+def _period_totals(inp: CleanInputs) -> DataFrame:
+    return fi.period_totals(_monthly(inp))
+
+
+def period_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return _period_totals(_inputs(spark, folder))
+
+
+def cost_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return fi.cost_ranking(fi.first_row_per_month(_inputs(spark, folder).raw.pnl_monthly))
+
+
+def loss_making_months(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return fi.loss_making_months(inp.pnl, _monthly(inp))
+
+
+# --------------------------------------------------------------------------- products
+
+
+def sku_performance(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return pr.sku_performance(inp.ledger_lines, inp.sku).orderBy(F.desc("TotalRevenue"), "ProductID", "Category")
+
+
+def negative_margin_skus(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return pr.negative_margin_skus(pr.sku_performance(inp.ledger_lines, inp.sku))
+
+
+def _contribution(inp: CleanInputs) -> DataFrame:
+    return pr.sku_contribution(pr.applied_storage_fees(inp.raw.sku_summary, inp.raw.storage_rates))
+
+
+def sku_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    return _contribution(_inputs(spark, folder))
+
+
+def bottom_contribution_skus(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    top = pr.bottom_k(_contribution(_inputs(spark, folder)), k, [F.col("ContributionProxy"), F.col("ProductID")])
+    return top.select(F.col("rank").cast("int").alias("rank"), "ProductID", "Category", "ContributionProxy",
+                      "ReturnRate", "StorageBurden")
+
+
+def _bottom_fifth(spark: SparkSession, inp: CleanInputs) -> DataFrame:
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return pr.bottom_fraction(_contribution(inp), ["ContributionProxy", "ProductID"], 0.2, parts)
+
+
+def bottom_fifth_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return _bottom_fifth(spark, _inputs(spark, folder)).select(
+        "ProductID", "Category", "ContributionProxy", "StorageBurden", "ReturnLossProxy"
+    )
+
+
+def sku_rationalization_savings(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return kp.sku_rationalization_savings(_bottom_fifth(spark, inp), _period_totals(inp))
+
+
+def dead_stock_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.dead_stock_skus(_inputs(spark, folder).sku)
+
+
+def dead_stock_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.dead_stock_threshold_sweep(_inputs(spark, folder).sku)
+
+
+def high_return_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.high_return_skus(_inputs(spark, folder).sku).withColumn("rank", F.col("rank").cast("int"))
+
+
+def top_category_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.top_category_by_revenue(_inputs(spark, folder).sku)
+
+
+# --------------------------------------------------------------------------- channels
+
+
+def _channels(inp: CleanInputs) -> DataFrame:
+    return ch.channel_cac_ltv(ch.spend_by_channel(inp.raw.marketing_spend), inp.current_profiles)
+
+
+def channel_cac_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    return _channels(_inputs(spark, folder)).orderBy(F.desc_nulls_last("LTV_to_CAC"), "Channel")
+
+
+def best_worst_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.best_worst_channel(_channels(_inputs(spark, folder)))
+
+
+def _channel_savings(inp: CleanInputs) -> DataFrame:
+    return ch.channel_reallocation_savings(ch.best_worst_channel(_channels(inp)), _period_totals(inp))
+
+
+def channel_reallocation_savings(spark: SparkSession, folder: str) -> DataFrame:
+    return _channel_savings(_inputs(spark, folder))
+
+
+def reallocation_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.reallocation_lift(ch.best_worst_channel(_channels(_inputs(spark, folder))))
+
+
+def channel_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return ch.channel_scorecard(inp.lines_with_customers, inp.marketing)
+
+
+def board_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    totals = _period_totals(inp)
+    sku_savings = kp.sku_rationalization_savings(_bottom_fifth(spark, inp), totals)
+    return kp.board_metrics(totals, sku_savings, _channel_savings(inp))
+
+
+# --------------------------------------------------------------------------- executive
+
+
+def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    operating = fi.monthly_operating_profit(inp.raw.pnl_monthly)
+    return kp.executive_kpis(inp.raw.pnl_monthly, operating, inp.sku, inp.current_profiles)
+
+
+def best_worst_month(spark: SparkSession, folder: str) -> DataFrame:
+    return kp.best_worst_month(fi.monthly_operating_profit(_inputs(spark, folder).raw.pnl_monthly))
+
+
+def top_channels_regions_by_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    out = kp.top_channels_regions_by_profiles(_inputs(spark, folder).current_profiles)
+    return out.withColumn("rank", F.col("rank").cast("int"))

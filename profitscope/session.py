@@ -26,7 +26,11 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "profitscope", **conf: str) -> SparkSession:
     """A session with the recommended settings; extra ``conf`` entries override them."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
