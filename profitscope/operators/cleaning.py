@@ -262,7 +262,7 @@ _PROFILE_JSON_COLUMNS = ",\n         ".join(
 CURRENT_PROFILES_CTE = f"""
 profile_valid AS (
   SELECT * FROM profile_records
-  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+  WHERE COALESCE(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, FALSE)),
 profile_latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY profile_key ORDER BY exported_at DESC) AS rn

@@ -322,3 +322,94 @@ def best_worst_month(spark: SparkSession, folder: str) -> DataFrame:
 def top_channels_regions_by_profiles(spark: SparkSession, folder: str) -> DataFrame:
     out = kp.top_channels_regions_by_profiles(_inputs(spark, folder).current_profiles)
     return out.withColumn("rank", F.col("rank").cast("int"))
+
+
+# --------------------------------------------------------------------------- quality and reconciliation
+
+from profitscope.operators import ledger_reports as lr  # noqa: E402
+from profitscope.operators import quality as qa  # noqa: E402
+from profitscope.operators import reconciliation as rc  # noqa: E402
+
+
+def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _inputs(spark, folder).raw
+    return qa.rejection_counts(raw.ledger_lines, raw.profile_records, raw.marketing_spend, raw.ops_log_lines)
+
+
+def _written_tables(inp: CleanInputs) -> dict[str, DataFrame]:
+    return {
+        **inp.raw.all(),
+        "clean_ledger": inp.ledger, "clean_profiles": inp.profiles, "clean_sku": inp.sku,
+        "clean_pnl": inp.pnl, "clean_ops_log": inp.ops, "clean_marketing": inp.marketing,
+        "clean_rate_card": inp.rate_card, "enriched_master": inp.master,
+    }
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.table_row_counts(_written_tables(_inputs(spark, folder)))
+
+
+def detect_order_table(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.detect_order_table(qa.column_catalog(spark, _inputs(spark, folder).raw.all()))
+
+
+def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.duplicate_line_report(_inputs(spark, folder).raw.ledger_lines)
+
+
+def ledger_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.ledger_quarantine(_inputs(spark, folder).raw.ledger_lines)
+
+
+def month_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return qa.month_gap_report(inp.ledger_lines, inp.raw.pnl_monthly, inp.ops, inp.marketing).orderBy("Month")
+
+
+def labor_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return rc.labor_reconciliation(inp.ops, inp.raw.pnl_monthly)
+
+
+def rate_card_fee_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return rc.rate_card_fee_reconciliation(inp.sku, inp.rate_card)
+
+
+def ledger_pnl_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return rc.ledger_pnl_reconciliation(inp.ledger_lines, fi.first_row_per_month(inp.raw.pnl_monthly))
+
+
+def sku_summary_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return rc.sku_summary_ledger_reconciliation(inp.sku, inp.ledger_lines)
+
+
+def region_month_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.region_month_profitability(_inputs(spark, folder).ledger_lines)
+
+
+def shipping_provider_costs(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.shipping_provider_costs(_inputs(spark, folder).ledger_lines)
+
+
+def category_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.category_return_rates(_inputs(spark, folder).ledger_lines)
+
+
+def late_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.late_arrival_monitor(_inputs(spark, folder).ledger_lines)
+
+
+def supervisor_ops_summary(spark: SparkSession, folder: str) -> DataFrame:
+    valid = c.parse_ops_lines(_inputs(spark, folder).raw.ops_log_lines).filter("valid")
+    return lr.supervisor_ops_summary(valid)
+
+
+def marketing_channel_share(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.marketing_channel_share(_inputs(spark, folder).marketing)
+
+
+def transaction_log_events(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.transaction_log_events(_inputs(spark, folder).ledger)
