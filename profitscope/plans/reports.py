@@ -413,3 +413,51 @@ def marketing_channel_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_log_events(spark: SparkSession, folder: str) -> DataFrame:
     return lr.transaction_log_events(_inputs(spark, folder).ledger)
+
+
+# --------------------------------------------------------------------------- approximate and learned
+
+from profitscope.ml import calibration as mlcal  # noqa: E402
+from profitscope.ml import returns as mlret  # noqa: E402
+from profitscope.ml import segments as mlseg  # noqa: E402
+from profitscope.operators import approx as ap  # noqa: E402
+from profitscope.session import work_dir  # noqa: E402
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_distinct_customers_by_month(_inputs(spark, folder).ledger_lines)
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.approx_line_revenue_quantiles(_inputs(spark, folder).ledger_lines)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return ap.top_products(_inputs(spark, folder).ledger_lines)
+
+
+def ltv_calibration_fit(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return mlcal.ltv_calibration_fit(cu.realized_revenue_points(inp.current_profiles, inp.ledger_lines))
+
+
+def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on lines before 2024-01, save the model and the scored lines, return the scores."""
+    inp = _inputs(spark, folder)
+    master = enrichment_master_without_log(inp)
+    out = work_dir(spark, "return_propensity")
+    features = mlret.return_features(master)
+    model = mlret.fit_return_model(features)
+    model.write().overwrite().save(f"{out}/model")
+    mlret.score_returns(model, features).write.mode("overwrite").parquet(f"{out}/scored")
+    return spark.read.parquet(f"{out}/scored")
+
+
+def enrichment_master_without_log(inp: CleanInputs) -> DataFrame:
+    from profitscope.operators.enrichment import enriched_master as build_master
+
+    return build_master(inp.ledger_lines, inp.profiles, inp.sku)
+
+
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return mlseg.rfm_segments(mlseg.rfm_values(_inputs(spark, folder).ledger_lines))
