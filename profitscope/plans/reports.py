@@ -461,3 +461,36 @@ def enrichment_master_without_log(inp: CleanInputs) -> DataFrame:
 
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return mlseg.rfm_segments(mlseg.rfm_values(_inputs(spark, folder).ledger_lines))
+
+
+# --------------------------------------------------------------------------- composite jobs
+
+from profitscope.plans import track_a as ta  # noqa: E402
+from profitscope.plans import unit_economics as ue  # noqa: E402
+from profitscope.plans import warehouse as wh  # noqa: E402
+from profitscope.sources import sinks  # noqa: E402
+
+
+def track_a_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the cleaning job into the shared work folder; return the written master."""
+    out = work_dir(spark, "track_a_etl")
+    ta.run_track_a(spark, folder, out)
+    return ta.track_a_master(spark, out)
+
+
+def unit_economics_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the unit-economics job into the shared work folder; return the board figures."""
+    out = work_dir(spark, "unit_economics_build")
+    paths = ue.run_unit_economics(spark, folder, out)
+    return spark.read.parquet(paths["board_metrics"])
+
+
+def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the warehouse tables in the shared work folder; return their row counts."""
+    return wh.load_warehouse(spark, folder, work_dir(spark, "warehouse"))
+
+
+def master_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched master as JSON lines to the shared work folder; return the records."""
+    path = sinks.write_json_records(_inputs(spark, folder).master, f"{work_dir(spark, 'master_json_export')}/master")
+    return sinks.read_json_records(spark, path)
