@@ -494,3 +494,25 @@ def master_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the enriched master as JSON lines to the shared work folder; return the records."""
     path = sinks.write_json_records(_inputs(spark, folder).master, f"{work_dir(spark, 'master_json_export')}/master")
     return sinks.read_json_records(spark, path)
+
+
+# --------------------------------------------------------------------------- incremental loads
+
+from profitscope.plans import incremental as inc  # noqa: E402
+
+
+def ledger_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the clean ledger in monthly extraction increments into the shared work folder."""
+    raw = _inputs(spark, folder).raw.ledger_lines
+    target = work_dir(spark, "ledger_incremental_load", fresh=True)
+    inc.load_ledger_increments(spark, raw, target, inc.month_bounds(raw))
+    return inc.loaded_ledger(spark, target).select(
+        "OrderID", "OrderDate", "CustomerID", "ProductID", "Month", "LineRevenue", "LineMargin", "ExtractedAt")
+
+
+def profile_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the profile exports day by day into a current table in the shared work folder."""
+    raw = _inputs(spark, folder).raw.profile_records
+    root = work_dir(spark, "profile_snapshot_upsert", fresh=True)
+    inc.upsert_profiles_by_day(spark, raw, root)
+    return inc.profile_snapshot(spark, root)
