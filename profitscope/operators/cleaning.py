@@ -90,6 +90,19 @@ def clean_ledger(ledger: DataFrame, keep_log: bool = True) -> DataFrame:
     return out.select(*cols)
 
 
+def valid_ledger_lines(ledger: DataFrame) -> DataFrame:
+    """Valid ledger lines with customer, order time and month, without removing copies.
+
+    For reports over sets of values (which customers bought in which month)
+    exact copies cannot change the result, so they skip the full-row
+    deduplication shuffle of :func:`clean_ledger`.
+    """
+    customer, order_time = ledger_validity(ledger)
+    out = ledger.select(customer.alias("CustomerID"), order_time.alias("OrderDate"), "OrderID", "ProductID")
+    return out.filter(F.col("CustomerID").isNotNull() & F.col("OrderDate").isNotNull()).withColumn(
+        "Month", month_key("OrderDate"))
+
+
 def ledger_drop_counts(ledger: DataFrame) -> DataFrame:
     """One row: raw rows, distinct rows, and distinct rows dropped for null customer or date."""
     customer, order_time = ledger_validity(ledger)

@@ -31,6 +31,11 @@ class CleanInputs:
         """Clean lines without the transaction-log text (for reports that do not read it)."""
         return c.clean_ledger(self.raw.ledger_lines, keep_log=False)
 
+    @cached_property
+    def valid_lines(self) -> DataFrame:
+        """Valid lines with copies kept, for reports over distinct values only."""
+        return c.valid_ledger_lines(self.raw.ledger_lines)
+
     @cached_property
     def current_profiles(self) -> DataFrame:
         return c.current_profiles(self.raw.profile_records)

@@ -69,17 +69,17 @@ def customers_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return cu.cohort_retention(_inputs(spark, folder).ledger_lines)
+    return cu.cohort_retention(_inputs(spark, folder).valid_lines)
 
 
 def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _inputs(spark, folder).ledger_lines
+    lines = _inputs(spark, folder).valid_lines
     last = lines.agg(F.max("Month").alias("Month"))
     return cu.retention_curve(cu.cohort_retention(lines), last)
 
 
 def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    retention = cu.cohort_retention(_inputs(spark, folder).ledger_lines)
+    retention = cu.cohort_retention(_inputs(spark, folder).valid_lines)
     max_offset = retention.agg(F.max("MonthsLater")).first()[0] or 0
     return cu.retention_matrix(retention, int(max_offset)).orderBy("CohortMonth")
 
@@ -363,7 +363,7 @@ def ledger_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return qa.month_gap_report(inp.ledger_lines, inp.raw.pnl_monthly, inp.ops, inp.marketing).orderBy("Month")
+    return qa.month_gap_report(inp.valid_lines, inp.raw.pnl_monthly, inp.ops, inp.marketing).orderBy("Month")
 
 
 def labor_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

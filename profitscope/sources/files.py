@@ -78,3 +78,20 @@ def read_delimited_log(spark: SparkSession, path: str) -> DataFrame:
     )
     numbered = in_block.join(offsets, ["_path", "_block"])
     return numbered.select("source_file", (F.col("_offset") + F.col("_n")).cast("bigint").alias("line_no"), "line")
+
+
+def read_relational(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+                    lower: int | None = None, upper: int | None = None, partitions: int = 1,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """A database table through Spark's JDBC source, read in parallel ranges.
+
+    With ``partition_column`` and its bounds the scan is split into
+    ``partitions`` range queries, one per task; filters and column pruning of
+    later steps are pushed into those queries by Spark. The JDBC driver of
+    the database must be on the cluster's class path.
+    """
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=partitions, properties=props)
