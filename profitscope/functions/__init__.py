@@ -4,6 +4,7 @@ from profitscope.functions.text import (
     NULL_TOKENS,
     normalize_customer_id,
     null_if_token,
+    row_digest,
     strip_ws,
     title_case,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "parse_order_time",
     "parse_whole",
     "round_half_even",
+    "row_digest",
     "strip_ws",
     "title_case",
     "zero_sum",

@@ -60,3 +60,23 @@ def normalize_customer_id(c: Column | str) -> Column:
         F.nullif(F.regexp_extract(c, CUSTOMER_ID_PATTERN, 0), F.lit("")),
         F.nullif(strip_ws(c), F.lit("")),
     )
+
+
+def row_digest(df, columns: list[str]) -> Column:
+    """SHA-256 of the listed columns, equal exactly when the values are equal.
+
+    Used as a fixed-size stand-in for wide or long columns in a deduplication
+    key, so the shuffle carries 32 bytes instead of the text. Floating values
+    are normalised first (-0.0 as 0.0, one NaN), matching how Spark compares
+    them when it deduplicates rows.
+    """
+    from pyspark.sql.types import DoubleType, FloatType
+
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    parts = []
+    for name in columns:
+        c = F.col(name)
+        if isinstance(types[name], (DoubleType, FloatType)):
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        parts.append(c.alias(name))
+    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)

@@ -106,7 +106,9 @@ def valid_ledger_lines(ledger: DataFrame) -> DataFrame:
 def ledger_drop_counts(ledger: DataFrame) -> DataFrame:
     """One row: raw rows, distinct rows, and distinct rows dropped for null customer or date."""
     customer, order_time = ledger_validity(ledger)
-    flagged = ledger.withColumn("_bad", customer.isNull() | order_time.isNull())
+    others = [c for c in LEDGER_COLUMNS if c != "Transaction_Log"]
+    flagged = ledger.select(*others, F.sha2(F.col("Transaction_Log"), 256).alias("_log_digest"),
+                            (customer.isNull() | order_time.isNull()).alias("_bad"))
     distinct = flagged.distinct()
     raw = ledger.agg(F.count(F.lit(1)).alias("raw_rows"))
     dist = distinct.agg(
