@@ -190,3 +190,19 @@ SELECT m.Month, m.Channel, m.Spend, CAST(COALESCE(c.Customers, 0) AS BIGINT) AS
        CASE WHEN c.Customers > 0 THEN m.Spend / c.Customers END AS CAC
 FROM clean_marketing m LEFT JOIN cohort_by_channel c
   ON c.CohortMonth = m.Month AND c.AcquisitionChannel = m.Channel"""
+
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_PROFILES_CTE  # noqa: E402
+
+CHANNEL_SCORECARD_SQL = f"""WITH {CLEAN_LEDGER_CTE},{CLEAN_PROFILES_CTE},{CLEAN_MARKETING_CTE},
+lines AS (SELECT l.CustomerID, l.LineRevenue, p.AcqChannel, p.ProjectedLTV FROM clean_ledger l
+          JOIN clean_profiles p ON l.CustomerID = p.CustomerID WHERE p.AcqChannel IS NOT NULL),
+buyers AS (SELECT AcqChannel AS Channel, COUNT(DISTINCT CustomerID) AS Customers,
+                  {q.zero_sum('LineRevenue')} AS Revenue FROM lines GROUP BY AcqChannel),
+ltv AS (SELECT Channel, {q.exact_avg('ProjectedLTV')} AS AvgProjectedLTV FROM
+          (SELECT DISTINCT AcqChannel AS Channel, CustomerID, ProjectedLTV FROM lines) GROUP BY Channel),
+spend AS (SELECT Channel, {q.zero_sum('Spend')} AS Spend FROM clean_marketing GROUP BY Channel),
+total AS (SELECT {q.zero_sum('Spend')} AS t FROM clean_marketing)
+SELECT COALESCE(b.Channel, s.Channel) AS Channel, CAST(COALESCE(b.Customers, 0) AS BIGINT) AS Customers,
+       COALESCE(b.Revenue, 0.0) AS Revenue, l.AvgProjectedLTV, COALESCE(s.Spend, 0.0) AS Spend,
+       CASE WHEN total.t <> 0 THEN 100.0 * COALESCE(s.Spend, 0.0) / total.t END AS SpendSharePct
+FROM buyers b JOIN ltv l USING (Channel) FULL OUTER JOIN spend s ON b.Channel = s.Channel, total"""

@@ -579,3 +579,10 @@ def clean_rate_card(storage_rates: DataFrame) -> DataFrame:
         "Handling_Type",
         "Monthly_Storage_Fee_Per_Unit",
     )
+
+CLEAN_RATE_CARD_CTE = f"""
+clean_rate_card AS (
+  SELECT {q.title_case(q.strip('Category'))} AS Category, Handling_Type, Monthly_Storage_Fee_Per_Unit
+  FROM storage_rates)"""
+
+CLEAN_RATE_CARD_SQL = f"WITH {CLEAN_RATE_CARD_CTE} SELECT * FROM clean_rate_card"

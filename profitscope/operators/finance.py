@@ -296,3 +296,11 @@ long AS (UNPIVOT wide ON TotalCOGS, TotalDiscounts, TotalShipping, TotalPaymentF
 shares AS (SELECT CostLine, Total, CASE WHEN g <> 0 THEN 100.0 * Total / g END AS SharePct FROM long)
 SELECT CAST(row_number() OVER (ORDER BY SharePct DESC NULLS LAST, CostLine) AS INTEGER) AS rank, CostLine, Total, SharePct
 FROM shares ORDER BY SharePct DESC NULLS LAST, CostLine LIMIT 3"""
+
+from profitscope.operators.cleaning import CLEAN_PNL_CTE  # noqa: E402
+
+LOSS_MAKING_MONTHS_SQL = f"""WITH {MONTHLY_PROFITABILITY_CTE},{CLEAN_PNL_CTE}
+SELECT COALESCE(c.Month, m.Month) AS Month, c.EBITDA, m.EBITDA_Proxy,
+       COALESCE(c.EBITDA < 0 AND m.EBITDA_Proxy < 0, FALSE) AS LossBoth
+FROM clean_pnl c FULL OUTER JOIN monthly_profitability m ON c.Month = m.Month
+WHERE c.EBITDA < 0 OR m.EBITDA_Proxy < 0"""

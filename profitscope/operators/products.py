@@ -22,7 +22,7 @@ def sku_performance(lines: DataFrame, sku: DataFrame) -> DataFrame:
     joined to the much smaller aggregate, instead of joining every line.
     """
     agg = (
-        lines.filter(F.col("Category").isNotNull() & F.col("ProductID").isNotNull())
+        lines.filter(F.col("Category").isNotNull())
         .groupBy("ProductID", "Category")
         .agg(
             zero_sum("LineRevenue").alias("TotalRevenue"),
@@ -216,7 +216,7 @@ perf_agg AS (
   SELECT ProductID, Category, {q.zero_sum('LineRevenue')} AS rev, CAST(COALESCE(SUM(Quantity), 0) AS BIGINT) AS units,
          {q.zero_sum('LineMargin')} AS margin, {q.exact_avg('SellingPrice')} AS price,
          CAST(COALESCE(SUM(ReturnFlag), 0) AS BIGINT) AS returned, COUNT(DISTINCT OrderID) AS orders
-  FROM clean_ledger WHERE Category IS NOT NULL AND ProductID IS NOT NULL GROUP BY ProductID, Category),
+  FROM clean_ledger WHERE Category IS NOT NULL GROUP BY ProductID, Category),
 sku_performance AS (
   SELECT a.ProductID, a.Category, {q.round_even('a.rev', 2)} AS TotalRevenue, a.units AS TotalUnitsSold,
          {q.round_even('a.margin', 2)} AS TotalLineMargin, {q.round_even('a.price', 2)} AS AvgSellingPrice,

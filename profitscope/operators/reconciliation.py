@@ -107,3 +107,16 @@ SELECT COALESCE(s.ProductID, l.ProductID) AS ProductID, s.TotalRevenue, s.TotalU
        l.LedgerUnits, l.LedgerRevenue - s.TotalRevenue AS RevenueGap,
        s.ProductID IS NOT NULL AS InSummary, l.ProductID IS NOT NULL AS InLedger
 FROM clean_sku s FULL OUTER JOIN led l ON s.ProductID = l.ProductID"""
+
+from profitscope.operators.cleaning import CLEAN_RATE_CARD_CTE  # noqa: E402
+
+RATE_CARD_FEE_RECONCILIATION_SQL = f"""WITH {CLEAN_SKU_CTE},{CLEAN_RATE_CARD_CTE},
+card AS (SELECT Category AS CategoryKey, Handling_Type, MAX(Monthly_Storage_Fee_Per_Unit) AS CardFee
+         FROM clean_rate_card GROUP BY ALL),
+rows AS (SELECT ProductID, {q.title_case(q.strip('Category'))} AS CategoryKey,
+                CASE WHEN EcoFriendly THEN 'Eco-Friendly' ELSE 'Standard' END AS Handling_Type,
+                StorageCostPerUnit AS SkuFee FROM clean_sku)
+SELECT r.ProductID, r.CategoryKey, r.Handling_Type, c.CardFee, r.SkuFee,
+       CASE WHEN c.CardFee IS NULL THEN 'no_card_row' WHEN r.SkuFee IS NULL THEN 'no_sku_fee'
+            WHEN abs(c.CardFee - r.SkuFee) <= {FEE_TOLERANCE} THEN 'match' ELSE 'mismatch' END AS Status
+FROM rows r LEFT JOIN card c ON r.CategoryKey = c.CategoryKey AND r.Handling_Type = c.Handling_Type"""

@@ -69,3 +69,11 @@ def order_time(expr: str) -> str:
 
 def month_index(expr: str) -> str:
     return f"(CAST(substr({expr}, 1, 4) AS BIGINT) * 12 + CAST(substr({expr}, 6, 2) AS BIGINT))"
+
+
+def title_case(expr: str) -> str:
+    """SQL for title case: a letter after any non-letter is upper case, the others lower."""
+    runs = f"regexp_extract_all(lower({expr}), '\\P{{L}}*\\p{{L}}*')"
+    rest = "regexp_replace(p, '^\\P{L}*', '')"
+    return (f"array_to_string(list_transform({runs}, lambda p: regexp_extract(p, '^\\P{{L}}*') || "
+            f"upper(substr({rest}, 1, 1)) || substr({rest}, 2)), '')")
