@@ -8,6 +8,7 @@
 * The current profile table is maintained by merging export batches: a key is
   inserted, or replaced only by a later export; stale, repeated and invalid
   exports change nothing, so any split of the exports gives the same table.
+  Only the hash buckets holding a batch's keys are read and rewritten.
 """
 
 from __future__ import annotations
@@ -89,15 +90,19 @@ def merge_profile_batch(spark: SparkSession, batch: DataFrame, root: str, batch_
 
     Invalid payloads are set aside under ``invalid/batch_id=<n>``.
     """
-    if state.already_committed(spark, root, batch_id):
+    table = _snapshot_table(root)
+    if table.committed(spark, batch_id):
         return False
     parsed = parse_profiles(batch)
     parsed.filter(~F.col("valid")).select("profile_key", "payload", "exported_at").withColumn(
         "batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "batch_id").parquet(f"{root}/invalid")
     incoming = latest_per_key(parsed.filter("valid").select("profile_key", "payload", "exported_at"))
-    prev = state.current(spark, root, spark.createDataFrame([], SNAPSHOT_SCHEMA))
-    return state.commit(spark, root, batch_id, latest_per_key(prev.unionByName(incoming)))
+    return table.merge(spark, batch_id, incoming, latest_per_key)
+
+
+def _snapshot_table(root: str) -> state.BucketedTable:
+    return state.BucketedTable(f"{root}/snapshot", ["profile_key"], SNAPSHOT_SCHEMA)
 
 
 def export_days(profile_records: DataFrame) -> list:
@@ -117,4 +122,4 @@ def upsert_profiles_by_day(spark: SparkSession, profile_records: DataFrame, root
 
 
 def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return state.current(spark, root, spark.createDataFrame([], SNAPSHOT_SCHEMA))
+    return _snapshot_table(root).read(spark)

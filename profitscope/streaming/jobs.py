@@ -69,25 +69,28 @@ def _merged_totals() -> list:
 
 def run_sku_running_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
                            files_per_trigger: int = 1) -> None:
-    """Keep per-product totals current: each batch's totals are added to the committed table."""
-    root = f"{out}/sku_running_totals"
+    """Keep per-product totals current: each batch's totals are added to the committed table.
+
+    Only the hash buckets of the products a batch touched are rewritten.
+    """
+    table = _totals_table(out)
     lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        if state.already_committed(session, root, batch_id):
-            return
         delta = batch.groupBy("ProductID").agg(*_line_totals())
-        prev = state.current(session, root, session.createDataFrame([], TOTALS_SCHEMA))
-        merged = prev.unionByName(delta).groupBy("ProductID").agg(*_merged_totals())
-        state.commit(session, root, batch_id, merged)
+        table.merge(batch.sparkSession, batch_id, delta,
+                    lambda rows: rows.groupBy("ProductID").agg(*_merged_totals()))
 
     _run(lines.writeStream.foreachBatch(upsert), checkpoint)
 
 
+def _totals_table(out: str) -> state.BucketedTable:
+    return state.BucketedTable(f"{out}/sku_running_totals", ["ProductID"], TOTALS_SCHEMA)
+
+
 def sku_running_totals(spark: SparkSession, out: str) -> DataFrame:
     """The committed running totals (revenue as a double, 0 when no line had one)."""
-    t = state.current(spark, f"{out}/sku_running_totals", spark.createDataFrame([], TOTALS_SCHEMA))
+    t = _totals_table(out).read(spark)
     return t.select("ProductID", "Lines", "Units", F.coalesce(F.col("Revenue").cast("double"), F.lit(0.0)).alias(
         "Revenue"), "ReturnedLines", "LastExtractedAt")
 

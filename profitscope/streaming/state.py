@@ -53,3 +53,68 @@ def commit(spark: SparkSession, root: str, batch_id: int, table: DataFrame) -> b
 
 def already_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return batch_id <= read_marker(spark, root)[0]
+
+
+# --------------------------------------------------------------------------- bucketed state
+
+from collections.abc import Callable  # noqa: E402
+
+from pyspark.sql import functions as F  # noqa: E402
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType  # noqa: E402
+
+BUCKETS = 64
+MANIFEST_SCHEMA = StructType([StructField("bucket", IntegerType()), StructField("version", LongType())])
+
+
+class BucketedTable:
+    """A keyed table kept as hash buckets with versions, updated one batch at a time.
+
+    Rows live under ``data/bucket=<b>/version=<n>``. A small manifest (one row
+    per bucket) names each bucket's live version and is kept in the two slots
+    described above. Batch N merges its rows into the buckets it touches only,
+    writing them as version N, then commits a new manifest; untouched buckets
+    are neither read nor written. A replayed batch rewrites the same
+    ``version=N`` folders and the same manifest.
+    """
+
+    def __init__(self, root: str, keys: list[str], schema: StructType, buckets: int = BUCKETS):
+        self.root, self.keys, self.schema, self.buckets = root, keys, schema, buckets
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
+    def _manifest(self, spark: SparkSession) -> DataFrame:
+        return current(spark, f"{self.root}/_manifest", spark.createDataFrame([], MANIFEST_SCHEMA))
+
+    def _read(self, spark: SparkSession, live: list[tuple[int, int]]) -> DataFrame:
+        if not live:
+            return spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/data/bucket={b}/version={v}" for b, v in live]
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` has been merged already."""
+        return already_committed(spark, f"{self.root}/_manifest", batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The committed table."""
+        return self._read(spark, [(r.bucket, r.version) for r in self._manifest(spark).collect()])
+
+    def merge(self, spark: SparkSession, batch_id: int, rows: DataFrame,
+              combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge ``rows`` as batch ``batch_id``; ``combine`` maps old-plus-new rows to the new rows.
+
+        Returns False when the batch was committed before.
+        """
+        if self.committed(spark, batch_id):
+            return False
+        incoming = self._bucket(rows)
+        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+        live = {r.bucket: r.version for r in self._manifest(spark).collect()}
+        previous = self._bucket(self._read(spark, [(b, live[b]) for b in touched if b in live]))
+        merged = self._bucket(combine(previous.drop("bucket").unionByName(incoming.drop("bucket"))))
+        merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("bucket", "version").parquet(f"{self.root}/data")
+        live.update({b: batch_id for b in touched})
+        manifest = spark.createDataFrame(sorted(live.items()), MANIFEST_SCHEMA)
+        return commit(spark, f"{self.root}/_manifest", batch_id, manifest)
