@@ -105,21 +105,40 @@ def _snapshot_table(root: str) -> state.BucketedTable:
     return state.BucketedTable(f"{root}/snapshot", ["profile_key"], SNAPSHOT_SCHEMA)
 
 
-def export_days(profile_records: DataFrame) -> list:
-    """The export days, oldest first (one small distinct set)."""
-    return [r[0] for r in profile_records.select(F.to_date("exported_at").alias("d")).distinct().orderBy("d").collect()]
+def _period(period: str) -> F.Column:
+    return F.date_trunc(period, "exported_at")
 
 
-def upsert_profiles_by_day(spark: SparkSession, profile_records: DataFrame, root: str,
-                           days: list | None = None) -> int:
-    """Merge the exports one day at a time, in the given order; returns batches merged now."""
-    days = export_days(profile_records) if days is None else days
+def export_periods(profile_records: DataFrame, period: str = "day") -> list:
+    """The export periods (``day``, ``week``, ...), oldest first (one small distinct set)."""
+    starts = profile_records.select(_period(period).alias("p")).distinct().orderBy("p")
+    return [r[0] for r in starts.collect()]
+
+
+def upsert_profiles_by_period(spark: SparkSession, profile_records: DataFrame, root: str,
+                              periods: list | None = None, period: str = "day") -> int:
+    """Merge the exports one period at a time, in the given order; returns batches merged now.
+
+    Batch ids follow the position in ``periods``, so a restart with the same
+    list resumes after the last committed batch.
+    """
+    periods = export_periods(profile_records, period) if periods is None else periods
     merged = 0
-    for i, day in enumerate(days):
-        batch = profile_records.filter(F.to_date("exported_at") == F.lit(day))
+    for i, start in enumerate(periods):
+        batch = profile_records.filter(_period(period) == F.lit(start))
         merged += merge_profile_batch(spark, batch, root, i)
     return merged
 
 
 def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return _snapshot_table(root).read(spark)
+
+
+# Reference SQL: after every batch, each table equals one batch computation.
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CURRENT_PROFILES_CTE  # noqa: E402
+
+LEDGER_INCREMENTAL_LOAD_SQL = f"""WITH {CLEAN_LEDGER_CTE}
+SELECT OrderID, OrderDate, CustomerID, ProductID, Month, LineRevenue, LineMargin, ExtractedAt FROM clean_ledger"""
+
+PROFILE_SNAPSHOT_UPSERT_SQL = f"""WITH {CURRENT_PROFILES_CTE}
+SELECT profile_key, payload, exported_at FROM profile_latest"""

@@ -511,8 +511,8 @@ def ledger_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the profile exports day by day into a current table in the shared work folder."""
+    """Merge the profile exports week by week into a current table in the shared work folder."""
     raw = _inputs(spark, folder).raw.profile_records
     root = work_dir(spark, "profile_snapshot_upsert", fresh=True)
-    inc.upsert_profiles_by_day(spark, raw, root)
+    inc.upsert_profiles_by_period(spark, raw, root, period="week")
     return inc.profile_snapshot(spark, root)

@@ -62,7 +62,9 @@ from collections.abc import Callable  # noqa: E402
 from pyspark.sql import functions as F  # noqa: E402
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType  # noqa: E402
 
-BUCKETS = 64
+# Default bucket count; size it so a bucket holds about one task's worth of rows
+# (a few hundred MB) at the table's expected size.
+BUCKETS = 16
 MANIFEST_SCHEMA = StructType([StructField("bucket", IntegerType()), StructField("version", LongType())])
 
 

@@ -32,12 +32,12 @@ def test_ledger_increments_resume_after_a_stop(spark, sf0001, scratch_dir):
 
 def test_profile_upsert_is_independent_of_batching(spark, sf0001, scratch_dir):
     raw = read_raw(spark, sf0001, "profile_records")
-    days = inc.export_days(raw)
-    inc.upsert_profiles_by_day(spark, raw, f"{scratch_dir}/a", days)
-    inc.upsert_profiles_by_day(spark, raw, f"{scratch_dir}/b", list(reversed(days)))
+    days = inc.export_periods(raw)
+    inc.upsert_profiles_by_period(spark, raw, f"{scratch_dir}/a", days)
+    inc.upsert_profiles_by_period(spark, raw, f"{scratch_dir}/b", list(reversed(days)))
     inc.merge_profile_batch(spark, raw, f"{scratch_dir}/c", 0)
     # Applying the same batches again changes nothing.
-    assert inc.upsert_profiles_by_day(spark, raw, f"{scratch_dir}/a", days) == 0
+    assert inc.upsert_profiles_by_period(spark, raw, f"{scratch_dir}/a", days) == 0
     cols = ["profile_key", "payload", "exported_at"]
     a = _rows(inc.profile_snapshot(spark, f"{scratch_dir}/a"), cols)
     assert a == _rows(inc.profile_snapshot(spark, f"{scratch_dir}/b"), cols)
