@@ -23,16 +23,25 @@ from profitscope.streaming import state
 # --------------------------------------------------------------------------- ledger increments
 
 
-def month_bounds(ledger_lines: DataFrame) -> list:
-    """Upper bounds (exclusive) of the monthly extraction increments, oldest first.
+UNIT_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
+
+def extraction_bounds(ledger_lines: DataFrame, unit: str = "month") -> list:
+    """Upper bounds (exclusive) of the extraction increments, oldest first.
 
-    One small distinct set: a bound per month of extraction.
+    One small distinct set: a bound per ``unit`` (month, quarter or year) of
+    extraction time.
     """
-    starts = ledger_lines.select(F.date_trunc("month", "ExtractedAt").alias("m")).distinct()
-    bounds = starts.select(F.add_months(F.col("m"), 1).cast("timestamp_ntz").alias("b")).orderBy("b")
+    starts = ledger_lines.select(F.date_trunc(unit, "ExtractedAt").alias("m")).distinct()
+    bounds = starts.select(F.add_months(F.col("m"), UNIT_MONTHS[unit]).cast("timestamp_ntz").alias("b")).orderBy("b")
     return [r[0] for r in bounds.collect()]
 
 
+def month_bounds(ledger_lines: DataFrame) -> list:
+    """Upper bounds of the monthly extraction increments, oldest first."""
+    return extraction_bounds(ledger_lines, "month")
+
+
 def _read_hwm(spark: SparkSession, target: str):
     if not state.path_exists(spark, f"{target}/_hwm/_SUCCESS"):
         return None

@@ -444,7 +444,7 @@ def ltv_calibration_fit(spark: SparkSession, folder: str) -> DataFrame:
 def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on lines before 2024-01, save the model and the scored lines, return the scores."""
     inp = _inputs(spark, folder)
-    master = enrichment_master_without_log(inp)
+    master = _master_without_log(inp)
     out = work_dir(spark, "return_propensity")
     features = mlret.return_features(master)
     model = mlret.fit_return_model(features)
@@ -453,7 +453,7 @@ def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scored")
 
 
-def enrichment_master_without_log(inp: CleanInputs) -> DataFrame:
+def _master_without_log(inp: CleanInputs) -> DataFrame:
     from profitscope.operators.enrichment import enriched_master as build_master
 
     return build_master(inp.ledger_lines, inp.profiles, inp.sku)
@@ -502,10 +502,10 @@ from profitscope.plans import incremental as inc  # noqa: E402
 
 
 def ledger_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the clean ledger in monthly extraction increments into the shared work folder."""
+    """Load the clean ledger in quarterly extraction increments into the shared work folder."""
     raw = _inputs(spark, folder).raw.ledger_lines
     target = work_dir(spark, "ledger_incremental_load", fresh=True)
-    inc.load_ledger_increments(spark, raw, target, inc.month_bounds(raw))
+    inc.load_ledger_increments(spark, raw, target, inc.extraction_bounds(raw, "quarter"))
     return inc.loaded_ledger(spark, target).select(
         "OrderID", "OrderDate", "CustomerID", "ProductID", "Month", "LineRevenue", "LineMargin", "ExtractedAt")
 
