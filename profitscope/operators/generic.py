@@ -64,3 +64,8 @@ def top_groups(df: DataFrame, key: str, measure: str | None, k: int) -> DataFram
     agg = df.filter(F.col(key).isNotNull()).groupBy(key).agg(value.alias("value"))
     rank = F.row_number().over(Window.orderBy(F.desc("value"), F.asc(key)))
     return agg.orderBy(F.desc("value"), F.asc(key)).limit(k).withColumn("rank", rank)
+
+
+def drop_invalid_rows(df: DataFrame, required: list[str]) -> DataFrame:
+    """Rows where every ``required`` column is present (not null)."""
+    return df.dropna(subset=required)

@@ -72,3 +72,12 @@ class CleanInputs:
     def lines_with_customers(self) -> DataFrame:
         """Clean lines (no log text) with the customer attributes only."""
         return enrich_customers(self.ledger_lines, self.profiles)
+
+
+def clean_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The seven clean tables of a landing folder, as lazy DataFrames keyed by output name."""
+    inp = CleanInputs(spark, folder)
+    return {
+        "clean_ledger": inp.ledger, "clean_profiles": inp.profiles, "clean_sku": inp.sku, "clean_pnl": inp.pnl,
+        "clean_ops_log": inp.ops, "clean_marketing": inp.marketing, "clean_rate_card": inp.rate_card,
+    }
