@@ -8,6 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitscope.functions import exact_avg, zero_sum
+from profitscope.operators import sqltext as q
+from profitscope.operators.cleaning import (
+    CLEAN_LEDGER_CTE,
+    CLEAN_MARKETING_CTE,
+    CLEAN_PROFILES_CTE,
+    CURRENT_PROFILES_CTE,
+)
+from profitscope.operators.customers import COHORT_BY_CHANNEL_CTE
+from profitscope.operators.finance import MONTHLY_PROFITABILITY_CTE
 
 TINY = 1e-9
 REALLOCATION_SHIFT = 0.25
@@ -136,10 +145,6 @@ def channel_scorecard(buyer_lines: DataFrame, marketing: DataFrame) -> DataFrame
 
 # --------------------------------------------------------------------------- reference SQL
 
-from profitscope.operators import sqltext as q  # noqa: E402
-from profitscope.operators.cleaning import CLEAN_MARKETING_CTE, CURRENT_PROFILES_CTE  # noqa: E402
-from profitscope.operators.customers import COHORT_BY_CHANNEL_CTE  # noqa: E402
-from profitscope.operators.finance import MONTHLY_PROFITABILITY_CTE  # noqa: E402
 
 CHANNEL_CAC_LTV_CTE = f"""{CURRENT_PROFILES_CTE},
 spend AS (
@@ -191,7 +196,6 @@ SELECT m.Month, m.Channel, m.Spend, CAST(COALESCE(c.Customers, 0) AS BIGINT) AS
 FROM clean_marketing m LEFT JOIN cohort_by_channel c
   ON c.CohortMonth = m.Month AND c.AcquisitionChannel = m.Channel"""
 
-from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_PROFILES_CTE  # noqa: E402
 
 CHANNEL_SCORECARD_SQL = f"""WITH {CLEAN_LEDGER_CTE},{CLEAN_PROFILES_CTE},{CLEAN_MARKETING_CTE},
 lines AS (SELECT l.CustomerID, l.LineRevenue, p.AcqChannel, p.ProjectedLTV FROM clean_ledger l

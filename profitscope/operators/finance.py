@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from profitscope.functions import exact_sum, strip_ws, zero_sum
 from profitscope.operators import sqltext as q
+from profitscope.operators.cleaning import CLEAN_PNL_CTE
 from profitscope.sources.raw import PNL_MONEY_COLUMNS
 
 PROXY_COSTS = ["TotalCOGS", "MonthlyLaborCost", "WarehouseRent", "MarketingSpend", "EstimatedWarehouseStorageCost"]
@@ -297,7 +298,6 @@ shares AS (SELECT CostLine, Total, CASE WHEN g <> 0 THEN 100.0 * Total / g END A
 SELECT CAST(row_number() OVER (ORDER BY SharePct DESC NULLS LAST, CostLine) AS INTEGER) AS rank, CostLine, Total, SharePct
 FROM shares ORDER BY SharePct DESC NULLS LAST, CostLine LIMIT 3"""
 
-from profitscope.operators.cleaning import CLEAN_PNL_CTE  # noqa: E402
 
 LOSS_MAKING_MONTHS_SQL = f"""WITH {MONTHLY_PROFITABILITY_CTE},{CLEAN_PNL_CTE}
 SELECT COALESCE(c.Month, m.Month) AS Month, c.EBITDA, m.EBITDA_Proxy,

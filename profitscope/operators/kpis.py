@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitscope.functions import exact_avg, exact_sum, zero_sum
+from profitscope.operators import sqltext as q
+from profitscope.operators.channels import CHANNEL_SAVINGS_CTE
+from profitscope.operators.cleaning import CLEAN_SKU_CTE, CURRENT_PROFILES_CTE
+from profitscope.operators.finance import MONTHLY_OPERATING_PROFIT_CTE
+from profitscope.operators.products import SKU_CONTRIBUTION_ONLY_CTE
 
 TINY = 1e-9
 RETURN_RECOVERY = 0.25
@@ -124,11 +129,6 @@ def board_metrics(totals: DataFrame, sku_savings: DataFrame, channel_savings: Da
 
 # --------------------------------------------------------------------------- reference SQL
 
-from profitscope.operators import sqltext as q  # noqa: E402
-from profitscope.operators.channels import CHANNEL_SAVINGS_CTE  # noqa: E402
-from profitscope.operators.cleaning import CLEAN_SKU_CTE, CURRENT_PROFILES_CTE  # noqa: E402
-from profitscope.operators.finance import MONTHLY_OPERATING_PROFIT_CTE  # noqa: E402
-from profitscope.operators.products import SKU_CONTRIBUTION_ONLY_CTE  # noqa: E402
 
 EXECUTIVE_KPIS_SQL = f"""WITH {MONTHLY_OPERATING_PROFIT_CTE},{CLEAN_SKU_CTE},{CURRENT_PROFILES_CTE},
 per_month AS (SELECT Month, COUNT(*) AS n FROM pnl_monthly GROUP BY Month),

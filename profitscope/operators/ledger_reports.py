@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitscope.functions import exact_avg, exact_sum, strip_ws, zero_sum
+from profitscope.operators import sqltext as q
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_MARKETING_CTE, OPS_LINES_CTE
 
 SECONDS_PER_DAY = 86400
 LATE_DAYS = 7
@@ -137,8 +139,6 @@ def transaction_log_events(lines: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL
 
-from profitscope.operators import sqltext as q  # noqa: E402
-from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_MARKETING_CTE, OPS_LINES_CTE  # noqa: E402
 
 REGION_MONTH_PROFITABILITY_SQL = f"""WITH {CLEAN_LEDGER_CTE},
 agg AS (

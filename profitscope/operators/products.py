@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitscope.functions import exact_avg, parse_decimal, round_half_even, zero_sum
-from profitscope.operators.cleaning import dead_stock_flag
+from profitscope.operators import sqltext as q
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_SKU_CTE, dead_stock_flag
+from profitscope.operators.finance import STORAGE_FEES_CTE
 
 RETURN_LOSS_SHARE = 0.30
 
@@ -207,9 +209,6 @@ def top_category_by_revenue(sku: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- reference SQL
 
-from profitscope.operators import sqltext as q  # noqa: E402
-from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_SKU_CTE  # noqa: E402
-from profitscope.operators.finance import STORAGE_FEES_CTE  # noqa: E402
 
 SKU_PERFORMANCE_CTE = f"""{CLEAN_LEDGER_CTE},{CLEAN_SKU_CTE},
 perf_agg AS (

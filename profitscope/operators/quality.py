@@ -21,6 +21,8 @@ from profitscope.operators.cleaning import (
     parse_ops_lines,
     parse_profiles,
 )
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_MARKETING_CTE, CLEAN_OPS_LOG_CTE, CLEAN_PNL_CTE
+from profitscope.operators.enrichment import ENRICHED_MASTER_CTE
 
 
 def rejection_counts(ledger_lines: DataFrame, profile_records: DataFrame, marketing_spend: DataFrame,
@@ -190,8 +192,6 @@ def month_gap_report(ledger_months: DataFrame, pnl_monthly: DataFrame, ops_month
     )
 
 
-from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_MARKETING_CTE, CLEAN_OPS_LOG_CTE  # noqa: E402
-
 MONTH_GAP_REPORT_SQL = f"""WITH {CLEAN_LEDGER_CTE},{CLEAN_OPS_LOG_CTE},{CLEAN_MARKETING_CTE},
 led AS (SELECT DISTINCT Month FROM clean_ledger WHERE regexp_matches(Month, '{VALID_MONTH}')),
 pnl AS (SELECT Month, COUNT(*) AS n FROM pnl_monthly WHERE regexp_matches(Month, '{VALID_MONTH}') GROUP BY Month),
@@ -206,8 +206,6 @@ SELECT c.Month, led.Month IS NOT NULL AS InLedger, pnl.Month IS NOT NULL AS InPn
 FROM cal c LEFT JOIN led USING (Month) LEFT JOIN pnl USING (Month) LEFT JOIN ops USING (Month)
 LEFT JOIN mkt USING (Month)"""
 
-from profitscope.operators.cleaning import CLEAN_PNL_CTE  # noqa: E402
-from profitscope.operators.enrichment import ENRICHED_MASTER_CTE  # noqa: E402
 
 _RAW_NAMES = ["ledger_lines", "profile_records", "sku_summary", "pnl_monthly", "ops_log_lines",
               "marketing_spend", "storage_rates"]

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitscope.functions import exact_sum, strip_ws, title_case, zero_sum
+from profitscope.operators import sqltext as q
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_OPS_LOG_CTE, CLEAN_RATE_CARD_CTE, CLEAN_SKU_CTE
+from profitscope.operators.finance import PNL_FIRST_CTE
 
 LABOR_TOLERANCE = 0.01
 FEE_TOLERANCE = 0.005
@@ -79,9 +82,6 @@ def sku_summary_ledger_reconciliation(sku: DataFrame, lines: DataFrame) -> DataF
 
 # --------------------------------------------------------------------------- reference SQL
 
-from profitscope.operators import sqltext as q  # noqa: E402
-from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_OPS_LOG_CTE, CLEAN_SKU_CTE  # noqa: E402
-from profitscope.operators.finance import PNL_FIRST_CTE  # noqa: E402
 
 LABOR_RECONCILIATION_SQL = f"""WITH {CLEAN_OPS_LOG_CTE},
 pnl AS (SELECT Month, {q.exact_sum('MonthlyLaborCost')} AS PnlLabor FROM pnl_monthly GROUP BY Month),
@@ -108,7 +108,6 @@ SELECT COALESCE(s.ProductID, l.ProductID) AS ProductID, s.TotalRevenue, s.TotalU
        s.ProductID IS NOT NULL AS InSummary, l.ProductID IS NOT NULL AS InLedger
 FROM clean_sku s FULL OUTER JOIN led l ON s.ProductID = l.ProductID"""
 
-from profitscope.operators.cleaning import CLEAN_RATE_CARD_CTE  # noqa: E402
 
 RATE_CARD_FEE_RECONCILIATION_SQL = f"""WITH {CLEAN_SKU_CTE},{CLEAN_RATE_CARD_CTE},
 card AS (SELECT Category AS CategoryKey, Handling_Type, MAX(Monthly_Storage_Fee_Per_Unit) AS CardFee

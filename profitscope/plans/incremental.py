@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from profitscope.operators.cleaning import clean_ledger, parse_profiles
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CURRENT_PROFILES_CTE, clean_ledger, parse_profiles
 from profitscope.streaming import state
 
 # --------------------------------------------------------------------------- ledger increments
@@ -144,7 +144,6 @@ def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL: after every batch, each table equals one batch computation.
-from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CURRENT_PROFILES_CTE  # noqa: E402
 
 LEDGER_INCREMENTAL_LOAD_SQL = f"""WITH {CLEAN_LEDGER_CTE}
 SELECT OrderID, OrderDate, CustomerID, ProductID, Month, LineRevenue, LineMargin, ExtractedAt FROM clean_ledger"""

@@ -10,10 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitscope.ml import calibration as mlcal
+from profitscope.ml import returns as mlret
+from profitscope.ml import segments as mlseg
+from profitscope.operators import approx as ap
+from profitscope.operators import channels as ch
 from profitscope.operators import cleaning as c
 from profitscope.operators import customers as cu
+from profitscope.operators import finance as fi
+from profitscope.operators import kpis as kp
+from profitscope.operators import ledger_reports as lr
+from profitscope.operators import products as pr
+from profitscope.operators import quality as qa
+from profitscope.operators import reconciliation as rc
 from profitscope.operators.enrichment import master_null_counts
+from profitscope.plans import incremental as inc
+from profitscope.plans import track_a as ta
+from profitscope.plans import unit_economics as ue
+from profitscope.plans import warehouse as wh
 from profitscope.plans.inputs import CleanInputs
+from profitscope.session import work_dir
+from profitscope.sources import sinks
 
 
 def _inputs(spark: SparkSession, folder: str) -> CleanInputs:
@@ -128,11 +145,6 @@ def monthly_cac(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- finance
 
-from profitscope.operators import channels as ch  # noqa: E402
-from profitscope.operators import finance as fi  # noqa: E402
-from profitscope.operators import kpis as kp  # noqa: E402
-from profitscope.operators import products as pr  # noqa: E402
-
 
 def monthly_operating_profit(spark: SparkSession, folder: str) -> DataFrame:
     return fi.monthly_operating_profit(_inputs(spark, folder).raw.pnl_monthly)
@@ -326,10 +338,6 @@ def top_channels_regions_by_profiles(spark: SparkSession, folder: str) -> DataFr
 
 # --------------------------------------------------------------------------- quality and reconciliation
 
-from profitscope.operators import ledger_reports as lr  # noqa: E402
-from profitscope.operators import quality as qa  # noqa: E402
-from profitscope.operators import reconciliation as rc  # noqa: E402
-
 
 def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     raw = _inputs(spark, folder).raw
@@ -417,12 +425,6 @@ def transaction_log_events(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- approximate and learned
 
-from profitscope.ml import calibration as mlcal  # noqa: E402
-from profitscope.ml import returns as mlret  # noqa: E402
-from profitscope.ml import segments as mlseg  # noqa: E402
-from profitscope.operators import approx as ap  # noqa: E402
-from profitscope.session import work_dir  # noqa: E402
-
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return ap.approx_distinct_customers_by_month(_inputs(spark, folder).ledger_lines)
@@ -465,11 +467,6 @@ def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- composite jobs
 
-from profitscope.plans import track_a as ta  # noqa: E402
-from profitscope.plans import unit_economics as ue  # noqa: E402
-from profitscope.plans import warehouse as wh  # noqa: E402
-from profitscope.sources import sinks  # noqa: E402
-
 
 def track_a_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cleaning job into the shared work folder; return the written master."""
@@ -498,8 +495,6 @@ def master_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- incremental loads
 
-from profitscope.plans import incremental as inc  # noqa: E402
-
 
 def ledger_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the clean ledger in quarterly extraction increments into the shared work folder."""

@@ -9,7 +9,11 @@ skips), so the table never counts a batch twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -57,10 +61,6 @@ def already_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
 
 # --------------------------------------------------------------------------- bucketed state
 
-from collections.abc import Callable  # noqa: E402
-
-from pyspark.sql import functions as F  # noqa: E402
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType  # noqa: E402
 
 # Default bucket count; size it so a bucket holds about one task's worth of rows
 # (a few hundred MB) at the table's expected size.
