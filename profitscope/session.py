@@ -53,9 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="profitscope-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
-    return root
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
