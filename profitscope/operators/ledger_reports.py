@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from profitscope.functions import exact_avg, exact_sum, strip_ws, zero_sum
 from profitscope.operators import sqltext as q
-from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_MARKETING_CTE, OPS_LINES_CTE
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CLEAN_MARKETING_CTE, CLEAN_PROFILES_CTE, OPS_LINES_CTE
 
 SECONDS_PER_DAY = 86400
 LATE_DAYS = 7
@@ -192,3 +192,78 @@ FROM agg"""
 MARKETING_CHANNEL_SHARE_SQL = f"""WITH {CLEAN_MARKETING_CTE},
 t AS (SELECT *, CAST(SUM(CAST(Spend AS DECIMAL(38,10))) OVER (PARTITION BY Month) AS DOUBLE) AS total FROM clean_marketing)
 SELECT Month, Channel, Spend, CASE WHEN total <> 0 THEN 100.0 * Spend / total END AS SharePct FROM t"""
+
+
+RISK_BANDS = 10
+
+
+def return_risk_calibration(lines: DataFrame, bands: int = RISK_BANDS) -> DataFrame:
+    """Modelled return risk of customers against the returns their lines actually show.
+
+    ``lines`` are enriched lines with ``CustomerReturnRatePct`` (0-100, from
+    the profile) and ``ReturnFlag``. Lines are grouped into ``bands`` equal
+    bands of the modelled risk (band 1 is 0 to 100/bands); per band: lines,
+    distinct customers, mean modelled risk over lines, and the actual return
+    rate of the lines in percent. A well-calibrated model has the two close.
+    """
+    risk = F.col("CustomerReturnRatePct")
+    band = F.least(F.floor(risk * bands / 100.0) + 1, F.lit(bands)).cast("int")
+    agg = lines.filter(risk.isNotNull() & F.col("ReturnFlag").isNotNull()).withColumn("RiskBand", band).groupBy(
+        "RiskBand").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        F.count_distinct("CustomerID").alias("Customers"),
+        exact_avg("CustomerReturnRatePct").alias("ModeledReturnRiskPct"),
+        (100.0 * F.sum("ReturnFlag") / F.count(F.lit(1))).alias("ActualReturnRatePct"),
+    )
+    return agg.withColumn("GapPct", F.col("ActualReturnRatePct") - F.col("ModeledReturnRiskPct"))
+
+
+def category_margin_waterfall(lines: DataFrame) -> DataFrame:
+    """Per normalised product category: revenue, then cost of goods, shipping and fees
+    taken off in turn down to the line margin, with each step as a share of revenue."""
+    keyed = lines.withColumn("CategoryKey", F.lower(strip_ws("Category"))).filter(
+        F.col("CategoryKey").isNotNull() & (F.col("CategoryKey") != ""))
+    agg = keyed.groupBy("CategoryKey").agg(
+        F.count(F.lit(1)).alias("Lines"),
+        zero_sum("LineRevenue").alias("Revenue"),
+        zero_sum("LineCOGS").alias("COGS"),
+        zero_sum("ShippingCost").alias("Shipping"),
+        zero_sum("PaymentProcessingFee").alias("Fees"),
+        zero_sum("LineMargin").alias("Margin"),
+    )
+    def share(c: str) -> F.Column:
+        return F.when(F.col("Revenue") != 0, F.try_divide(100.0 * F.col(c), F.col("Revenue")))
+
+    return agg.select(
+        "CategoryKey", "Lines", "Revenue", "COGS",
+        (F.col("Revenue") - F.col("COGS")).alias("AfterCOGS"), "Shipping",
+        (F.col("Revenue") - F.col("COGS") - F.col("Shipping")).alias("AfterShipping"), "Fees", "Margin",
+        share("COGS").alias("COGSPct"), share("Shipping").alias("ShippingPct"), share("Fees").alias("FeesPct"),
+        share("Margin").alias("MarginPct"),
+    )
+
+
+RETURN_RISK_CALIBRATION_SQL = f"""WITH {CLEAN_LEDGER_CTE},{CLEAN_PROFILES_CTE},
+lines AS (SELECT l.CustomerID, l.ReturnFlag, p.CustomerReturnRatePct FROM clean_ledger l
+          JOIN clean_profiles p ON l.CustomerID = p.CustomerID
+          WHERE p.CustomerReturnRatePct IS NOT NULL AND l.ReturnFlag IS NOT NULL),
+banded AS (SELECT *, CAST(LEAST(floor(CustomerReturnRatePct * {RISK_BANDS} / 100.0) + 1, {RISK_BANDS}) AS INTEGER)
+                     AS RiskBand FROM lines),
+agg AS (SELECT RiskBand, COUNT(*) AS Lines, COUNT(DISTINCT CustomerID) AS Customers,
+               {q.exact_avg('CustomerReturnRatePct')} AS ModeledReturnRiskPct,
+               100.0 * SUM(ReturnFlag) / COUNT(*) AS ActualReturnRatePct FROM banded GROUP BY RiskBand)
+SELECT *, ActualReturnRatePct - ModeledReturnRiskPct AS GapPct FROM agg"""
+
+CATEGORY_MARGIN_WATERFALL_SQL = f"""WITH {CLEAN_LEDGER_CTE},
+keyed AS (SELECT *, lower({q.strip('Category')}) AS CategoryKey FROM clean_ledger),
+agg AS (SELECT CategoryKey, COUNT(*) AS Lines, {q.zero_sum('LineRevenue')} AS Revenue, {q.zero_sum('LineCOGS')} AS COGS,
+               {q.zero_sum('ShippingCost')} AS Shipping, {q.zero_sum('PaymentProcessingFee')} AS Fees,
+               {q.zero_sum('LineMargin')} AS Margin
+        FROM keyed WHERE CategoryKey IS NOT NULL AND CategoryKey <> '' GROUP BY CategoryKey)
+SELECT CategoryKey, Lines, Revenue, COGS, Revenue - COGS AS AfterCOGS, Shipping, Revenue - COGS - Shipping AS AfterShipping,
+       Fees, Margin,
+       CASE WHEN Revenue <> 0 THEN 100.0 * COGS / Revenue END AS COGSPct,
+       CASE WHEN Revenue <> 0 THEN 100.0 * Shipping / Revenue END AS ShippingPct,
+       CASE WHEN Revenue <> 0 THEN 100.0 * Fees / Revenue END AS FeesPct,
+       CASE WHEN Revenue <> 0 THEN 100.0 * Margin / Revenue END AS MarginPct
+FROM agg"""

@@ -511,3 +511,11 @@ def profile_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "profile_snapshot_upsert", fresh=True)
     inc.upsert_profiles_by_period(spark, raw, root, period="week")
     return inc.profile_snapshot(spark, root)
+
+
+def return_risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.return_risk_calibration(_inputs(spark, folder).lines_with_customers).orderBy("RiskBand")
+
+
+def category_margin_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    return lr.category_margin_waterfall(_inputs(spark, folder).ledger_lines).orderBy("CategoryKey")
