@@ -19,7 +19,7 @@ from profitscope.operators import kpis as kp
 from profitscope.operators import products as pr
 from profitscope.operators import quality as qa
 from profitscope.plans.inputs import CleanInputs
-from profitscope.sources.sinks import write_parquet
+from profitscope.sources.sinks import write_many
 
 
 def chosen_order_table(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
@@ -29,10 +29,13 @@ def chosen_order_table(spark: SparkSession, tables: dict[str, DataFrame]) -> str
 
 
 def run_unit_economics(spark: SparkSession, sources_folder: str, out: str) -> dict[str, str]:
-    """Run the whole unit-economics job from ``sources_folder`` into folder ``out``."""
+    """Run the whole unit-economics job from ``sources_folder`` into folder ``out``.
+
+    Outputs are written in three phases of independent writes, each phase
+    submitted as concurrent jobs; later phases read earlier outputs back.
+    """
     inp = CleanInputs(spark, sources_folder)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    paths: dict[str, str] = {}
 
     first = fi.first_row_per_month(inp.raw.pnl_monthly)
     booked = fi.booked_marketing_rows(inp.raw.marketing_spend)
@@ -40,42 +43,40 @@ def run_unit_economics(spark: SparkSession, sources_folder: str, out: str) -> di
     names = sorted(r[0] for r in long.select("ColumnName").distinct().collect())
     wide = fi.marketing_pivot(long, first.select("Month"), names)
     fees = pr.applied_storage_fees(inp.raw.sku_summary, inp.raw.storage_rates)
-    monthly = fi.monthly_profitability(first, booked, fi.storage_cost_total(fees), wide)
-    paths["monthly_profitability"] = write_parquet(monthly.coalesce(1), f"{out}/monthly_profitability")
-    monthly = spark.read.parquet(paths["monthly_profitability"])
-
     tables = inp.raw.all()
     orders = cu.normalize_orders(tables[chosen_order_table(spark, tables)])
-    behavior = cu.customer_behavior(orders)
-    paths["customer_behavior"] = write_parquet(behavior, f"{out}/customer_behavior")
-    behavior = spark.read.parquet(paths["customer_behavior"])
-    enriched = cu.behavior_enriched_profiles(behavior, cu.unit_economics_profiles(inp.current_profiles))
-    paths["behavior_enriched_profiles"] = write_parquet(enriched, f"{out}/behavior_enriched_profiles")
-    enriched = spark.read.parquet(paths["behavior_enriched_profiles"])
-    paths["cohort_summary"] = write_parquet(
-        cu.cohort_summary(enriched).orderBy("CohortMonth").coalesce(1), f"{out}/cohort_summary")
-    paths["cohort_by_channel"] = write_parquet(
-        cu.cohort_by_channel(enriched).orderBy("CohortMonth", F.desc("Customers")).coalesce(1),
-        f"{out}/cohort_by_channel")
 
-    channels = ch.channel_cac_ltv(ch.spend_by_channel(inp.raw.marketing_spend), inp.current_profiles)
-    paths["channel_cac_ltv"] = write_parquet(
-        channels.orderBy(F.desc_nulls_last("LTV_to_CAC")).coalesce(1), f"{out}/channel_cac_ltv")
-    channels = spark.read.parquet(paths["channel_cac_ltv"])
+    paths = write_many({
+        "monthly_profitability": (fi.monthly_profitability(first, booked, fi.storage_cost_total(fees), wide),
+                                  f"{out}/monthly_profitability", None),
+        "customer_behavior": (cu.customer_behavior(orders), f"{out}/customer_behavior", None),
+        "channel_cac_ltv": (ch.channel_cac_ltv(ch.spend_by_channel(inp.raw.marketing_spend), inp.current_profiles)
+                            .orderBy(F.desc_nulls_last("LTV_to_CAC")), f"{out}/channel_cac_ltv", None),
+        "sku_contribution": (pr.sku_contribution(fees), f"{out}/sku_contribution", None),
+    })
+    monthly, behavior, channels, contribution = (
+        spark.read.parquet(paths[n])
+        for n in ("monthly_profitability", "customer_behavior", "channel_cac_ltv", "sku_contribution"))
 
-    contribution = pr.sku_contribution(fees)
-    paths["sku_contribution"] = write_parquet(contribution, f"{out}/sku_contribution")
-    contribution = spark.read.parquet(paths["sku_contribution"])
+    enriched = cu.behavior_enriched_profiles(behavior, cu.unit_economics_profiles(inp.current_profiles))
     bottom10 = pr.bottom_k(contribution, 10, [F.col("ContributionProxy"), F.col("ProductID")]).select(
         F.col("rank").cast("int"), "ProductID", "Category", "ContributionProxy", "ReturnRate", "StorageBurden")
-    paths["bottom_contribution_skus"] = write_parquet(bottom10.coalesce(1), f"{out}/bottom_contribution_skus")
-
     totals = fi.period_totals(monthly)
     bottom_fifth = pr.bottom_fraction(contribution, ["ContributionProxy", "ProductID"], 0.2, parts)
     sku_savings = kp.sku_rationalization_savings(bottom_fifth, totals)
     channel_savings = ch.channel_reallocation_savings(ch.best_worst_channel(channels), totals)
-    board = kp.board_metrics(totals, sku_savings, channel_savings)
-    paths["board_metrics"] = write_parquet(board.coalesce(1), f"{out}/board_metrics")
+    paths.update(write_many({
+        "behavior_enriched_profiles": (enriched, f"{out}/behavior_enriched_profiles", None),
+        "bottom_contribution_skus": (bottom10, f"{out}/bottom_contribution_skus", None),
+        "board_metrics": (kp.board_metrics(totals, sku_savings, channel_savings), f"{out}/board_metrics", None),
+    }))
+
+    enriched = spark.read.parquet(paths["behavior_enriched_profiles"])
+    paths.update(write_many({
+        "cohort_summary": (cu.cohort_summary(enriched).orderBy("CohortMonth"), f"{out}/cohort_summary", None),
+        "cohort_by_channel": (cu.cohort_by_channel(enriched).orderBy("CohortMonth", F.desc("Customers")),
+                              f"{out}/cohort_by_channel", None),
+    }))
     return paths
 
 
