@@ -79,3 +79,43 @@ def test_cleaning_job_rerun_is_idempotent(spark, sf0001):
     a = sorted(tuple(r) for r in reports.track_a_etl(spark, sf0001).collect())
     b = sorted(tuple(r) for r in reports.track_a_etl(spark, sf0001).collect())
     assert a == b and len(a) == reports.clean_ledger(spark, sf0001).count()
+
+
+def test_unit_economics_job_writes_every_output(spark, sf0001, scratch_dir):
+    from profitscope.plans.unit_economics import run_unit_economics
+
+    paths = run_unit_economics(spark, sf0001, f"{scratch_dir}/ue")
+    expected = {
+        "monthly_profitability": reports.monthly_profitability_wide, "customer_behavior": reports.customer_behavior,
+        "behavior_enriched_profiles": reports.behavior_enriched_profiles, "cohort_summary": reports.cohort_summary,
+        "cohort_by_channel": reports.cohort_by_channel, "channel_cac_ltv": reports.channel_cac_ltv,
+        "sku_contribution": reports.sku_contribution, "bottom_contribution_skus": reports.bottom_contribution_skus,
+        "board_metrics": reports.board_metrics,
+    }
+    for name, plan in expected.items():
+        written = spark.read.parquet(paths[name])
+        direct = plan(spark, sf0001)
+        assert written.columns == direct.columns, name
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, direct.collect())), name
+
+
+def test_cleaning_job_writes_every_output(spark, sf0001, scratch_dir):
+    from profitscope.plans.track_a import run_track_a
+
+    paths = run_track_a(spark, sf0001, f"{scratch_dir}/ta")
+    expected = {
+        "clean_ledger": reports.clean_ledger, "clean_profiles": reports.clean_profiles, "clean_sku": reports.clean_sku,
+        "clean_pnl": reports.clean_pnl, "clean_ops_log": reports.clean_ops_log,
+        "clean_marketing": reports.clean_marketing, "clean_rate_card": reports.clean_rate_card,
+        "customers_by_channel_month": reports.customers_by_channel_month,
+        "sku_performance": reports.sku_performance, "cohort_retention": reports.cohort_retention,
+        "join_quality": reports.join_quality, "rejection_counts": reports.rejection_counts,
+    }
+    for name, plan in expected.items():
+        written = spark.read.parquet(paths[name])
+        direct = plan(spark, sf0001)
+        assert written.columns == direct.columns, name
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, direct.collect())), name
+    master = spark.read.parquet(paths["master"])
+    assert master.count() == reports.clean_ledger(spark, sf0001).count()
+    assert spark.read.text(paths["master_json"]).count() == master.count()
