@@ -229,16 +229,28 @@ def current_profiles(profile_records: DataFrame) -> DataFrame:
     return latest.select("profile_key", "_v.*")
 
 
+def newest_per(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: the one with the latest ``exported_at`` (which is then dropped).
+
+    Distinct profile keys can map to the same customer id (a key with and
+    without its prefix); the newest export then stands for the customer.
+    """
+    others = [c for c in df.columns if c not in (key, "exported_at")]
+    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), "exported_at").alias("_v"))
+    return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
+
+
 def clean_profiles(profile_records: DataFrame) -> DataFrame:
     """Current profiles flattened into the eleven attributes, fraud-locked ones removed.
 
     A profile is kept when ``fraud_lock`` is false or absent and dropped when
     it is true or an explicit null. ``CustomerID`` is the key with the
-    ``usr_profile_`` prefix removed.
+    ``usr_profile_`` prefix removed; one row per customer id.
     """
     cur = current_profiles(profile_records)
     kept = cur.filter(F.col("fraud_lock_state").isin("false", "absent"))
-    return kept.select(
+    return newest_per(kept.select(
+        "exported_at",
         F.replace(F.col("profile_key"), F.lit(PROFILE_PREFIX), F.lit("")).alias("CustomerID"),
         F.col("utm_medium").alias("AcqChannel"),
         F.col("primary_device").alias("Device"),
@@ -249,7 +261,7 @@ def clean_profiles(profile_records: DataFrame) -> DataFrame:
         F.col("reward_points").alias("RewardPoints"),
         F.col("projected_ltv").alias("ProjectedLTV"),
         F.col("return_rate_pct").alias("CustomerReturnRatePct"),
-    )
+    ), "CustomerID")
 
 
 def fraud_locked_count(profile_records: DataFrame) -> DataFrame:
@@ -296,12 +308,16 @@ current_profiles AS (
 
 CLEAN_PROFILES_CTE = f"""{CURRENT_PROFILES_CTE},
 clean_profiles AS (
-  SELECT replace(profile_key, '{PROFILE_PREFIX}', '') AS CustomerID,
-         utm_medium AS AcqChannel, primary_device AS Device, macro_region AS MacroRegion,
-         micro_zone AS MicroZone, primary_goal AS PrimaryGoal, tier AS LoyaltyTier,
-         reward_points AS RewardPoints, projected_ltv AS ProjectedLTV,
-         return_rate_pct AS CustomerReturnRatePct
-  FROM current_profiles WHERE fraud_lock_state IN ('false', 'absent'))"""
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT replace(profile_key, '{PROFILE_PREFIX}', '') AS CustomerID,
+           utm_medium AS AcqChannel, primary_device AS Device, macro_region AS MacroRegion,
+           micro_zone AS MicroZone, primary_goal AS PrimaryGoal, tier AS LoyaltyTier,
+           reward_points AS RewardPoints, projected_ltv AS ProjectedLTV,
+           return_rate_pct AS CustomerReturnRatePct,
+           row_number() OVER (PARTITION BY replace(profile_key, '{PROFILE_PREFIX}', '')
+                              ORDER BY exported_at DESC) AS rn
+    FROM current_profiles WHERE fraud_lock_state IN ('false', 'absent'))
+  WHERE rn = 1)"""
 
 CLEAN_PROFILES_SQL = f"WITH {CLEAN_PROFILES_CTE} SELECT * FROM clean_profiles"
 

@@ -158,3 +158,12 @@ def test_order_table_detection_ties_go_to_the_first_name(spark):
     assert out == {"a_orders": (3, True), "b_orders": (3, False), "sku": (0, False)}
     with pytest.raises(ValueError):
         qa.column_catalog(spark, {})
+
+
+def test_one_profile_per_customer_id_newest_export_wins(spark):
+    payload = '{"financial_metrics_v2": {"status": {"tier": "%s"}}}'
+    rows = [("usr_profile_CUST-1", payload % "Old", T0), ("CUST-1", payload % "New", T0 + dt.timedelta(days=1))]
+    df = spark.createDataFrame(rows, RAW_PROFILE)
+    assert [tuple(r) for r in c.clean_profiles(df).select("CustomerID", "LoyaltyTier").collect()] == [("CUST-1", "New")]
+    ue = cu.unit_economics_profiles(c.current_profiles(df)).select("CustomerID_Normalized", "CustomerTier")
+    assert [tuple(r) for r in ue.collect()] == [("CUST-1", "New")]
