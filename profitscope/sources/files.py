@@ -40,17 +40,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: tu
 
 
 def read_keyed_json(spark: SparkSession, path: str, key_column: str = "profile_key",
-                    value_column: str = "payload") -> DataFrame:
-    """Keyed JSON documents: each file is one object ``{key: record, ...}``.
-
-    Every file is one task (a whole document must be parsed at once); the
-    entries are exploded into one row per key with the record kept as JSON
-    text, then spread over the cluster. Land such documents as Parquet once;
-    JSON-lines input (``{"key": ..., "record": ...}`` per line) splits freely.
+                    value_column: str = "payload", whole_documents: bool = True) -> DataFrame:
+    """Keyed JSON: objects ``{key: record, ...}`` exploded into one row per key.
+
+    With ``whole_documents`` each file is one object and one task (a whole
+    document must be parsed at once); the entries are then spread over the
+    cluster by key. Otherwise every line is its own keyed object (JSON
+    lines), and files split across tasks like any text input. Records are
+    kept as JSON text for the profile parser.
     """
-    docs = spark.read.option("wholetext", True).text(path)
+    reader = spark.read.option("wholetext", True) if whole_documents else spark.read
+    docs = reader.text(path)
     entries = docs.select(F.explode(F.from_json("value", "map<string,string>")).alias(key_column, value_column))
-    return entries.repartition(key_column)
+    return entries.repartition(key_column) if whole_documents else entries
 
 
 def read_delimited_log(spark: SparkSession, path: str) -> DataFrame:

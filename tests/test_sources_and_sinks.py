@@ -119,3 +119,14 @@ def test_cleaning_job_writes_every_output(spark, sf0001, scratch_dir):
     master = spark.read.parquet(paths["master"])
     assert master.count() == reports.clean_ledger(spark, sf0001).count()
     assert spark.read.text(paths["master_json"]).count() == master.count()
+
+
+def test_keyed_json_lines_split_per_line(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/lines")
+    with open(f"{scratch_dir}/lines/a.jsonl", "w") as fh:
+        for i, tier in enumerate(["Gold", "Bronze", "Silver"]):
+            fh.write(json.dumps({f"usr_profile_CUST-{i}": {"financial_metrics_v2": {"status": {"tier": tier}}}}) + "\n")
+    rows = files.read_keyed_json(spark, f"{scratch_dir}/lines", whole_documents=False).withColumn(
+        "exported_at", F.lit("2024-07-01 00:00:00").cast("timestamp_ntz"))
+    tiers = {r.profile_key: r.tier for r in c.current_profiles(rows).collect()}
+    assert tiers == {"usr_profile_CUST-0": "Gold", "usr_profile_CUST-1": "Bronze", "usr_profile_CUST-2": "Silver"}
