@@ -26,9 +26,14 @@ from profitscope.operators.enrichment import ENRICHED_MASTER_CTE
 
 
 def rejection_counts(ledger_lines: DataFrame, profile_records: DataFrame, marketing_spend: DataFrame,
-                     ops_log_lines: DataFrame) -> DataFrame:
-    """Rows removed by each cleaning rule, with the number of rows the rule saw."""
-    ledger = ledger_drop_counts(ledger_lines)
+                     ops_log_lines: DataFrame, ledger_counts: DataFrame | None = None) -> DataFrame:
+    """Rows removed by each cleaning rule, with the number of rows the rule saw.
+
+    ``ledger_counts`` (one row: raw_rows, distinct_rows, dropped_rows) may be
+    passed when a job has already deduplicated the ledger, so the ledger is
+    not deduplicated a second time.
+    """
+    ledger = ledger_drop_counts(ledger_lines) if ledger_counts is None else ledger_counts
     led_dup = ledger.select(F.lit("ledger_duplicate").alias("rule"),
                             (F.col("raw_rows") - F.col("distinct_rows")).alias("rejected"),
                             F.col("raw_rows").alias("input_rows"))
