@@ -29,9 +29,24 @@ from profitscope.streaming.ledger_stream import clean_line_stream, ledger_stream
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+# Number of state-store partitions for a new checkpoint; None keeps the
+# session's shuffle partition count. A checkpoint keeps the number it was
+# created with, so this only matters on a query's first run.
+STATE_PARTITIONS: int | None = None
+
+
+def _run(query_writer, checkpoint: str, spark: SparkSession | None = None,
+         state_partitions: int | None = None) -> None:
+    n = state_partitions or STATE_PARTITIONS
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if (spark is not None and n) else None
+    if previous is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
@@ -68,7 +83,7 @@ def _merged_totals() -> list:
 
 
 def run_sku_running_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                           files_per_trigger: int = 1) -> None:
+                           files_per_trigger: int = 1, state_partitions: int | None = None) -> None:
     """Keep per-product totals current: each batch's totals are added to the committed table.
 
     Only the hash buckets of the products a batch touched are rewritten.
@@ -81,7 +96,7 @@ def run_sku_running_totals(spark: SparkSession, landing: str, out: str, checkpoi
         table.merge(batch.sparkSession, batch_id, delta,
                     lambda rows: rows.groupBy("ProductID").agg(*_merged_totals()))
 
-    _run(lines.writeStream.foreachBatch(upsert), checkpoint)
+    _run(lines.writeStream.foreachBatch(upsert), checkpoint, spark, state_partitions)
 
 
 def _totals_table(out: str) -> state.BucketedTable:
@@ -99,7 +114,7 @@ def sku_running_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_channel_revenue(spark: SparkSession, landing: str, profiles: DataFrame, out: str, checkpoint: str,
-                        files_per_trigger: int = 1) -> None:
+                        files_per_trigger: int = 1, state_partitions: int | None = None) -> None:
     """Keep the per-month, per-channel revenue report current.
 
     Distinct counts do not add up across batches, so each batch appends its
@@ -124,7 +139,7 @@ def run_channel_revenue(spark: SparkSession, landing: str, profiles: DataFrame,
         customers_by_channel_month(touched).write.mode("overwrite").options(**DYNAMIC).partitionBy(
             "Month").parquet(report_root)
 
-    _run(lines.writeStream.foreachBatch(update), checkpoint)
+    _run(lines.writeStream.foreachBatch(update), checkpoint, spark, state_partitions)
 
 
 def channel_revenue(spark: SparkSession, out: str) -> DataFrame:
@@ -137,7 +152,7 @@ def channel_revenue(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_fraud_alerts(spark: SparkSession, landing: str, locked: DataFrame, out: str, checkpoint: str,
-                     files_per_trigger: int = 1) -> None:
+                     files_per_trigger: int = 1, state_partitions: int | None = None) -> None:
     """Append an alert for every distinct line whose customer is fraud-locked.
 
     ``locked`` has one ``CustomerID`` column. The file sink with a checkpoint
@@ -147,7 +162,7 @@ def run_fraud_alerts(spark: SparkSession, landing: str, locked: DataFrame, out:
     alerts = lines.join(locked.select("CustomerID"), "CustomerID").select(
         "OrderID", "CustomerID", "ProductID", "OrderDate", "LineRevenue", "ExtractedAt")
     _run(alerts.writeStream.format("parquet").option("path", f"{out}/fraud_alerts").outputMode("append"),
-         checkpoint)
+         checkpoint, spark, state_partitions)
 
 
 def fraud_alerts(spark: SparkSession, out: str) -> DataFrame:
@@ -187,7 +202,8 @@ def on_time(day: F.Column, extracted: F.Column, allowance_days: int = ALLOWANCE_
 
 
 def run_daily_revenue(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                      allowance_days: int = ALLOWANCE_DAYS, files_per_trigger: int = 1) -> None:
+                      allowance_days: int = ALLOWANCE_DAYS, files_per_trigger: int = 1,
+                      state_partitions: int | None = None) -> None:
     """Daily order revenue with a lateness allowance.
 
     Each batch writes its on-time per-day partial sums and its too-late lines
@@ -223,7 +239,7 @@ def run_daily_revenue(spark: SparkSession, landing: str, out: str, checkpoint: s
             "batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").options(**DYNAMIC).partitionBy(
             "batch_id").parquet(daily_root)
 
-    _run(lines.writeStream.foreachBatch(update), checkpoint)
+    _run(lines.writeStream.foreachBatch(update), checkpoint, spark, state_partitions)
 
 
 def daily_revenue(spark: SparkSession, out: str) -> DataFrame:
