@@ -16,12 +16,13 @@ document loads both tables and the single frame that holds it.
 from __future__ import annotations
 
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -34,8 +35,10 @@ from profitscope.llm.tables import cut_by_size, shared_path, stored
 
 #: Bytes of ids after which a frame is closed; a longer document has a frame of its own.
 FRAME_BYTES = 1 << 18
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a worker remembers at most.
+REMEMBERED_WORDS = 1_000_000
+#: New words given to the tokenizer at a time.
+ENCODED_WORDS = 10_000
 
 _DOCUMENT_TABLE, _SEEK_TABLE, _SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 #: Stands for a missing document id in files.
@@ -52,16 +55,35 @@ class WordEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {"": ()}
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {"": ()}
-            new = list(set(chain.from_iterable(split)) - {""})
-        self.known.update(zip(new, (tuple(x.ids) for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, four bytes each. Words not met for a while are forgotten, so memory stays bounded."""
+        if len(self.recent) + len(words) > REMEMBERED_WORDS // 2:
+            self.older, self.recent = self.recent, {}
+        known = [self.recent.get(word) or self.older.get(word) for word in words]
+        new = [i for i, ids in enumerate(known) if ids is None]
+        for some in (new[i : i + ENCODED_WORDS] for i in range(0, len(new), ENCODED_WORDS)):
+            for i, encoded in zip(some, self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False), strict=True):
+                known[i] = array("I", encoded.ids).tobytes()
+        self.recent.update(zip(words, known, strict=True))
+        return known
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and the offsets between texts."""
+        lines = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
+        split = pc.split_pattern(lines, " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._ids(words.dictionary.to_pylist())
+        sizes = np.array([len(x) for x in ids], np.int64) // 4
+        flat = np.frombuffer(b"".join(ids), "<u4")
+        which = words.indices.to_numpy()
+        starts, times = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.concatenate([[0], np.cumsum(times)])
+        texts_end = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
+        return flat[np.repeat(starts - ends[:-1], times) + np.arange(ends[-1])], texts_end
 
 
 @lru_cache(maxsize=2)
@@ -86,12 +108,14 @@ class TokenFileWriter:
         self.counts: list[int] = []
         self.per_frame: list[int] = []
         self.held: list[np.ndarray] = []
+        self.held_bytes = 0
 
-    def add(self, document: int | None, tokens: list[int]) -> None:
-        self.held.append(np.array(tokens, "<u4"))
+    def add(self, document: int | None, tokens: np.ndarray) -> None:
+        self.held.append(tokens)
+        self.held_bytes += tokens.nbytes
         self.ids.append(_NO_ID if document is None else document)
         self.counts.append(len(tokens))
-        if sum(x.nbytes for x in self.held) >= FRAME_BYTES:
+        if self.held_bytes >= FRAME_BYTES:
             self._close_frame()
 
     def _close_frame(self) -> None:
@@ -99,7 +123,7 @@ class TokenFileWriter:
             raw = np.concatenate(self.held).tobytes()
             self._write(zstandard.ZstdCompressor(level=3).compress(raw), raw)
             self.per_frame.append(len(self.held))
-            self.held = []
+            self.held, self.held_bytes = [], 0
 
     def _write(self, frame: bytes, raw: bytes) -> None:
         self.sink.write(frame)
@@ -169,8 +193,9 @@ def _write(folder: str, definition: str, end_id: int):
                 system.create_dir(path, recursive=True)
                 sink = system.open_output_stream(f"{path}/{name}", compression=None)
                 writer = TokenFileWriter(sink)
-            for document, ids in zip(batch["record"].to_pylist(), encoder(definition).encode(batch["body"].to_pylist()), strict=True):
-                writer.add(document, [*ids, end_id])
+            ids, ends = encoder(definition).encode(batch["body"])
+            for document, a, b in zip(batch["record"].to_pylist(), ends[:-1], ends[1:], strict=True):
+                writer.add(document, np.append(ids[a:b], np.uint32(end_id)).astype("<u4"))
         if sink is not None:
             writer.close()
             sink.close()
