@@ -35,8 +35,14 @@ LEAST_COSINE = 0.7
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)"
 
 
+#: A word, version number or hyphenated name; plain enough to mean the same in Python and Java.
+TERM = "[a-z0-9]+(?:[.-][a-z0-9]+)*"
+#: Words that say nothing about a licence.
+COMMON_WORDS = frozenset("a and any are by following for in is may not of or that the this to under with you".split())
+
+
 def _terms(text: str) -> Counter[str]:
-    return Counter(re.findall("[a-z0-9]+", text.lower()))
+    return Counter(t for t in re.findall(TERM, text.lower()) if t not in COMMON_WORDS)
 
 
 def notice_vectors(notices: Mapping[str, Sequence[str]]) -> tuple[list[tuple[int, str, str, float]], dict[str, float], float]:
@@ -61,7 +67,7 @@ def telling_terms(vectors: list[tuple[int, str, str, float]], least: float) -> l
                 break
             out.add(term)
             rest -= weight**2
-    return sorted(t for t in out if not any(other in t for other in out if other != t))
+    return sorted(out)
 
 
 def header_licences(files: DataFrame, path: str = "path", text: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
@@ -69,11 +75,9 @@ def header_licences(files: DataFrame, path: str = "path", text: str = "text", no
     spark = files.sparkSession
     vectors, rarity, rarest = notice_vectors(notices)
     lowered = files.select(F.col(path).alias("file"), F.lower(F.col(text)).alias("body"))
-    telling = F.lit(False)
-    for term in telling_terms(vectors, LEAST_COSINE):
-        telling = telling | F.contains("body", F.lit(term))
-    lines = lowered.where(telling).select("file", F.posexplode(F.split("body", "\n")).alias("line", "words"))
-    terms = lines.select("file", "line", F.explode(F.split("words", "[^a-z0-9]+")).alias("term")).where("term <> ''").groupBy("file", "line", "term").agg(F.count("*").alias("times"))
+    telling = r"\b(?:" + "|".join(map(re.escape, telling_terms(vectors, LEAST_COSINE))) + r")\b"
+    lines = lowered.where(F.col("body").rlike(telling)).select("file", F.posexplode(F.split("body", "\n")).alias("line", "words")).where(F.col("words").rlike(telling))
+    terms = lines.select("file", "line", F.explode(F.regexp_extract_all("words", F.lit(TERM), F.lit(0))).alias("term")).where(~F.col("term").isin(*COMMON_WORDS)).groupBy("file", "line", "term").agg(F.count("*").alias("times"))
     weights = F.broadcast(spark.createDataFrame(list(rarity.items()), "term string, rarity double"))
     weighed = terms.join(weights, "term", "left").withColumn("weight", F.col("times") * F.coalesce("rarity", F.lit(rarest)))
     known = F.broadcast(spark.createDataFrame(vectors, "notice int, licence string, term string, share double"))
