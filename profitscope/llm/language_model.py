@@ -352,7 +352,7 @@ def _score(model: PairModel):
     return score
 
 
-def score_texts(docs: DataFrame, learn: Column | bool = True, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column | str = "true", key: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of all texts under a model of those for which learn holds.
 
     Returns the key, n_tokens (words and the end mark), n_known (tokens seen in

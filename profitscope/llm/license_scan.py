@@ -58,11 +58,15 @@ def notice_vectors(notices: Mapping[str, Sequence[str]]) -> tuple[list[tuple[int
 
 
 def telling_terms(vectors: list[tuple[int, str, str, float]], least: float) -> list[str]:
-    """Terms of which a line must hold one to reach a cosine of least with any notice."""
+    """Terms of which a line must hold one to reach a cosine of least with any notice.
+
+    Any terms will do that leave too little of the notice when they are missing;
+    short ones, such as version numbers, come last because ordinary texts hold them.
+    """
     out = set()
     for number in {row[0] for row in vectors}:
         rest = 1.0
-        for weight, term in sorted(((w, t) for n, _, t, w in vectors if n == number), reverse=True):
+        for weight, term in sorted(((w, t) for n, _, t, w in vectors if n == number), key=lambda x: (len(x[1]) > 3, x), reverse=True):
             if rest < least**2:
                 break
             out.add(term)
