@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def month_index(c: Column | str) -> Column:
     """year * 12 + month of a ``yyyy-MM`` text, for month offsets."""
     c = F.col(c) if isinstance(c, str) else c
     return (F.substring(c, 1, 4).cast("bigint") * 12 + F.substring(c, 6, 2).cast("bigint"))
+
+
+def zoneless(moment: datetime) -> Column:
+    """A wall-clock time as a literal that no session time zone can shift."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

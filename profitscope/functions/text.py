@@ -62,6 +62,10 @@ def normalize_customer_id(c: Column | str) -> Column:
     )
 
 
+# JSON text cuts times to milliseconds unless told otherwise.
+WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
+
 def row_digest(df, columns: list[str]) -> Column:
     """SHA-256 of the listed columns, equal exactly when the values are equal.
 
@@ -79,4 +83,4 @@ def row_digest(df, columns: list[str]) -> Column:
         if isinstance(types[name], (DoubleType, FloatType)):
             c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
         parts.append(c.alias(name))
-    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false", **WHOLE_TIMES}), 256)

@@ -253,7 +253,8 @@ def newest_per(df: DataFrame, key: str) -> DataFrame:
     without its prefix); the newest export then stands for the customer.
     """
     others = [c for c in df.columns if c not in (key, "exported_at")]
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), "exported_at").alias("_v"))
+    # The other columns decide between exports of one moment, so that the choice never varies.
+    picked = df.groupBy(key).agg(F.max(F.struct("exported_at", *others)).alias("_v"))
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 

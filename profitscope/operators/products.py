@@ -126,29 +126,26 @@ def bottom_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
 def bottom_fraction(df: DataFrame, order: list[str], share: float, partitions: int) -> DataFrame:
     """Exactly the first ``ceil(share × n)`` rows by ``order``, for any partition layout.
 
-    A global row number would pull every row into one task. Instead the rows
-    are range-partitioned on the order, sorted within each partition and
-    numbered locally; the per-partition counts (one small row per partition)
-    give each partition's offset, and local number plus offset is the exact
-    global rank. Rows tied on every order column are interchangeable.
+    ``order`` starts with a number. About ``partitions`` borders between equal
+    parts of its values are found once; a row's part then depends on its value
+    alone. Counting the parts shows in which one the cut falls, and only the
+    rows of that part are ranked. Nulls come first. Rows tied on every order
+    column are interchangeable.
     """
-    ranged = (
-        df.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-        F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
-    )
-    ranked = ranged.join(F.broadcast(offsets), "_pid").withColumn(
-        "_rank", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1
-    )
-    keep = ranked.filter(F.col("_rank") <= F.ceil(F.col("_total") * F.lit(share)))
-    return keep.drop("_pid", "_local", "_offset", "_total", "_rank")
+    shares = [i / partitions for i in range(1, partitions)]
+    borders = sorted(set(df.approxQuantile(order[0], shares, 0.25 / partitions))) if shares else []
+    passed = F.filter(F.array(*map(F.lit, borders)).cast("array<double>"), lambda border: F.col(order[0]) > border)
+    parted = df.withColumn("_part", F.size(passed))
+    counts = sorted((row["_part"], row["count"]) for row in parted.groupBy("_part").count().collect())
+    wanted, cut = math.ceil(share * sum(n for _, n in counts)), -1
+    for cut, held in counts:
+        if held >= wanted:
+            break
+        wanted -= held
+    ranked = parted.filter(F.col("_part") == cut).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    whole = parted.filter(F.col("_part") < cut)
+    return whole.unionByName(ranked.filter(F.col("_rank") <= wanted).drop("_rank")).drop("_part")
 
 
 def bottom_fifth_size(n: int, share: float = 0.2) -> int:

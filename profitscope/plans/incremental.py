@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from profitscope.functions.dates import zoneless
 from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CURRENT_PROFILES_CTE, clean_ledger, parse_profiles
 from profitscope.streaming import state
 
@@ -62,9 +63,9 @@ def load_ledger_increments(spark: SparkSession, ledger_lines: DataFrame, target:
             continue
         if stop_after is not None and loaded >= stop_after:
             break
-        window = F.col("ExtractedAt") < F.lit(upper)
+        window = F.col("ExtractedAt") < zoneless(upper)
         if hwm is not None:
-            window = window & (F.col("ExtractedAt") >= F.lit(hwm))
+            window = window & (F.col("ExtractedAt") >= zoneless(hwm))
         increment = clean_ledger(ledger_lines.filter(window)).withColumn(
             "increment", F.lit(upper.strftime("%Y%m%dT%H%M%S")))
         increment.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
@@ -120,7 +121,7 @@ def _period(period: str) -> F.Column:
 
 def export_periods(profile_records: DataFrame, period: str = "day") -> list:
     """The export periods (``day``, ``week``, ...), oldest first (one small distinct set)."""
-    starts = profile_records.select(_period(period).alias("p")).distinct().orderBy("p")
+    starts = profile_records.select(_period(period).cast("timestamp_ntz").alias("p")).distinct().orderBy("p")
     return [r[0] for r in starts.collect()]
 
 
@@ -134,7 +135,9 @@ def upsert_profiles_by_period(spark: SparkSession, profile_records: DataFrame, r
     periods = export_periods(profile_records, period) if periods is None else periods
     merged = 0
     for i, start in enumerate(periods):
-        batch = profile_records.filter(_period(period) == F.lit(start))
+        # A plain range, so that the scan can skip files and row groups outside it.
+        end = zoneless(start) + F.expr(f"INTERVAL 1 {period}")
+        batch = profile_records.filter((F.col("exported_at") >= zoneless(start)) & (F.col("exported_at") < end))
         merged += merge_profile_batch(spark, batch, root, i)
     return merged
 

@@ -447,7 +447,7 @@ def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on lines before 2024-01, save the model and the scored lines, return the scores."""
     inp = _inputs(spark, folder)
     master = _master_without_log(inp)
-    out = work_dir(spark, "return_propensity")
+    out = work_dir(spark, "return_propensity", fresh=True)
     features = mlret.return_features(master)
     model = mlret.fit_return_model(features)
     model.write().overwrite().save(f"{out}/model")
@@ -470,26 +470,26 @@ def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_a_etl(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cleaning job into the shared work folder; return the written master."""
-    out = work_dir(spark, "track_a_etl")
+    out = work_dir(spark, "track_a_etl", fresh=True)
     ta.run_track_a(spark, folder, out)
     return ta.track_a_master(spark, out)
 
 
 def unit_economics_build(spark: SparkSession, folder: str) -> DataFrame:
     """Run the unit-economics job into the shared work folder; return the board figures."""
-    out = work_dir(spark, "unit_economics_build")
+    out = work_dir(spark, "unit_economics_build", fresh=True)
     paths = ue.run_unit_economics(spark, folder, out)
     return spark.read.parquet(paths["board_metrics"])
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """Land the warehouse tables in the shared work folder; return their row counts."""
-    return wh.load_warehouse(spark, folder, work_dir(spark, "warehouse"))
+    return wh.load_warehouse(spark, folder, work_dir(spark, "warehouse", fresh=True))
 
 
 def master_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the enriched master as JSON lines to the shared work folder; return the records."""
-    path = sinks.write_json_records(_inputs(spark, folder).master, f"{work_dir(spark, 'master_json_export')}/master")
+    path = sinks.write_json_records(_inputs(spark, folder).master, f"{work_dir(spark, 'master_json_export', fresh=True)}/master")
     return sinks.read_json_records(spark, path)
 
 

@@ -17,20 +17,27 @@ from pyspark.sql.types import StringType, StructType
 from profitscope.functions.text import NULL_TOKENS, strip_ws
 
 
+# Key of documents that could not be read.
+UNREADABLE = "unreadable"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: tuple[str, ...] = NULL_TOKENS,
              text_columns: tuple[str, ...] = ()) -> DataFrame:
     """CSV files with a header row, typed by ``schema``.
 
+    Columns are found by their name in the header, in any order; a column that
+    the files lack is null. Files of one path need the same header.
+
     All cells are read as text first; a cell whose stripped text is a null
     token becomes null, then typed columns are cast with ``try_cast`` so a bad
     cell is null rather than a failed job. Columns named in ``text_columns``
     keep their text as written (null tokens included).
     """
-    text_schema = StructType([f.__class__(f.name, StringType(), True) for f in schema.fields])
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(text_schema).csv(path)
+    raw = spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
+    named = {name.strip(): F.col(f"`{name}`") for name in raw.columns}
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = named.get(f.name, F.lit(None).cast("string"))
         if f.name in text_columns:
             cols.append(c)
             continue
@@ -47,11 +54,15 @@ def read_keyed_json(spark: SparkSession, path: str, key_column: str = "profile_k
     document must be parsed at once); the entries are then spread over the
     cluster by key. Otherwise every line is its own keyed object (JSON
     lines), and files split across tasks like any text input. Records are
-    kept as JSON text for the profile parser.
+    kept as JSON text for the profile parser. A document that is no JSON object,
+    such as one cut short, becomes one row under the key ``unreadable``, which
+    the parser sets aside as invalid.
     """
     reader = spark.read.option("wholetext", True) if whole_documents else spark.read
     docs = reader.text(path)
-    entries = docs.select(F.explode(F.from_json("value", "map<string,string>")).alias(key_column, value_column))
+    parsed = F.from_json("value", "map<string,string>")
+    entries = docs.select(
+        F.explode(F.when(parsed.isNull(), F.create_map(F.lit(UNREADABLE), "value")).otherwise(parsed)).alias(key_column, value_column))
     return entries.repartition(key_column) if whole_documents else entries
 
 

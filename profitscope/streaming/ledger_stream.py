@@ -9,11 +9,6 @@ from profitscope.functions import month_key
 from profitscope.operators.cleaning import LEDGER_COLUMNS, ledger_validity, line_financials
 from profitscope.sources.raw import LEDGER_SCHEMA
 
-# How far behind the newest extraction time a duplicate copy may still arrive.
-# Copies of a line share its ExtractedAt, and extracts land in extraction
-# order, so they meet within the same or the next file.
-DEDUP_HORIZON = "1 hour"
-
 
 def ledger_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
     """Ledger files landing in ``landing`` as a stream, oldest files first."""
@@ -24,13 +19,14 @@ def ledger_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
     )
 
 
-def clean_line_stream(stream: DataFrame, horizon: str = DEDUP_HORIZON, keep_log: bool = False) -> DataFrame:
+def clean_line_stream(stream: DataFrame, horizon: str | None = None, keep_log: bool = False) -> DataFrame:
     """Valid, distinct ledger lines with month and financials, as in the batch clean ledger.
 
     Exact duplicates are dropped with ``dropDuplicates`` keyed on every column
-    (the log text through its SHA-256 digest) including ``ExtractedAt``, under
-    a watermark on ``ExtractedAt``; the state for a line is evicted once the
-    watermark passes it, so it stays bounded by the horizon.
+    (the log text through its SHA-256 digest). Every line counts however late
+    its file lands, so all keys are remembered. Where extracts are known to
+    land in order, a ``horizon`` such as ``"30 days"`` bounds that memory: lines
+    extracted longer than that before the newest one seen are then dropped.
     """
     customer, order_time = ledger_validity(stream)
     valid = stream.filter(customer.isNotNull() & order_time.isNotNull())
@@ -41,7 +37,7 @@ def clean_line_stream(stream: DataFrame, horizon: str = DEDUP_HORIZON, keep_log:
         "_event_time": F.col("ExtractedAt").cast("timestamp"),
     })
     keys = [c for c in LEDGER_COLUMNS if c != "Transaction_Log"] + ["_log_digest", "_event_time"]
-    distinct = keyed.withWatermark("_event_time", horizon).dropDuplicates(keys)
+    distinct = (keyed.withWatermark("_event_time", horizon) if horizon else keyed).dropDuplicates(keys)
     out = distinct.withColumns(
         {"CustomerID": customer, "OrderDate": order_time}
     ).withColumn("Month", month_key("OrderDate"))
