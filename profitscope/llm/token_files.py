@@ -37,6 +37,8 @@ from profitscope.llm.tables import cut_by_size, shared_path, stored
 FRAME_BYTES = 1 << 18
 #: Words whose ids a worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
+#: Text looked up at a time: the more, the fewer words are met again in the next lot.
+ENCODED_BYTES = 8 << 20
 #: New words given to the tokenizer at a time.
 ENCODED_WORDS = 10_000
 
@@ -48,9 +50,8 @@ _NO_ID = np.iinfo(np.int64).min
 class WordEncoder:
     """Token ids of texts, looked up word by word.
 
-    Only for tokenizers that ignore case, drop white space and never join a
-    letter with what is no letter, so that a text's ids are those of its words
-    in a row, and a word's those of its letters and then of its full stop.
+    Only for tokenizers that never join characters across a space and drop
+    white space, so that a text's ids are those of its words in a row.
     """
 
     def __init__(self, definition: str):
@@ -59,29 +60,16 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.stops = dict(zip(",.", self._encode([",", "."]), strict=True))
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        return [array("I", encoded.ids).tobytes() for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of words, four bytes each; a comma or full stop after a letter is looked up by itself."""
-        stops = [self.stops.get(word[-1:], b"") if word[-2:-1].isalpha() else b"" for word in words]
-        bare = [word[:-1] if stop else word for word, stop in zip(words, stops, strict=True)]
-        bare = [word.lower() if word.isascii() and word.isalpha() else word for word in bare]
-        distinct = list(set(bare))
-        ids = dict(zip(distinct, self._bare_ids(distinct), strict=True))
-        return [ids[word] + stop for word, stop in zip(bare, stops, strict=True)]
-
-    def _bare_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words. Words not met for a while are forgotten, so memory stays bounded."""
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, four bytes each. Words not met for a while are forgotten, so memory stays bounded."""
         if len(self.recent) + len(words) > REMEMBERED_WORDS // 2:
             self.older, self.recent = self.recent, {}
         known = [self.recent.get(word) or self.older.get(word) for word in words]
         new = [i for i, ids in enumerate(known) if ids is None]
         for some in (new[i : i + ENCODED_WORDS] for i in range(0, len(new), ENCODED_WORDS)):
-            for i, ids in zip(some, self._encode([words[i] for i in some]), strict=True):
-                known[i] = ids
+            for i, encoded in zip(some, self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False), strict=True):
+                known[i] = array("I", encoded.ids).tobytes()
         self.recent.update(zip(words, known, strict=True))
         return known
 
@@ -90,14 +78,16 @@ class WordEncoder:
         lines = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
         split = pc.split_pattern(lines, " ")
         words = split.flatten().dictionary_encode()
-        ids = self._word_ids(words.dictionary.to_pylist())
+        ids = self._ids(words.dictionary.to_pylist())
         sizes = np.array([len(x) for x in ids], np.int64) // 4
         flat = np.frombuffer(b"".join(ids), "<u4")
         which = words.indices.to_numpy()
         starts, times = (np.cumsum(sizes) - sizes)[which], sizes[which]
         ends = np.concatenate([[0], np.cumsum(times)])
         texts_end = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])]
-        return flat[np.repeat(starts - ends[:-1], times) + np.arange(ends[-1])], texts_end
+        place = np.repeat((starts - ends[:-1]).astype(np.int32), times)
+        place += np.arange(ends[-1], dtype=np.int32)
+        return flat[place], texts_end
 
 
 @lru_cache(maxsize=2)
@@ -202,7 +192,7 @@ def _write(folder: str, definition: str, end_id: int):
         task, sink = TaskContext.get(), None
         name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.tokens.zst"
         system, path = open_folder(folder)
-        for batch in cut_by_size(batches, "body"):
+        for batch in cut_by_size(batches, "body", ENCODED_BYTES, 4096):
             if sink is None:
                 system.create_dir(path, recursive=True)
                 sink = system.open_output_stream(f"{path}/{name}", compression=None)
