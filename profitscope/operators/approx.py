@@ -23,12 +23,14 @@ QUANTILES = (0.5, 0.9, 0.99)
 HEAVY_SHARE = 0.01
 
 
-def approx_distinct_customers_by_month(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per month: exact line count and an HLL++ estimate of distinct customers."""
-    return lines.groupBy("Month").agg(
-        F.count(F.lit(1)).alias("Lines"),
-        F.approx_count_distinct("CustomerID", rsd).cast("double").alias("EstimatedCustomers"),
-    )
+def approx_distinct_customers_by_month(lines: DataFrame, distinct_lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per month: exact line count and an HLL++ estimate of distinct customers.
+
+    ``lines`` may repeat, as copies do not change a sketch; ``distinct_lines``
+    has one row per line to count.
+    """
+    customers = lines.groupBy("Month").agg(F.approx_count_distinct("CustomerID", rsd).cast("double").alias("EstimatedCustomers"))
+    return distinct_lines.groupBy("Month").agg(F.count(F.lit(1)).alias("Lines")).join(customers, "Month")
 
 
 def approx_line_revenue_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

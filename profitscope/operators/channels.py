@@ -16,9 +16,8 @@ from profitscope.operators.cleaning import (
     CURRENT_PROFILES_CTE,
 )
 from profitscope.operators.customers import COHORT_BY_CHANNEL_CTE
-from profitscope.operators.finance import MONTHLY_PROFITABILITY_CTE
+from profitscope.operators.finance import MONTHLY_PROFITABILITY_CTE, TINY, uplift_points
 
-TINY = 1e-9
 REALLOCATION_SHIFT = 0.25
 LIFT_SHIFTS = (0.05, 0.20)
 
@@ -76,11 +75,10 @@ def _best_worst_wide(best_worst: DataFrame) -> DataFrame:
     return b.crossJoin(w)
 
 
-def channel_reallocation_savings(best_worst: DataFrame, totals: DataFrame,
-                                 shift: float = REALLOCATION_SHIFT) -> DataFrame:
-    """Savings from moving ``shift`` of the worst channel's spend, priced by the CAC gap.
+def shifted_spend_savings(best_worst: DataFrame, shift: float = REALLOCATION_SHIFT) -> DataFrame:
+    """One row: savings from moving ``shift`` of the worst channel's spend, priced by the CAC gap.
 
-    With no valid channel the result is one row of zeros and ``N/A``.
+    With no valid channel they are 0 and the channels ``N/A``.
     """
     wide = _best_worst_wide(best_worst)
     savings = (
@@ -90,16 +88,19 @@ def channel_reallocation_savings(best_worst: DataFrame, totals: DataFrame,
     picked = wide.select("WorstChannel", "BestChannel", savings.alias("Savings"))
     # A global aggregate always returns one row: null fields when no channel is valid.
     one = picked.agg(*[F.first(c).alias(c) for c in picked.columns])
-    out = one.crossJoin(F.broadcast(totals.select("TotalNetRevenue")))
-    savings_value = F.coalesce(F.col("Savings"), F.lit(0.0))
-    return out.select(
+    return one.select(
         F.coalesce(F.col("WorstChannel"), F.lit("N/A")).alias("WorstChannel"),
         F.coalesce(F.col("BestChannel"), F.lit("N/A")).alias("BestChannel"),
-        savings_value.alias("Savings"),
-        (100.0 * savings_value / F.greatest(F.col("TotalNetRevenue"), F.lit(TINY))).alias("UpliftPoints"),
+        F.coalesce(F.col("Savings"), F.lit(0.0)).alias("Savings"),
     )
 
 
+def channel_reallocation_savings(best_worst: DataFrame, totals: DataFrame) -> DataFrame:
+    """The savings from moving spend between channels and their uplift over the period's net revenue."""
+    out = shifted_spend_savings(best_worst).crossJoin(F.broadcast(totals.select("TotalNetRevenue")))
+    return out.select("WorstChannel", "BestChannel", "Savings", uplift_points(F.col("Savings")).alias("UpliftPoints"))
+
+
 def reallocation_lift(best_worst: DataFrame, shifts: tuple[float, ...] = LIFT_SHIFTS) -> DataFrame:
     """Extra customers from moving each share of the worst channel's spend to the best one."""
     wide = _best_worst_wide(best_worst)

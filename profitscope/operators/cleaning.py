@@ -9,12 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from profitscope.functions import (
     exact_sum,
@@ -28,6 +22,7 @@ from profitscope.functions import (
     title_case,
     zero_sum,
 )
+from profitscope.functions.text import row_digest
 from profitscope.operators import sqltext as q
 from profitscope.sources.raw import LEDGER_SCHEMA, PNL_MONEY_COLUMNS
 
@@ -59,7 +54,7 @@ def ledger_validity(df: DataFrame) -> tuple[Column, Column]:
     return normalize_customer_id("CustomerID"), parse_order_time("OrderDate")
 
 
-def clean_ledger(ledger: DataFrame, keep_log: bool = True) -> DataFrame:
+def clean_ledger(ledger: DataFrame, keep_log: bool = True, from_log: dict[str, Column] | None = None) -> DataFrame:
     """Clean order lines: one row per distinct valid raw line, with month and financials.
 
     Exact duplicate rows count once. Rows whose customer id normalises to null
@@ -68,8 +63,10 @@ def clean_ledger(ledger: DataFrame, keep_log: bool = True) -> DataFrame:
 
     With ``keep_log=False`` the long ``Transaction_Log`` text is replaced by its
     SHA-256 digest for the deduplication and then dropped, so reports that do
-    not need it shuffle 32 bytes per line instead of the whole text.
+    not need it shuffle a digest per line instead of the whole text. ``from_log``
+    names columns to work out from the log before it is dropped.
     """
+    from_log = from_log or {}
     customer, order_time = ledger_validity(ledger)
     valid = ledger.filter(customer.isNotNull() & order_time.isNotNull())
     if keep_log:
@@ -77,7 +74,8 @@ def clean_ledger(ledger: DataFrame, keep_log: bool = True) -> DataFrame:
     else:
         others = [c for c in LEDGER_COLUMNS if c != "Transaction_Log"]
         distinct = (
-            valid.select(*others, F.sha2(F.col("Transaction_Log"), 256).alias("_log_digest"))
+            valid.select(*others, F.unhex(F.sha2(F.col("Transaction_Log"), 256)).alias("_log_digest"),
+                         *[c.alias(name) for name, c in from_log.items()])
             .distinct()
             .drop("_log_digest")
         )
@@ -86,7 +84,7 @@ def clean_ledger(ledger: DataFrame, keep_log: bool = True) -> DataFrame:
     ).withColumn("Month", month_key("OrderDate"))
     out = line_financials(out)
     cols = CLEAN_LEDGER_COLUMNS if keep_log else [c for c in CLEAN_LEDGER_COLUMNS if c != "Transaction_Log"]
-    return out.select(*cols)
+    return out.select(*cols, *from_log)
 
 
 def flagged_distinct_ledger(ledger: DataFrame) -> DataFrame:
@@ -120,6 +118,13 @@ def valid_ledger_lines(ledger: DataFrame) -> DataFrame:
         "Month", month_key("OrderDate"))
 
 
+def valid_line_digests(ledger: DataFrame) -> DataFrame:
+    """Month and digest of every distinct valid line, to count lines with little to shuffle."""
+    customer, order_time = ledger_validity(ledger)
+    valid = ledger.filter(customer.isNotNull() & order_time.isNotNull())
+    return valid.select(month_key(order_time).alias("Month"), F.unhex(row_digest(ledger, LEDGER_COLUMNS)).alias("Digest")).distinct()
+
+
 def ledger_drop_counts(ledger: DataFrame) -> DataFrame:
     """One row: raw rows, distinct rows, and distinct rows dropped for null customer or date."""
     customer, order_time = ledger_validity(ledger)
@@ -153,34 +158,6 @@ CLEAN_LEDGER_SQL = f"WITH {CLEAN_LEDGER_CTE} SELECT * FROM clean_ledger"
 
 # --------------------------------------------------------------------------- profiles
 
-_S = StringType()
-
-
-def _struct(**fields: object) -> StructType:
-    return StructType([StructField(k, v, True) for k, v in fields.items()])
-
-
-# The parts of a profile payload the jobs read. Leaves are read as text and
-# typed afterwards, so an odd leaf type never makes a whole record unreadable;
-# risk_factors is a map so that an absent fraud_lock can be told apart from an
-# explicit null.
-PROFILE_PAYLOAD_SCHEMA = _struct(
-    account_details=_struct(
-        geo_segmentation=_struct(macro_region=_S, micro_zone=_S),
-        preferences=_struct(primary_goal=_S),
-    ),
-    acquisition_telemetry=_struct(
-        source=_struct(utm_medium=_S),
-        hardware=_struct(primary_device=_S),
-    ),
-    financial_metrics_v2=_struct(
-        status=_struct(tier=_S, reward_points=_S),
-        projected_ltv_at_signup_usd=_S,
-        risk_factors=MapType(_S, _S, True),
-    ),
-    _corrupt_record=_S,
-)
-
 PROFILE_PREFIX = "usr_profile_"
 
 # Every attribute any job takes from a profile, with its path and type.
@@ -199,34 +176,30 @@ PROFILE_ATTRIBUTES: dict[str, tuple[str, str]] = {
 def parse_profiles(profile_records: DataFrame) -> DataFrame:
     """Parse each export row; adds ``valid`` and the flattened attributes.
 
-    ``valid`` is false when the payload is not a JSON object (for example a
-    truncated export). ``fraud_lock_state`` is ``true``, ``false``, ``null``
+    ``valid`` is false when the payload is not one JSON object (for example a
+    truncated export, or an object with text after it). A section of an odd kind
+    gives null attributes. ``fraud_lock_state`` is ``true``, ``false``, ``null``
     (explicit JSON null) or ``absent``.
     """
-    parsed = profile_records.withColumn(
-        "_p",
-        F.from_json(
-            "payload",
-            PROFILE_PAYLOAD_SCHEMA,
-            {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"},
-        ),
-    )
-    risk = F.col("_p.financial_metrics_v2.risk_factors")
-    lock_value = F.lower(strip_ws(risk.getItem("fraud_lock")))
-    attrs = {
-        name: F.col(f"_p.{path}").try_cast(dtype) if dtype != "string" else F.col(f"_p.{path}")
-        for name, (path, dtype) in PROFILE_ATTRIBUTES.items()
-    }
+    # As the only element of a list: anything behind the object breaks the list or adds to it.
+    parsed = profile_records.withColumn("_p", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))))
+
+    def at(path: str, kind: str = "string") -> Column:
+        return F.try_variant_get("_p", f"$[0]{path}", kind)
+
+    risk = ".financial_metrics_v2.risk_factors"
+    lock = at(f"{risk}.fraud_lock", "variant")
+    attrs = {name: at(f".{path}").try_cast(dtype) for name, (path, dtype) in PROFILE_ATTRIBUTES.items()}
     return parsed.select(
         "profile_key",
         "payload",
         "exported_at",
-        (F.col("_p").isNotNull() & F.col("_p._corrupt_record").isNull()).alias("valid"),
+        (at("", "map<string,variant>").isNotNull() & F.try_variant_get("_p", "$[1]", "variant").isNull()).alias("valid"),
         *[c.alias(n) for n, c in attrs.items()],
-        risk.getItem("return_rate_pct").try_cast("double").alias("return_rate_pct"),
-        F.when(risk.isNull() | ~F.map_contains_key(risk, F.lit("fraud_lock")), F.lit("absent"))
-        .when(risk.getItem("fraud_lock").isNull(), F.lit("null"))
-        .otherwise(lock_value)
+        at(f"{risk}.return_rate_pct").try_cast("double").alias("return_rate_pct"),
+        F.when(lock.isNull(), F.lit("absent"))
+        .when(F.is_variant_null(lock), F.lit("null"))
+        .otherwise(F.lower(strip_ws(at(f"{risk}.fraud_lock"))))
         .alias("fraud_lock_state"),
     )
 

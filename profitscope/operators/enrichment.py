@@ -64,12 +64,13 @@ ENRICHED_MASTER_SQL = f"WITH {ENRICHED_MASTER_CTE} SELECT * FROM enriched_master
 def master_null_counts(master: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows lacking each enrichment attribute, with the master's row and column counts.
 
+    ``master`` may come without columns that are not looked at, such as the log.
+
     One pass over the master computes every null count; the wide row is then
     unpivoted into one row per attribute.
     """
     columns = [c for c in (columns or ["AcqChannel", "LoyaltyTier", "GrossMarginPct", "InventoryCostBurden"])
                if c in master.columns]
-    total_columns = len(master.columns)
     wide = master.agg(
         F.count(F.lit(1)).alias("total_rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
@@ -81,7 +82,7 @@ def master_null_counts(master: DataFrame, columns: list[str] | None = None) -> D
         F.when(F.col("total_rows") > 0, 100.0 * F.col("null_count") / F.col("total_rows"))
         .otherwise(F.lit(0.0)).alias("null_pct"),
         F.col("total_rows").cast("bigint").alias("total_rows"),
-        F.lit(total_columns).cast("bigint").alias("total_columns"),
+        F.lit(len(MASTER_COLUMNS)).cast("bigint").alias("total_columns"),
     )
 
 

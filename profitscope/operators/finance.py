@@ -112,20 +112,30 @@ def marketing_by_month_column(rows: DataFrame) -> DataFrame:
     )
 
 
+def channel_columns(long: DataFrame) -> list[str]:
+    """Sorted column names of the wide table (one small distinct set, bounded by the channel count)."""
+    return sorted(r[0] for r in long.select("ColumnName").distinct().collect())
+
+
 def marketing_pivot(long: DataFrame, months: DataFrame, names: list[str]) -> DataFrame:
-    """Wide spend table: one row per month of ``months``, one column per name, gaps 0."""
-    wide = long.groupBy("Month").pivot("ColumnName", names).agg(F.first("Spend"))
-    out = months.select("Month").join(wide, "Month", "left")
-    return out.fillna(0.0, subset=names)
+    """Wide spend table: one row per month of ``months``, one column per name, gaps 0.
+
+    Names that differ only in case share a column, spelled as the first of them,
+    since readers of the table may not tell such columns apart.
+    """
+    spelling: dict[str, str] = {}
+    for name in sorted(names):
+        spelling.setdefault(name.lower(), name)
+    if not spelling:
+        return months.select("Month")
+    spend = [zero_sum(F.when(F.lower("ColumnName") == F.lower(F.lit(name)), F.col("Spend"))).alias(name) for name in spelling.values()]
+    return months.select("Month").join(long, "Month", "left").groupBy("Month").agg(*spend)
 
 
-def marketing_channel_pivot_long(long: DataFrame, months: DataFrame, names: list[str]) -> DataFrame:
-    """The pivot read back in long form: every (P&L month, column name), 0 when no spend."""
-    wide = marketing_pivot(long, months, names)
-    if not names:
-        return wide.select("Month", F.lit(None).cast("string").alias("ColumnName"),
-                           F.lit(None).cast("double").alias("Spend")).limit(0)
-    return wide.unpivot("Month", names, "ColumnName", "Spend")
+def marketing_channel_pivot_long(long: DataFrame, months: DataFrame) -> DataFrame:
+    """Every P&L month with every column name, 0 when nothing was spent (a few months times a few channels)."""
+    cells = months.select("Month").crossJoin(long.select("ColumnName").distinct())
+    return cells.join(long, ["Month", "ColumnName"], "left").select("Month", "ColumnName", F.coalesce("Spend", F.lit(0.0)).alias("Spend"))
 
 
 BOOKED_MARKETING_CTE = """
@@ -167,13 +177,13 @@ def allocate_storage_cost(pnl_first: DataFrame, total: DataFrame) -> DataFrame:
 
 
 def monthly_profitability(pnl_first: DataFrame, booked: DataFrame, storage_total: DataFrame,
-                          channel_columns: DataFrame | None = None) -> DataFrame:
+                          wide_spend: DataFrame | None = None) -> DataFrame:
     """First P&L row per month with marketing spend, allocated storage and the EBITDA proxy.
 
     EBITDA_Proxy = net revenue − COGS − labour − rent − marketing − storage
     (shipping and payment fees are not deducted); its margin is a 0–100
     percentage of net revenue, 0 when net is 0. Spend in months without a P&L
-    row is lost. ``channel_columns`` (the wide pivot) is joined on when given.
+    row is lost. ``wide_spend`` (see marketing_pivot) is joined on when given.
     """
     base = pnl_first.select("Month", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in PNL_MONEY_COLUMNS])
     withspend = base.join(marketing_by_month(booked), "Month", "left").fillna({"MarketingSpend": 0.0})
@@ -187,13 +197,17 @@ def monthly_profitability(pnl_first: DataFrame, booked: DataFrame, storage_total
                F.try_divide(100.0 * F.col("EBITDA_Proxy"), F.col("ActualNetRevenue"))).otherwise(F.lit(0.0)),
     )
     cols = ["Month", *PNL_MONEY_COLUMNS, "EstimatedWarehouseStorageCost", "MarketingSpend"]
-    if channel_columns is not None:
-        names = [c for c in channel_columns.columns if c != "Month"]
-        out = out.join(channel_columns, "Month", "left").fillna(0.0, subset=names)
-        cols += names
+    if wide_spend is not None:
+        out = out.join(wide_spend, "Month", "left")
+        cols += [F.col("`" + name.replace("`", "``") + "`") for name in wide_spend.columns if name != "Month"]
     return out.select(*cols, "EBITDA_Proxy", "EBITDA_Proxy_MarginPct")
 
 
+def uplift_points(savings: Column) -> Column:
+    """Savings in per cent of the period's net revenue."""
+    return 100.0 * savings / F.greatest(F.col("TotalNetRevenue"), F.lit(TINY))
+
+
 def period_totals(monthly: DataFrame) -> DataFrame:
     """Whole-period net revenue, EBITDA proxy and proxy margin (net clamped to 1e-9)."""
     agg = monthly.agg(

@@ -14,10 +14,9 @@ from profitscope.functions import exact_avg, exact_sum, zero_sum
 from profitscope.operators import sqltext as q
 from profitscope.operators.channels import CHANNEL_SAVINGS_CTE
 from profitscope.operators.cleaning import CLEAN_SKU_CTE, CURRENT_PROFILES_CTE
-from profitscope.operators.finance import MONTHLY_OPERATING_PROFIT_CTE
+from profitscope.operators.finance import MONTHLY_OPERATING_PROFIT_CTE, TINY, uplift_points
 from profitscope.operators.products import SKU_CONTRIBUTION_ONLY_CTE
 
-TINY = 1e-9
 RETURN_RECOVERY = 0.25
 
 
@@ -95,35 +94,29 @@ def top_channels_regions_by_profiles(current: DataFrame, k: int = 3) -> DataFram
     )
 
 
-def sku_rationalization_savings(bottom: DataFrame, totals: DataFrame,
-                                recovery: float = RETURN_RECOVERY) -> DataFrame:
-    """Storage burden plus ``recovery`` of the return loss of the dropped SKUs, and the uplift."""
-    agg = bottom.agg(
+def dropped_sku_savings(bottom: DataFrame, recovery: float = RETURN_RECOVERY) -> DataFrame:
+    """One row: storage burden plus ``recovery`` of the return loss of the dropped SKUs."""
+    return bottom.agg(
         F.count(F.lit(1)).alias("SkusDropped"),
         zero_sum("StorageBurden").alias("StorageSavings"),
         (F.lit(recovery) * zero_sum("ReturnLossProxy")).alias("ReturnSavings"),
     ).withColumn("Savings", F.col("StorageSavings") + F.col("ReturnSavings"))
-    out = agg.crossJoin(F.broadcast(totals.select("TotalNetRevenue")))
-    return out.select(
-        "SkusDropped", "StorageSavings", "ReturnSavings", "Savings",
-        (100.0 * F.col("Savings") / F.greatest(F.col("TotalNetRevenue"), F.lit(TINY))).alias("UpliftPoints"),
-    )
+
+
+def sku_rationalization_savings(bottom: DataFrame, totals: DataFrame) -> DataFrame:
+    """The savings from dropping SKUs and their uplift over the period's net revenue."""
+    out = dropped_sku_savings(bottom).crossJoin(F.broadcast(totals.select("TotalNetRevenue")))
+    return out.select("SkusDropped", "StorageSavings", "ReturnSavings", "Savings", uplift_points(F.col("Savings")).alias("UpliftPoints"))
 
 
 def board_metrics(totals: DataFrame, sku_savings: DataFrame, channel_savings: DataFrame) -> DataFrame:
-    """The one-row board figures."""
-    out = totals.crossJoin(
-        sku_savings.select(F.col("Savings").alias("SkuRationalizationSavings"),
-                           F.col("UpliftPoints").alias("SkuUpliftPoints"))
-    ).crossJoin(
-        channel_savings.select(
-            F.col("Savings").alias("ChannelReallocationSavings"),
-            F.col("UpliftPoints").alias("ChannelUpliftPoints"), "BestChannel", "WorstChannel",
-        )
-    )
+    """The one-row board figures, from three one-row tables."""
+    sku, channel = F.col("SkuRationalizationSavings"), F.col("ChannelReallocationSavings")
+    out = totals.crossJoin(sku_savings.select(F.col("Savings").alias("SkuRationalizationSavings"))).crossJoin(
+        channel_savings.select(F.col("Savings").alias("ChannelReallocationSavings"), "BestChannel", "WorstChannel"))
     return out.select(
-        "TotalNetRevenue", "TotalEBITDAProxy", "EBITDAProxyMarginPct", "SkuRationalizationSavings",
-        "SkuUpliftPoints", "ChannelReallocationSavings", "ChannelUpliftPoints", "BestChannel", "WorstChannel",
+        "TotalNetRevenue", "TotalEBITDAProxy", "EBITDAProxyMarginPct", sku, uplift_points(sku).alias("SkuUpliftPoints"),
+        channel, uplift_points(channel).alias("ChannelUpliftPoints"), "BestChannel", "WorstChannel",
     )
 
 

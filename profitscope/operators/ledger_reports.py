@@ -4,7 +4,7 @@ arrivals, warehouse supervisors, marketing shares and transaction-log events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitscope.functions import exact_avg, exact_sum, strip_ws, zero_sum
@@ -137,9 +137,61 @@ def transaction_log_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def event_time(name: str) -> Column:
+    """The earliest time of an event in the transaction log, null when it has none."""
+    events = F.filter(F.split("Transaction_Log", r"\|"), lambda token: token.startswith(f"{name}@"))
+    return F.array_min(F.transform(events, lambda token: F.substring(token, len(name) + 2, 64).try_cast("timestamp_ntz")))
+
+
+def fulfilment_times() -> dict[str, Column]:
+    """The columns that fulfilment_lead_times needs from the log."""
+    return {"PaidAt": event_time("paid"), "ShippedAt": event_time("shipped")}
+
+
+def fulfilment_lead_times(lines: DataFrame) -> DataFrame:
+    """Per carrier and month: how many hours paid lines waited until they shipped.
+
+    ``lines`` are clean ledger lines with PaidAt and ShippedAt. Median and 90th
+    percentile are times that occur. Lines are first counted per time, so a busy
+    carrier's month is ranked over its different times, not over its lines.
+    """
+    group = ["ShippingProvider", "Month"]
+    micros = F.timestamp_diff("MICROSECOND", F.col("PaidAt"), F.col("ShippedAt"))
+    counted = lines.filter(F.col("ShippingProvider").isNotNull()).groupBy(*group, micros.alias("_wait")).agg(F.count(F.lit(1)).alias("_lines"))
+    timed = F.when(F.col("_wait").isNotNull(), F.col("_lines")).otherwise(0)
+    ranked = counted.select(
+        *group, "_wait", "_lines",
+        F.sum(timed).over(Window.partitionBy(*group).orderBy(F.asc_nulls_first("_wait"))).alias("_reached"),
+        F.sum(timed).over(Window.partitionBy(*group)).alias("_timed"),
+    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("_reached") * 100 >= F.col("_timed") * percent, F.col("_wait"))) / F.lit(3.6e9)
+
+    return ranked.groupBy(*group).agg(
+        F.sum("_lines").alias("Lines"), F.max("_timed").alias("TimedLines"),
+        percentile(50).alias("MedianHours"), percentile(90).alias("P90Hours"), (F.max("_wait") / F.lit(3.6e9)).alias("MaxHours"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 
+def _event_time_sql(name: str) -> str:
+    events = f"list_filter(string_split(Transaction_Log, '|'), lambda t: starts_with(t, '{name}@'))"
+    return f"list_min(list_transform({events}, lambda t: TRY_CAST(substr(t, {len(name) + 2}) AS TIMESTAMP)))"
+
+
+FULFILMENT_LEAD_TIMES_SQL = f"""WITH {CLEAN_LEDGER_CTE},
+waits AS (
+  SELECT ShippingProvider, Month,
+         date_diff('microsecond', {_event_time_sql("paid")}, {_event_time_sql("shipped")}) / 3.6e9 AS hours
+  FROM clean_ledger WHERE ShippingProvider IS NOT NULL)
+SELECT ShippingProvider, Month, COUNT(*) AS Lines, COUNT(hours) AS TimedLines,
+       quantile_disc(hours, 0.5) AS MedianHours, quantile_disc(hours, 0.9) AS P90Hours, MAX(hours) AS MaxHours
+FROM waits GROUP BY ShippingProvider, Month"""
+
+
 REGION_MONTH_PROFITABILITY_SQL = f"""WITH {CLEAN_LEDGER_CTE},
 agg AS (
   SELECT Region, Month, COUNT(*) AS Lines, {q.zero_sum('LineRevenue')} AS Revenue, {q.zero_sum('LineCOGS')} AS COGS,

@@ -1,24 +1,27 @@
 """Incremental loads that resume after a stop.
 
 * The clean ledger is loaded in increments of extraction time. Each increment
-  is cleaned and written to its own partition, then a high-water mark is
-  committed; a restarted load skips committed increments and rewrites a
-  half-written one, so no line is lost or stored twice. Exact duplicates share
-  their extraction time, so they always fall in the same increment.
-* The current profile table is maintained by merging export batches: a key is
-  inserted, or replaced only by a later export; stale, repeated and invalid
-  exports change nothing, so any split of the exports gives the same table.
-  Only the hash buckets holding a batch's keys are read and rewritten.
+  is cleaned and written to its own folder; a restarted load skips complete
+  increments and writes an interrupted one again, so no line is lost or stored
+  twice. Exact duplicates share their extraction time, so they always fall in
+  the same increment.
+* The current profile table takes in export batches. Each batch leaves its newest
+  valid export per key, and readers take the newest of all batches; stale,
+  repeated and invalid exports change nothing, so any split of the exports
+  gives the same table.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from profitscope.functions.dates import zoneless
 from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CURRENT_PROFILES_CTE, clean_ledger, parse_profiles
+from profitscope.sources.raw import LEDGER_SCHEMA
 from profitscope.streaming import state
 
 # --------------------------------------------------------------------------- ledger increments
@@ -43,42 +46,36 @@ def month_bounds(ledger_lines: DataFrame) -> list:
     return extraction_bounds(ledger_lines, "month")
 
 
-def _read_hwm(spark: SparkSession, target: str):
-    if not state.path_exists(spark, f"{target}/_hwm/_SUCCESS"):
-        return None
-    return spark.read.parquet(f"{target}/_hwm").first()[0]
+INCREMENT_FORMAT = "%Y%m%d%H%M%S"
+
+
+def _ledger_table(spark: SparkSession, target: str) -> state.BatchTable:
+    """The loaded ledger; an increment is numbered by its upper bound."""
+    return state.BatchTable(target, clean_ledger(spark.createDataFrame([], LEDGER_SCHEMA)).schema)
 
 
 def load_ledger_increments(spark: SparkSession, ledger_lines: DataFrame, target: str, bounds: list,
                            stop_after: int | None = None) -> int:
-    """Load every increment below each bound not yet committed; returns increments loaded.
+    """Load every increment below each bound not loaded yet; returns increments loaded.
 
     ``stop_after`` stops after that many increments (a planned pause; a
-    restart continues from the committed mark).
+    restart continues after the last complete one).
     """
-    hwm = _read_hwm(spark, target)
-    loaded = 0
-    for upper in bounds:
-        if hwm is not None and upper <= hwm:
-            continue
-        if stop_after is not None and loaded >= stop_after:
-            break
+    table = _ledger_table(spark, target)
+    last = table.last(spark)
+    lower = None if last is None else datetime.strptime(str(last), INCREMENT_FORMAT)
+    waiting = [upper for upper in bounds if lower is None or upper > lower][:stop_after]
+    for upper in waiting:
         window = F.col("ExtractedAt") < zoneless(upper)
-        if hwm is not None:
-            window = window & (F.col("ExtractedAt") >= zoneless(hwm))
-        increment = clean_ledger(ledger_lines.filter(window)).withColumn(
-            "increment", F.lit(upper.strftime("%Y%m%dT%H%M%S")))
-        increment.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "increment").parquet(f"{target}/data")
-        spark.createDataFrame([(upper,)], StructType([StructField("hwm", TimestampNTZType())])).write.mode(
-            "overwrite").parquet(f"{target}/_hwm")
-        hwm = upper
-        loaded += 1
-    return loaded
+        if lower is not None:
+            window = window & (F.col("ExtractedAt") >= zoneless(lower))
+        table.add(int(upper.strftime(INCREMENT_FORMAT)), clean_ledger(ledger_lines.filter(window)))
+        lower = upper
+    return len(waiting)
 
 
 def loaded_ledger(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/data").drop("increment")
+    return _ledger_table(spark, target).read(spark)
 
 
 # --------------------------------------------------------------------------- profile upserts
@@ -98,21 +95,19 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 def merge_profile_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> bool:
     """Upsert one export batch into the current table; False when it was merged already.
 
-    Invalid payloads are set aside under ``invalid/batch_id=<n>``.
+    Invalid payloads are set aside, see invalid_profiles.
     """
-    table = _snapshot_table(root)
-    if table.committed(spark, batch_id):
-        return False
-    parsed = parse_profiles(batch)
-    parsed.filter(~F.col("valid")).select("profile_key", "payload", "exported_at").withColumn(
-        "batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch_id").parquet(f"{root}/invalid")
-    incoming = latest_per_key(parsed.filter("valid").select("profile_key", "payload", "exported_at"))
-    return table.merge(spark, batch_id, incoming, latest_per_key)
+    parsed = parse_profiles(batch).select("profile_key", "payload", "exported_at", "valid")
+    _invalid_table(root).add(batch_id, parsed.filter(~F.col("valid")).drop("valid"))
+    return _snapshot_table(root).add(batch_id, latest_per_key(parsed.filter("valid")))
+
 
+def _snapshot_table(root: str) -> state.BatchTable:
+    return state.BatchTable(f"{root}/snapshot", SNAPSHOT_SCHEMA, latest_per_key)
 
-def _snapshot_table(root: str) -> state.BucketedTable:
-    return state.BucketedTable(f"{root}/snapshot", ["profile_key"], SNAPSHOT_SCHEMA)
+
+def _invalid_table(root: str) -> state.BatchTable:
+    return state.BatchTable(f"{root}/invalid", SNAPSHOT_SCHEMA)
 
 
 def _period(period: str) -> F.Column:
@@ -134,7 +129,9 @@ def upsert_profiles_by_period(spark: SparkSession, profile_records: DataFrame, r
     """
     periods = export_periods(profile_records, period) if periods is None else periods
     merged = 0
+    table = _snapshot_table(root)
     for i, start in enumerate(periods):
+        table.merge_if_many(spark)
         # A plain range, so that the scan can skip files and row groups outside it.
         end = zoneless(start) + F.expr(f"INTERVAL 1 {period}")
         batch = profile_records.filter((F.col("exported_at") >= zoneless(start)) & (F.col("exported_at") < end))
@@ -146,6 +143,11 @@ def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return _snapshot_table(root).read(spark)
 
 
+def invalid_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The exports set aside because their payload is no JSON object."""
+    return _invalid_table(root).read(spark)
+
+
 # Reference SQL: after every batch, each table equals one batch computation.
 
 LEDGER_INCREMENTAL_LOAD_SQL = f"""WITH {CLEAN_LEDGER_CTE}

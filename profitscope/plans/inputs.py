@@ -68,6 +68,10 @@ class CleanInputs:
     def master(self) -> DataFrame:
         return enriched_master(self.ledger, self.profiles, self.sku)
 
+    @cached_property
+    def master_without_log(self) -> DataFrame:
+        return enriched_master(self.ledger_lines, self.profiles, self.sku)
+
     @cached_property
     def lines_with_customers(self) -> DataFrame:
         """Clean lines (no log text) with the customer attributes only."""

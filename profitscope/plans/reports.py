@@ -14,6 +14,7 @@ from profitscope.ml import calibration as mlcal
 from profitscope.ml import returns as mlret
 from profitscope.ml import segments as mlseg
 from profitscope.operators import approx as ap
+from profitscope.operators import campaigns as ca
 from profitscope.operators import channels as ch
 from profitscope.operators import cleaning as c
 from profitscope.operators import customers as cu
@@ -73,7 +74,7 @@ def enriched_master(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return master_null_counts(_inputs(spark, folder).master)
+    return master_null_counts(_inputs(spark, folder).master_without_log)
 
 
 # --------------------------------------------------------------------------- customers
@@ -166,19 +167,14 @@ def storage_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _channel_names(long: DataFrame) -> list[str]:
-    """Sorted marketing column names (one small distinct set, bounded by the channel count)."""
-    return sorted(r[0] for r in long.select("ColumnName").distinct().collect())
-
-
 def _monthly(inp: CleanInputs, wide: bool = False) -> DataFrame:
     first = fi.first_row_per_month(inp.raw.pnl_monthly)
     booked = fi.booked_marketing_rows(inp.raw.marketing_spend)
-    channel_columns = None
+    wide_spend = None
     if wide:
         long = fi.marketing_by_month_column(booked)
-        channel_columns = fi.marketing_pivot(long, first.select("Month"), _channel_names(long))
-    return fi.monthly_profitability(first, booked, _storage_total(inp), channel_columns)
+        wide_spend = fi.marketing_pivot(long, first.select("Month"), fi.channel_columns(long))
+    return fi.monthly_profitability(first, booked, _storage_total(inp), wide_spend)
 
 
 MONTHLY_PROFITABILITY_COLUMNS = [
@@ -200,7 +196,7 @@ def marketing_channel_pivot(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     long = fi.marketing_by_month_column(fi.booked_marketing_rows(inp.raw.marketing_spend))
     months = fi.first_row_per_month(inp.raw.pnl_monthly).select("Month")
-    return fi.marketing_channel_pivot_long(long, months, _channel_names(long))
+    return fi.marketing_channel_pivot_long(long, months)
 
 
 def _period_totals(inp: CleanInputs) -> DataFrame:
@@ -313,9 +309,8 @@ def channel_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def board_metrics(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    totals = _period_totals(inp)
-    sku_savings = kp.sku_rationalization_savings(_bottom_fifth(spark, inp), totals)
-    return kp.board_metrics(totals, sku_savings, _channel_savings(inp))
+    channel_savings = ch.shifted_spend_savings(ch.best_worst_channel(_channels(inp)))
+    return kp.board_metrics(_period_totals(inp), kp.dropped_sku_savings(_bottom_fifth(spark, inp)), channel_savings)
 
 
 # --------------------------------------------------------------------------- executive
@@ -345,11 +340,12 @@ def rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _written_tables(inp: CleanInputs) -> dict[str, DataFrame]:
+    """The tables whose rows are counted; the long log text is left out, as it would only be carried along."""
     return {
         **inp.raw.all(),
-        "clean_ledger": inp.ledger, "clean_profiles": inp.profiles, "clean_sku": inp.sku,
+        "clean_ledger": inp.ledger_lines, "clean_profiles": inp.profiles, "clean_sku": inp.sku,
         "clean_pnl": inp.pnl, "clean_ops_log": inp.ops, "clean_marketing": inp.marketing,
-        "clean_rate_card": inp.rate_card, "enriched_master": inp.master,
+        "clean_rate_card": inp.rate_card, "enriched_master": inp.master_without_log,
     }
 
 
@@ -358,7 +354,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_order_table(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.detect_order_table(qa.column_catalog(spark, _inputs(spark, folder).raw.all()))
+    return qa.detect_order_table(qa.column_catalog(spark, _inputs(spark, folder).raw.as_landed()))
 
 
 def duplicate_line_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,11 +419,35 @@ def transaction_log_events(spark: SparkSession, folder: str) -> DataFrame:
     return lr.transaction_log_events(_inputs(spark, folder).ledger)
 
 
+def fulfilment_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _inputs(spark, folder).raw.ledger_lines
+    return lr.fulfilment_lead_times(c.clean_ledger(raw, keep_log=False, from_log=lr.fulfilment_times()))
+
+
+# --------------------------------------------------------------------------- campaigns
+
+
+def bundle_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return ca.bundle_candidates(inp.ledger_lines, inp.sku)
+
+
+def cac_payback(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return ca.cac_payback(inp.marketing, inp.ledger_lines, cu.unit_economics_profiles(inp.current_profiles))
+
+
+def winback_targets(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return ca.winback_targets(inp.ledger_lines, inp.profiles)
+
+
 # --------------------------------------------------------------------------- approximate and learned
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return ap.approx_distinct_customers_by_month(_inputs(spark, folder).ledger_lines)
+    inp = _inputs(spark, folder)
+    return ap.approx_distinct_customers_by_month(inp.valid_lines, c.valid_line_digests(inp.raw.ledger_lines))
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,7 +466,7 @@ def ltv_calibration_fit(spark: SparkSession, folder: str) -> DataFrame:
 def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on lines before 2024-01, save the model and the scored lines, return the scores."""
     inp = _inputs(spark, folder)
-    master = _master_without_log(inp)
+    master = inp.master_without_log
     out = work_dir(spark, "return_propensity", fresh=True)
     features = mlret.return_features(master)
     model = mlret.fit_return_model(features)
@@ -455,12 +475,6 @@ def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scored")
 
 
-def _master_without_log(inp: CleanInputs) -> DataFrame:
-    from profitscope.operators.enrichment import enriched_master as build_master
-
-    return build_master(inp.ledger_lines, inp.profiles, inp.sku)
-
-
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     return mlseg.rfm_segments(mlseg.rfm_values(_inputs(spark, folder).ledger_lines))
 

@@ -40,10 +40,9 @@ def run_unit_economics(spark: SparkSession, sources_folder: str, out: str) -> di
     first = fi.first_row_per_month(inp.raw.pnl_monthly)
     booked = fi.booked_marketing_rows(inp.raw.marketing_spend)
     long = fi.marketing_by_month_column(booked)
-    names = sorted(r[0] for r in long.select("ColumnName").distinct().collect())
-    wide = fi.marketing_pivot(long, first.select("Month"), names)
+    wide = fi.marketing_pivot(long, first.select("Month"), fi.channel_columns(long))
     fees = pr.applied_storage_fees(inp.raw.sku_summary, inp.raw.storage_rates)
-    tables = inp.raw.all()
+    tables = inp.raw.as_landed()
     orders = cu.normalize_orders(tables[chosen_order_table(spark, tables)])
 
     paths = write_many({
@@ -63,12 +62,11 @@ def run_unit_economics(spark: SparkSession, sources_folder: str, out: str) -> di
         F.col("rank").cast("int"), "ProductID", "Category", "ContributionProxy", "ReturnRate", "StorageBurden")
     totals = fi.period_totals(monthly)
     bottom_fifth = pr.bottom_fraction(contribution, ["ContributionProxy", "ProductID"], 0.2, parts)
-    sku_savings = kp.sku_rationalization_savings(bottom_fifth, totals)
-    channel_savings = ch.channel_reallocation_savings(ch.best_worst_channel(channels), totals)
+    board = kp.board_metrics(totals, kp.dropped_sku_savings(bottom_fifth), ch.shifted_spend_savings(ch.best_worst_channel(channels)))
     paths.update(write_many({
         "behavior_enriched_profiles": (enriched, f"{out}/behavior_enriched_profiles", None),
         "bottom_contribution_skus": (bottom10, f"{out}/bottom_contribution_skus", None),
-        "board_metrics": (kp.board_metrics(totals, sku_savings, channel_savings), f"{out}/board_metrics", None),
+        "board_metrics": (board, f"{out}/board_metrics", None),
     }))
 
     enriched = spark.read.parquet(paths["behavior_enriched_profiles"])

@@ -67,9 +67,14 @@ PNL_MONEY_COLUMNS = [
 ]
 
 
+def raw_path(folder: str, name: str) -> str:
+    """Where a landing folder holds raw table ``name`` (a file or a folder of parts)."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``folder/name.parquet`` (a file or a folder of parts)."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read raw table ``name`` of a landing folder."""
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(folder, name))
 
 
 class RawSources:
@@ -110,5 +115,9 @@ class RawSources:
     def storage_rates(self) -> DataFrame:
         return self.table("storage_rates")
 
+    def as_landed(self) -> dict[str, DataFrame]:
+        """All tables with the columns that their files really have."""
+        return {name: self.spark.read.parquet(raw_path(self.folder, name)) for name in RAW_SCHEMAS}
+
     def all(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_SCHEMAS}

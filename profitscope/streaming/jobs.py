@@ -8,6 +8,8 @@ again on the same folders to pick up newly landed files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -29,26 +31,35 @@ from profitscope.streaming.ledger_stream import clean_line_stream, ledger_stream
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-# Number of state-store partitions for a new checkpoint; None keeps the
-# session's shuffle partition count. A checkpoint keeps the number it was
-# created with, so this only matters on a query's first run.
-STATE_PARTITIONS: int | None = None
-
+def _run(query_writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:
+    """Run a stream until all landed files are consumed.
 
-def _run(query_writer, checkpoint: str, spark: SparkSession | None = None,
-         state_partitions: int | None = None) -> None:
-    n = state_partitions or STATE_PARTITIONS
-    previous = spark.conf.get("spark.sql.shuffle.partitions") if (spark is not None and n) else None
-    if previous is not None:
-        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    ``state_partitions`` is the number of state-store partitions of a new
+    checkpoint, else the session's number of shuffle partitions; a checkpoint
+    keeps the number it was created with. A stream copies the session's settings
+    as it starts, so the setting is put back at once.
+    """
+    name = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(name)
     try:
-        q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        q.awaitTermination()
+        spark.conf.set(name, str(state_partitions or previous))
+        query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+        spark.conf.set(name, previous)
+    query.awaitTermination()
+
+
+def _once(update: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A batch function whose batch is worked out once, however often it is read."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            update(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
 
 
 # --------------------------------------------------------------------------- SKU running totals
@@ -84,23 +95,19 @@ def _merged_totals() -> list:
 
 def run_sku_running_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
                            files_per_trigger: int = 1, state_partitions: int | None = None) -> None:
-    """Keep per-product totals current: each batch's totals are added to the committed table.
-
-    Only the hash buckets of the products a batch touched are rewritten.
-    """
+    """Keep per-product totals current: each batch adds its own totals, which readers sum up."""
     table = _totals_table(out)
     lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("ProductID").agg(*_line_totals())
-        table.merge(batch.sparkSession, batch_id, delta,
-                    lambda rows: rows.groupBy("ProductID").agg(*_merged_totals()))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.merge_if_many(batch.sparkSession)
+        table.add(batch_id, batch.groupBy("ProductID").agg(*_line_totals()))
 
-    _run(lines.writeStream.foreachBatch(upsert), checkpoint, spark, state_partitions)
+    _run(lines.writeStream.foreachBatch(add), checkpoint, spark, state_partitions)
 
 
-def _totals_table(out: str) -> state.BucketedTable:
-    return state.BucketedTable(f"{out}/sku_running_totals", ["ProductID"], TOTALS_SCHEMA)
+def _totals_table(out: str) -> state.BatchTable:
+    return state.BatchTable(f"{out}/sku_running_totals", TOTALS_SCHEMA, lambda rows: rows.groupBy("ProductID").agg(*_merged_totals()))
 
 
 def sku_running_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -139,7 +146,7 @@ def run_channel_revenue(spark: SparkSession, landing: str, profiles: DataFrame,
         customers_by_channel_month(touched).write.mode("overwrite").options(**DYNAMIC).partitionBy(
             "Month").parquet(report_root)
 
-    _run(lines.writeStream.foreachBatch(update), checkpoint, spark, state_partitions)
+    _run(lines.writeStream.foreachBatch(_once(update)), checkpoint, spark, state_partitions)
 
 
 def channel_revenue(spark: SparkSession, out: str) -> DataFrame:
@@ -239,7 +246,7 @@ def run_daily_revenue(spark: SparkSession, landing: str, out: str, checkpoint: s
             "batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").options(**DYNAMIC).partitionBy(
             "batch_id").parquet(daily_root)
 
-    _run(lines.writeStream.foreachBatch(update), checkpoint, spark, state_partitions)
+    _run(lines.writeStream.foreachBatch(_once(update)), checkpoint, spark, state_partitions)
 
 
 def daily_revenue(spark: SparkSession, out: str) -> DataFrame:

@@ -1,122 +1,82 @@
-"""Replay-safe table state for ``foreachBatch`` sinks.
+"""Tables that a job adds to one batch at a time and can go on with after a stop.
 
-A running table is kept in two slots. Batch N reads the slot the previous
-batch committed, writes its result to the other slot, then records
-(N, slot) in a one-row commit marker. A batch replayed after a failure finds
-either the marker of N-1 (and redoes the same write) or the marker of N (and
-skips), so the table never counts a batch twice.
+Every batch is a folder of its own, written once and never changed. Spark marks
+a folder as complete when all of its files are there, and only complete folders
+are read; a batch that was interrupted is simply written again, elsewhere.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
+
+#: Batches after which they are merged into one folder, so that readers open few.
+MERGE_AFTER = 50
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def read_marker(spark: SparkSession, root: str) -> tuple[int, int]:
-    """(last committed batch, its slot); (-1, 1) when nothing is committed yet."""
-    if not path_exists(spark, f"{root}/_commit/_SUCCESS"):
-        return -1, 1
-    row = spark.read.parquet(f"{root}/_commit").first()
-    return (int(row["batch_id"]), int(row["slot"])) if row else (-1, 1)
-
-
-def write_marker(spark: SparkSession, root: str, batch_id: int, slot: int) -> None:
-    spark.createDataFrame([(batch_id, slot)], "batch_id long, slot int").coalesce(1).write.mode(
-        "overwrite").parquet(f"{root}/_commit")
-
-
-def current(spark: SparkSession, root: str, empty: DataFrame) -> DataFrame:
-    """The committed table, or ``empty`` (a zero-row frame of its schema) before the first batch."""
-    batch_id, slot = read_marker(spark, root)
-    if batch_id < 0:
-        return empty
-    return spark.read.schema(empty.schema).parquet(f"{root}/slot={slot}")
-
+    return bool(_matching(spark, path))
 
-def commit(spark: SparkSession, root: str, batch_id: int, table: DataFrame) -> bool:
-    """Write ``table`` as the result of ``batch_id``; False when that batch was already committed."""
-    last, slot = read_marker(spark, root)
-    if batch_id <= last:
-        return False
-    target = 1 - slot
-    table.write.mode("overwrite").parquet(f"{root}/slot={target}")
-    write_marker(spark, root, batch_id, target)
-    return True
 
+def _matching(spark: SparkSession, pattern: str) -> list[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [str(status.getPath()) for status in found or []]
 
-def already_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return batch_id <= read_marker(spark, root)[0]
 
+class BatchTable:
+    """A table made of batches; ``combine`` turns the rows of several batches into the table's rows.
 
-# --------------------------------------------------------------------------- bucketed state
-
-
-# Default bucket count; size it so a bucket holds about one task's worth of rows
-# (a few hundred MB) at the table's expected size.
-BUCKETS = 16
-MANIFEST_SCHEMA = StructType([StructField("bucket", IntegerType()), StructField("version", LongType())])
+    ``combine`` must give the same result when some batches were combined
+    before, as sums and newest rows do. Batches are numbered upwards.
+    """
 
+    def __init__(self, root: str, schema: StructType, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.root, self.schema, self.combine = root, schema, combine
 
-class BucketedTable:
-    """A keyed table kept as hash buckets with versions, updated one batch at a time.
+    def _complete(self, spark: SparkSession, kind: str) -> dict[int, str]:
+        """Complete folders by batch. Two complete ones of a batch hold the same rows, so either will do."""
+        marks = _matching(spark, f"{self.root}/{kind}-*/_SUCCESS")
+        return {int(re.search(rf"/{kind}-(\d+)-\w+/_SUCCESS$", mark)[1]): mark.removesuffix("/_SUCCESS") for mark in sorted(marks)}
 
-    Rows live under ``data/bucket=<b>/version=<n>``. A small manifest (one row
-    per bucket) names each bucket's live version and is kept in the two slots
-    described above. Batch N merges its rows into the buckets it touches only,
-    writing them as version N, then commits a new manifest; untouched buckets
-    are neither read nor written. A replayed batch rewrites the same
-    ``version=N`` folders and the same manifest.
-    """
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
+        rows.write.parquet(f"{self.root}/{kind}-{batch}-{uuid.uuid4().hex}")
 
-    def __init__(self, root: str, keys: list[str], schema: StructType, buckets: int = BUCKETS):
-        self.root, self.keys, self.schema, self.buckets = root, keys, schema, buckets
+    def _parts(self, spark: SparkSession) -> list[str]:
+        merged = self._complete(spark, "merged")
+        last = max(merged, default=-1)
+        later = [path for batch, path in self._complete(spark, "batch").items() if batch > last]
+        return [merged[last], *later] if merged else later
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+    def last(self, spark: SparkSession) -> int | None:
+        """The highest batch that is complete."""
+        return max(self._complete(spark, "batch"), default=None)
 
-    def _manifest(self, spark: SparkSession) -> DataFrame:
-        return current(spark, f"{self.root}/_manifest", spark.createDataFrame([], MANIFEST_SCHEMA))
+    def add(self, batch: int, rows: DataFrame) -> bool:
+        """Add a batch; False, and nothing is done, when it is there already."""
+        spark = rows.sparkSession
+        if batch in self._complete(spark, "batch"):
+            return False
+        self._write(rows, "batch", batch)
+        return True
 
-    def _read(self, spark: SparkSession, live: list[tuple[int, int]]) -> DataFrame:
-        if not live:
-            return spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/data/bucket={b}/version={v}" for b, v in live]
-        return spark.read.schema(self.schema).parquet(*paths)
+    def merge(self, spark: SparkSession) -> None:
+        """Combine all batches so far into one folder. Call it between batches."""
+        last = self.last(spark)
+        if last is not None:
+            self._write(self.read(spark), "merged", last)
 
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether batch ``batch_id`` has been merged already."""
-        return already_committed(spark, f"{self.root}/_manifest", batch_id)
+    def merge_if_many(self, spark: SparkSession) -> None:
+        if len(self._parts(spark)) > MERGE_AFTER:
+            self.merge(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The committed table."""
-        return self._read(spark, [(r.bucket, r.version) for r in self._manifest(spark).collect()])
-
-    def merge(self, spark: SparkSession, batch_id: int, rows: DataFrame,
-              combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge ``rows`` as batch ``batch_id``; ``combine`` maps old-plus-new rows to the new rows.
-
-        Returns False when the batch was committed before.
-        """
-        if self.committed(spark, batch_id):
-            return False
-        incoming = self._bucket(rows)
-        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
-        live = {r.bucket: r.version for r in self._manifest(spark).collect()}
-        previous = self._bucket(self._read(spark, [(b, live[b]) for b in touched if b in live]))
-        merged = self._bucket(combine(previous.drop("bucket").unionByName(incoming.drop("bucket"))))
-        merged.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("bucket", "version").parquet(f"{self.root}/data")
-        live.update({b: batch_id for b in touched})
-        manifest = spark.createDataFrame(sorted(live.items()), MANIFEST_SCHEMA)
-        return commit(spark, f"{self.root}/_manifest", batch_id, manifest)
+        """The table after all complete batches."""
+        parts = self._parts(spark)
+        rows = spark.read.schema(self.schema).parquet(*parts) if parts else spark.createDataFrame([], self.schema)
+        return self.combine(rows)

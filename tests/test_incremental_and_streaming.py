@@ -3,13 +3,15 @@ leave the same result as one batch computation over the whole table."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from profitscope.operators import cleaning as c
 from profitscope.operators import customers as cu
 from profitscope.plans import incremental as inc
 from profitscope.sources.raw import read_raw
-from profitscope.streaming import jobs
+from profitscope.streaming import jobs, state
 from tests.oracle import assert_same
 from profitscope.operators.customers import CUSTOMERS_BY_CHANNEL_MONTH_SQL
 
@@ -95,3 +97,27 @@ def test_streams_survive_a_restart_and_match_batch(spark, sf0001, scratch_dir):
     assert _rows(jobs.daily_revenue(spark, out), daily.columns) == _rows(daily, daily.columns)
     emitted = {r.Day for r in jobs.emitted_daily_revenue(spark, out).collect()}
     assert emitted and emitted <= {r.Day for r in daily.collect()}
+
+
+def test_an_interrupted_batch_is_neither_lost_nor_counted_twice(spark, scratch_dir):
+    def totals(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table = state.BatchTable(f"{scratch_dir}/totals", StructType.fromDDL("k string, n long"), totals)
+
+    def batch(n, broken=False):
+        rows = spark.createDataFrame([("a", n), ("b", 1)], "k string, n long")
+        if broken:
+            rows = rows.withColumn("n", F.when(F.col("k") == "b", F.raise_error(F.lit("stopped"))).otherwise(F.col("n")))
+        return totals(rows).repartition(2, "k")
+
+    assert table.read(spark).count() == 0
+    assert table.add(0, batch(1))
+    with pytest.raises(Exception, match="stopped"):
+        table.add(1, batch(10, broken=True))
+    assert _rows(table.read(spark), ["k", "n"]) == [("a", 1), ("b", 1)]
+    assert table.add(1, batch(10)) and not table.add(1, batch(10))
+    table.merge(spark)
+    assert table.add(2, batch(100))
+    assert not table.add(0, batch(1))
+    assert _rows(table.read(spark), ["k", "n"]) == [("a", 111), ("b", 3)]

@@ -8,10 +8,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from profitscope.operators import customers, products
-from profitscope.plans import incremental
+from profitscope.operators import cleaning, customers, finance, products
+from profitscope.plans import incremental, reports
 from profitscope.sources import files, sinks
-from profitscope.sources.raw import LEDGER_SCHEMA, RAW_SCHEMAS
+from profitscope.sources.raw import LEDGER_SCHEMA, RAW_SCHEMAS, RawSources
 from profitscope.streaming import jobs
 
 
@@ -73,3 +73,37 @@ def test_a_document_cut_short_is_set_aside(spark, scratch_dir):
     spark.createDataFrame([('{"usr_profile_CUST-1": {"a": 1}',), ('{"usr_profile_CUST-2": {"a": 1}}',)], "value string").write.text(f"{scratch_dir}/json")
     got = files.read_keyed_json(spark, f"{scratch_dir}/json", whole_documents=False)
     assert {row.profile_key for row in got.collect()} == {files.UNREADABLE, "usr_profile_CUST-2"}
+
+
+def test_payloads_with_odd_sections_count_and_payloads_with_more_text_do_not(spark):
+    # Payloads made up for the test.
+    payloads = {
+        "whole": '{"account_details": {"geo_segmentation": {"macro_region": "East"}}, "financial_metrics_v2": {"risk_factors": {"fraud_lock": null}}}',
+        "odd": '{"account_details": {"geo_segmentation": "East"}, "financial_metrics_v2": {"risk_factors": [1], "status": {"reward_points": "12"}}}',
+        "tail": '{"a": 1} tail', "two": '{"a": 1}, {"b": 2}', "cut": '{"a": {"b": 1}', "list": "[1]", "empty": "", "null": None,
+    }
+    rows = spark.createDataFrame(list(payloads.items()), "profile_key string, payload string").withColumn("exported_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    got = {r.profile_key: r for r in cleaning.parse_profiles(rows).collect()}
+    assert {key for key, row in got.items() if row.valid} == {"whole", "odd"}
+    assert (got["whole"].macro_region, got["whole"].fraud_lock_state) == ("East", "null")
+    assert (got["odd"].macro_region, got["odd"].reward_points, got["odd"].fraud_lock_state) == (None, 12, "absent")
+
+
+def test_marketing_pivot_takes_any_channel_name(spark):
+    rows = spark.createDataFrame([("2024-01", "Email", 1.0), ("2024-01", "email ", 2.0), ("2024-01", "shop.example", 4.0), ("2024-02", "a`b", 8.0)], "Month string, Channel string, AdSpend double")
+    months = spark.createDataFrame([("2024-01",), ("2024-03",)], "Month string")
+    long = finance.marketing_by_month_column(finance.booked_marketing_rows(rows))
+    cells = {(r.Month, r.ColumnName): r.Spend for r in finance.marketing_channel_pivot_long(long, months).collect()}
+    assert len(cells) == 8 and sum(cells.values()) == 7
+    wide = finance.marketing_pivot(long, months, finance.channel_columns(long))
+    assert wide.columns == ["Month", "Marketing_Email", "Marketing_a`b", "Marketing_shop.example"]
+    assert sorted(map(tuple, wide.collect())) == [("2024-01", 3.0, 0.0, 4.0), ("2024-03", 0.0, 0.0, 0.0)]
+
+
+def test_the_order_table_is_found_by_the_columns_that_files_have(spark, sf0001, scratch_dir):
+    for name, table in RawSources(spark, sf0001).as_landed().items():
+        if name == "marketing_spend":
+            table = table.selectExpr("Month AS order_date", "Channel AS customer", "AdSpend AS amount")
+        table.write.parquet(f"{scratch_dir}/{name}.parquet")
+    scores = {r.table_name: (r.score, r.chosen) for r in reports.detect_order_table(spark, scratch_dir).collect()}
+    assert scores["marketing_spend"] == (4, True) and scores["ledger_lines"] == (3, False)
