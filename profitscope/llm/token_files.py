@@ -15,6 +15,7 @@ document loads both tables and the single frame that holds it.
 
 from __future__ import annotations
 
+import os
 import struct
 from array import array
 from collections.abc import Iterator
@@ -55,6 +56,8 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark runs a task per core; threads of the library's own only cost time then. It reads the setting at each call.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
