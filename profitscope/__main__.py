@@ -14,10 +14,11 @@ import argparse
 import inspect
 import sys
 
-from profitscope.plans import reports, track_a, unit_economics, warehouse
+from profitscope.plans import landing, reports, track_a, unit_economics, warehouse
 from profitscope.session import build_session
 
 JOBS = {
+    "landing": landing.land_files,
     "track_a": track_a.run_track_a,
     "unit_economics": unit_economics.run_unit_economics,
     "warehouse": warehouse.load_warehouse,

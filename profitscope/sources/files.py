@@ -22,7 +22,8 @@ UNREADABLE = "unreadable"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: tuple[str, ...] = NULL_TOKENS,
-             text_columns: tuple[str, ...] = ()) -> DataFrame:
+             text_columns: tuple[str, ...] = (), headers: dict[str, str] | None = None,
+             line_column: str | None = None) -> DataFrame:
     """CSV files with a header row, typed by ``schema``.
 
     Columns are found by their name in the header, in any order; a column that
@@ -31,14 +32,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: tu
     All cells are read as text first; a cell whose stripped text is a null
     token becomes null, then typed columns are cast with ``try_cast`` so a bad
     cell is null rather than a failed job. Columns named in ``text_columns``
-    keep their text as written (null tokens included).
+    keep their text as written (null tokens included). ``headers`` gives the
+    header of columns that files call something else. ``line_column`` gets the
+    row's line number in its file, the header being line 1.
     """
     raw = spark.read.option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
+    if line_column:
+        raw = with_line_numbers(raw, line_column, first=2).drop("_file")
     named = {name.strip(): F.col(f"`{name}`") for name in raw.columns}
+    headers = headers or {}
     cols = []
     for f in schema.fields:
-        c = named.get(f.name, F.lit(None).cast("string"))
-        if f.name in text_columns:
+        c = named.get(headers.get(f.name, f.name), F.lit(None).cast("string"))
+        if f.name in text_columns or f.name == line_column:
             cols.append(c)
             continue
         cleaned = F.when(~strip_ws(c).isin(*null_tokens), c)
@@ -46,6 +52,29 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, null_tokens: tu
     return raw.select(*[c.alias(f.name) for c, f in zip(cols, schema.fields)])
 
 
+def with_line_numbers(scan: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """The rows of a text or CSV scan with their line number, and their file's name as ``_file``.
+
+    Lines are numbered within each file block (a block is bounded by the split
+    size), and each block is offset by the line counts of the earlier blocks of
+    its file, so no file is gathered in one task.
+    """
+    rows = scan.select(
+        "*",
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    in_block = rows.withColumn("_n", F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_pos")))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_path", "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = in_block.join(offsets, ["_path", "_block"])
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_n") + (first - 1)).cast("bigint")).drop(
+        "_path", "_block", "_pos", "_n", "_offset")
+
+
 def read_keyed_json(spark: SparkSession, path: str, key_column: str = "profile_key",
                     value_column: str = "payload", whole_documents: bool = True) -> DataFrame:
     """Keyed JSON: objects ``{key: record, ...}`` exploded into one row per key.
@@ -70,27 +99,10 @@ def read_delimited_log(spark: SparkSession, path: str) -> DataFrame:
     """Header-less delimited log files as raw lines with file name and line number.
 
     Lines are kept whole (``line``) so the log parser can reject malformed
-    ones with their position. Line numbers are counted without gathering a
-    file in one task: lines are numbered within each file block (a block is
-    bounded by the split size), and each block is offset by the line counts
-    of the earlier blocks of its file.
+    ones with their position.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
-    )
-    in_block = lines.withColumn("_n", F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_pos")))
-    counts = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_path", "_block",
-        F.coalesce(F.sum("_rows").over(Window.partitionBy("_path").orderBy("_block")
-                                       .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-    )
-    numbered = in_block.join(offsets, ["_path", "_block"])
-    return numbered.select("source_file", (F.col("_offset") + F.col("_n")).cast("bigint").alias("line_no"), "line")
+    lines = with_line_numbers(spark.read.text(path), "line_no")
+    return lines.select(F.col("_file").alias("source_file"), "line_no", F.col("value").alias("line"))
 
 
 def read_relational(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
