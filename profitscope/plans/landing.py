@@ -33,7 +33,7 @@ def read_profile_documents(spark: SparkSession, path: str, lines: bool) -> tuple
     A document is a file, or with ``lines`` a line. A profile's export time is
     that of its file.
     """
-    scan = spark.read.option("wholetext", not lines).text(path)
+    scan = spark.read.text(path, wholetext=not lines)
     docs = scan.select(F.col("value").alias("document"), F.col("_metadata.file_path").alias("file"),
                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
                        F.from_json("value", "map<string,string>").alias("_entries"))

@@ -87,8 +87,7 @@ def read_keyed_json(spark: SparkSession, path: str, key_column: str = "profile_k
     such as one cut short, becomes one row under the key ``unreadable``, which
     the parser sets aside as invalid.
     """
-    reader = spark.read.option("wholetext", True) if whole_documents else spark.read
-    docs = reader.text(path)
+    docs = spark.read.text(path, wholetext=whole_documents)
     parsed = F.from_json("value", "map<string,string>")
     entries = docs.select(
         F.explode(F.when(parsed.isNull(), F.create_map(F.lit(UNREADABLE), "value")).otherwise(parsed)).alias(key_column, value_column))
