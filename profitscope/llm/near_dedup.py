@@ -2,9 +2,14 @@
 
 Each document becomes a set of five-word shingles and a short signature of it.
 Documents whose signatures agree in a whole band may be similar; connected by
-such bands they form candidate groups. Inside a group every pair that could be
-linked is compared on the full sets, and the links found are joined up by a
-distributed union-find. Texts are read again only for documents in groups.
+such bands they form candidate groups. Documents are compared on their full
+sets, and the links found are joined up by a distributed union-find. Texts are
+read again only for documents in groups.
+
+A small group is compared whole. A large one is first cut into random blocks,
+several times over, which connects nearly all of its near copies for a cost that
+grows with the number of documents, not of pairs. What is left to compare are
+documents that share a band and are still apart.
 
 Documents with equal sets share one representative until the end, so any number
 of exact copies costs no more than one document.
@@ -30,8 +35,10 @@ SHINGLE_WORDS = 5
 BANDS, BAND_WIDTH = 36, 8
 #: The smallest prime with room for all bands.
 REGISTERS = 293
-#: Documents of a candidate group compared in one go; larger groups are compared block against block.
+#: Documents compared in one go.
 BLOCK = 96
+#: Random cuts of a group that is larger than a block.
+CUTS = 3
 #: Shingles held at a time as a matrix while sets are compared.
 MATRIX_SHINGLES = 1 << 14
 
@@ -98,6 +105,37 @@ def _compare(percent: int):
     return compare
 
 
+def _blocks(groups: DataFrame) -> DataFrame:
+    """Nodes of candidate groups in blocks: a small group is one block, a large one is cut at random CUTS times."""
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    cuts = F.sequence(F.lit(1), F.when(F.col("blocks") > 1, CUTS).otherwise(1))
+    dealt = groups.join(sizes, "component").select("node", "component", "blocks", F.explode(cuts).alias("cut"))
+    return dealt.select("node", F.struct("component", "cut", F.pmod(F.xxhash64("node", "cut"), F.col("blocks")).alias("part")).alias("block"))
+
+
+def _still_apart(banded: DataFrame, linked: DataFrame) -> DataFrame:
+    """Blocks that bring together all nodes that share a band and are not connected yet.
+
+    In each band the nodes outside its most frequent component meet all others,
+    so nodes of that component are not compared with each other again. Bands with
+    the same nodes count once.
+    """
+    rows = banded.join(linked, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    parts = rows.groupBy("band", "component").agg(F.count("*").alias("nodes"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    sharing = parts.groupBy("band").agg(
+        F.max(F.struct("nodes", "component")).alias("main"), F.sum("nodes").alias("nodes"), F.bit_xor("members").alias("members")
+    )
+    sharing = sharing.where("nodes > main.nodes").groupBy("nodes", "members").agg(F.min(F.struct("band", "main")).alias("first"))
+    few, many = F.ceil((F.col("nodes") - F.col("first.main.nodes")) / BLOCK), F.ceil(F.col("nodes") / BLOCK)
+    sharing = sharing.select("first.band", F.col("first.main.component").alias("main"), few.alias("few"), many.alias("many"))
+    few_place, many_place = F.pmod(F.xxhash64("node"), F.col("few")), F.pmod(F.xxhash64("node"), F.col("many"))
+    as_many = F.transform(F.sequence(F.lit(1), F.col("few")), lambda i: F.struct((i - 1).alias("few"), many_place.alias("many")))
+    as_few = F.transform(F.sequence(F.lit(1), F.col("many")), lambda i: F.struct(few_place.alias("few"), (i - 1).alias("many")))
+    meets = F.when(F.col("component") == F.col("main"), as_many).otherwise(F.array_union(as_many, as_few))
+    met = rows.join(sharing, "band").select("node", "band", F.explode(meets).alias("place"))
+    return met.select("node", F.struct("band", "place").alias("block"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
     """One row per document with its group of near-duplicates.
 
@@ -120,16 +158,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
     stars = banded.join(leaders, "band").where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     groups = stored(components(stars), "candidate_groups")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = (
-        groups.join(sizes, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .select("node", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    texts = rows.join(groups.select("node"), rows["record"] == F.col("node"), "left_semi").dropDuplicates(["record"]).withColumnRenamed("record", "node")
-    links = dealt.join(texts, "node").groupBy("component", "low", "high").applyInPandas(_compare(percent), "a long, b long")
-    linked = components(links)
+
+    def compared(blocks: DataFrame) -> DataFrame:
+        texts = rows.join(blocks.select("node"), rows["record"] == F.col("node"), "left_semi").dropDuplicates(["record"]).withColumnRenamed("record", "node")
+        return blocks.join(texts, "node").groupBy("block").applyInPandas(_compare(percent), "a long, b long")
+
+    linked = components(compared(_blocks(groups)))
+    large = groups.groupBy("component").count().where(F.col("count") > BLOCK)
+    if not large.isEmpty():
+        unsure = banded.join(groups.join(large, "component", "left_semi").select("node"), "node")
+        apart = stored(_still_apart(unsure, linked), "still_apart")
+        linked = components(compared(apart).union(linked.select("node", "component")))
     joined = sketches.join(classes.select("set_low", "set_high", "node"), ["set_low", "set_high"], "left").join(linked, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "record")).otherwise(F.col("record"))
     return joined.select(F.col("record").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("record") == component, F.lit(True)).alias("kept"))
