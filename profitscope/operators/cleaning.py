@@ -87,22 +87,10 @@ def clean_ledger(ledger: DataFrame, keep_log: bool = True, from_log: dict[str, C
     return out.select(*cols, *from_log)
 
 
-def flagged_distinct_ledger(ledger: DataFrame) -> DataFrame:
-    """Distinct raw ledger rows with ``_valid``: whether the clean ledger keeps them.
-
-    One deduplication serves both the clean ledger (valid rows, see
-    :func:`clean_from_flagged`) and the quality counts (invalid rows).
-    """
+def rejected_ledger(ledger: DataFrame) -> DataFrame:
+    """Distinct raw ledger rows that the clean ledger leaves out: no customer or no valid order time."""
     customer, order_time = ledger_validity(ledger)
-    return ledger.withColumn("_valid", customer.isNotNull() & order_time.isNotNull()).distinct()
-
-
-def clean_from_flagged(flagged: DataFrame) -> DataFrame:
-    """The clean ledger from :func:`flagged_distinct_ledger` rows."""
-    out = flagged.filter("_valid").drop("_valid").withColumns(
-        {"CustomerID": normalize_customer_id("CustomerID"), "OrderDate": parse_order_time("OrderDate")}
-    ).withColumn("Month", month_key("OrderDate"))
-    return line_financials(out).select(*CLEAN_LEDGER_COLUMNS)
+    return ledger.filter(customer.isNull() | order_time.isNull()).distinct()
 
 
 def valid_ledger_lines(ledger: DataFrame) -> DataFrame:
