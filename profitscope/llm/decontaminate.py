@@ -1,15 +1,11 @@
 """Find benchmark items in documents, also where some words were changed.
 
-Texts are strings of words. Each edit breaks at most two pairs of neighbours,
-so no item can start where too few of the pairs ahead occur in the benchmark;
-only the remaining positions are looked at. An item-sized window from there and
-the items go through the same random walks
-(the CGK embedding): a walk copies the current word and then, by a random bit
-for that step and word, stays or moves on. Strings at a small edit distance
-soon walk in step again, so their copies differ in few places, and hashing a
-few random places (bit sampling) makes them meet. Several independent walks
-raise the chance to meet. Every meeting is then checked with the exact edit
-distance.
+Texts are strings of words. An item that may have e edits is cut into e + 1
+pieces of equal length. Each edit touches one piece at most, so any changed
+copy within the limit still holds a whole piece, whatever the item's length,
+and looking up the pieces finds every copy. Each edit also breaks at most two
+pairs of neighbouring words: places that hold too few of the item's pairs are
+left out, and the others are checked with the exact edit distance.
 """
 
 from __future__ import annotations
@@ -27,33 +23,19 @@ from profitscope.llm.wordhash import BARE, mix, word_hashes
 
 #: Share of an item's words that may be inserted, deleted or replaced.
 EDITS = 0.2
-#: Independent walks, and places sampled from each: a changed item is met with a chance of over 0.99 (see the tests).
-WALKS, PLACES = 16, 3
 #: Items with fewer words are ordinary phrases and are not searched.
 LEAST_WORDS = 8
 #: Words of benchmark items searched for in one pass over the documents; bounds what is sent to the workers.
 WORDS_A_PASS = 500_000
-#: Items whose lengths differ by at most this factor share their walks.
-LENGTH_STEP = 1.25
-#: Windows verified together.
-VERIFIED = 512
-
-
-def sampled_walks(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
-    """One hash per start and walk over window words from there; places beyond the end count as zero."""
-    out = np.empty((len(starts), WALKS), np.uint64)
-    steps = 2 * window
-    random = np.random.default_rng(window)
-    padded = np.append(words, np.uint64(0))
-    for walk in range(WALKS):
-        sampled = set(random.choice(steps, PLACES, replace=False).tolist())
-        at, hashed = starts.copy(), np.full(len(starts), walk, np.uint64)
-        for step in range(max(sampled) + 1):
-            here = padded[np.where(at < ends, at, len(words))]
-            if step in sampled:
-                hashed = mix(hashed ^ here)
-            at += (mix(here + np.uint64((walk << 32) + step + 1)) >> np.uint64(63)).astype(np.int64)
-        out[:, walk] = hashed
+#: Places looked at together, and words of their windows verified together; bound the scratch arrays.
+PLACES, VERIFIED_WORDS = 1 << 18, 1 << 16
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """One hash for the run of size words from each start."""
+    out = np.zeros(len(starts), np.uint64)
+    for i in range(size):
+        out = mix(out ^ words[starts + i]) + np.uint64(i + 1)
     return out
 
 
@@ -71,7 +53,7 @@ def edit_distances(items: np.ndarray, lengths: np.ndarray, windows: np.ndarray)
 
 
 class BenchmarkIndex:
-    """Items by their sampled walks, for one pass over the documents."""
+    """Items by their pieces, for one pass over the documents."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.ids = np.array([item for item, _ in items])
@@ -84,61 +66,96 @@ class BenchmarkIndex:
         inside = np.ones(len(place), bool)
         inside[self.first[1:] - 1] = False
         before = np.flatnonzero(inside)
-        self.pairs = np.unique(place[before] * len(self.vocabulary) + place[before + 1])
-        self.padded = np.zeros((len(items), self.lengths.max()), np.uint64)
-        for i, (_, words) in enumerate(items):
-            self.padded[i, : len(words)] = words
-        self.classes = []
-        length_class = np.floor(np.log(self.lengths) / np.log(LENGTH_STEP))
-        for c in np.unique(length_class):
-            members = np.flatnonzero(length_class == c)
-            window = int(self.lengths[members].min())
-            walks = sampled_walks(self.words, self.first[members], self.first[members + 1], window)
-            keys, item = walks.ravel(), np.repeat(members, WALKS)
+        self.pairs, pair = np.unique(place[before] * len(self.vocabulary) + place[before + 1], return_inverse=True)
+        self.own_pairs = np.unique(np.repeat(np.arange(len(items)), self.lengths)[before] * len(self.pairs) + pair)
+        self.pieces = []
+        sizes = self.lengths // (self.edits + 1)
+        for size in np.unique(sizes).tolist():
+            members = np.flatnonzero(sizes == size)
+            count = self.edits[members] + 1
+            item = np.repeat(members, count)
+            offset = size * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
+            keys = run_hashes(self.words, self.first[item] + offset, size)
             order = np.argsort(keys, kind="stable")
-            self.classes.append((window, int(self.edits[members].max()), keys[order], item[order]))
+            self.pieces.append((size, keys[order], item[order], offset[order]))
 
     def search(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Columns row, item, edits: each item found in each row, with the fewest edits."""
         place = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         known = self.vocabulary[place] == words
-        pair = place[:-1] * len(self.vocabulary) + place[1:]
-        maybe = np.flatnonzero(known[:-1] & known[1:])
-        paired = np.zeros(len(words), bool)
-        paired[maybe] = self.pairs[np.minimum(np.searchsorted(self.pairs, pair[maybe]), len(self.pairs) - 1)] == pair[maybe]
-        unknown = np.concatenate([[0], np.cumsum(~paired)])
         row_end = np.repeat(rows[1:], np.diff(rows))
+        pair = np.full(len(words), -1)
+        maybe = np.flatnonzero(known[:-1] & known[1:] & (row_end[:-1] == row_end[1:]))
+        if len(self.pairs):
+            both = place[maybe] * len(self.vocabulary) + place[maybe + 1]
+            at = np.minimum(np.searchsorted(self.pairs, both), len(self.pairs) - 1)
+            pair[maybe] = np.where(self.pairs[at] == both, at, -1)
+        paired = np.concatenate([[0], np.cumsum(pair >= 0)])
         found = [np.empty((0, 3), np.int64)]
-        for window, edits, keys, item in self.classes:
-            starts = np.flatnonzero(known)
-            ends = np.minimum(starts + window, row_end[starts])
-            possible = (unknown[ends - 1] - unknown[starts] <= 2 * edits + 1) & (ends - starts >= window - edits)
-            starts = starts[possible]
-            if not len(starts):
-                continue
-            walks = sampled_walks(words, starts, row_end[starts], window)
-            low, high = np.searchsorted(keys, walks.ravel()), np.searchsorted(keys, walks.ravel(), side="right")
-            times = high - low
-            start = np.repeat(np.repeat(starts, WALKS), times)
-            met = item[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
-            pairs = np.unique(np.stack([start, met], axis=1), axis=0)
-            for i in range(0, len(pairs), VERIFIED):
-                found.append(self._verify(words, rows, row_end, pairs[i : i + VERIFIED]))
+        for size, keys, item, offset in self.pieces:
+            starts = np.flatnonzero(known[: max(0, len(words) - size + 1)])
+            starts = starts[paired[starts + size - 1] - paired[starts] == size - 1]
+            hashes = run_hashes(words, starts, size)
+            low, high = np.searchsorted(keys, hashes), np.searchsorted(keys, hashes, side="right")
+            starts, low, times = starts[high > low], low[high > low], (high - low)[high > low]
+            upto = np.cumsum(times)
+            for first in range(0, int(times.sum()), PLACES):
+                hit = np.arange(first, min(first + PLACES, upto[-1]))
+                run = np.searchsorted(upto, hit, side="right")
+                piece = low[run] + hit - (upto - times)[run]
+                row = np.searchsorted(rows, starts[run], side="right") - 1
+                found += self._verified(words, pair, paired, rows, row, item[piece], starts[run] - offset[piece])
         table = np.concatenate(found)
         table = table[np.lexsort(table.T[::-1])]
         new = np.ones(len(table), bool)
         new[1:] = (table[1:, :2] != table[:-1, :2]).any(axis=1)
         return table[new]
 
-    def _verify(self, words: np.ndarray, rows: np.ndarray, row_end: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        start, item = pairs.T
-        edits, lengths = self.edits[item], self.lengths[item]
-        row = np.searchsorted(rows, start, side="right") - 1
-        low, high = np.maximum(start - edits, rows[row]), np.minimum(start + lengths + edits, row_end[start])
+    def _verified(self, words: np.ndarray, pair: np.ndarray, paired: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray, begin: np.ndarray) -> Iterator[np.ndarray]:
+        """Items that are held where a piece puts their beginning; neighbouring beginnings share a window."""
+        step = self.edits[item] + 1
+        row, item, begin = self._likely(paired, rows, row, item, begin // step * step)
+        order = np.lexsort([begin, row, item, self.lengths[item]])
+        row, item, begin = row[order], item[order], begin[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] != begin[:-1])
+        row, item, begin = row[new], item[new], begin[new]
+        done = 0
+        while done < len(row):
+            # Lengths ascend, so a block that starts with short items may get longer ones: halve it until it fits.
+            upto = min(len(row), done + max(1, VERIFIED_WORDS // int(self.lengths[item[done]])))
+            while upto > done + 1 and (upto - done) * self.lengths[item[upto - 1]] > 2 * VERIFIED_WORDS:
+                upto = (done + upto + 1) // 2
+            yield self._verify(words, pair, rows, row[done:upto], item[done:upto], begin[done:upto])
+            done = upto
+
+    def _window(self, rows: np.ndarray, row: np.ndarray, item: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where copies of the items start at the earliest and end at the latest."""
+        edits = self.edits[item]
+        return np.maximum(begin - edits, rows[row]), np.minimum(begin + self.lengths[item] + 2 * edits, rows[row + 1])
+
+    def _likely(self, paired: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places with enough pairs of any items."""
+        low, high = self._window(rows, row, item, begin)
+        likely = paired[high] - paired[low] >= self.lengths[item] - 1 - 2 * self.edits[item]
+        return row[likely], item[likely], begin[likely]
+
+    def _verify(self, words: np.ndarray, pair: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        low, high = self._window(rows, row, item, begin)
         at = low[:, None] + np.arange((high - low).max())
-        windows = np.where(at < high[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(1))
-        distance = edit_distances(self.padded[item, : lengths.max()], lengths, windows)
-        close = distance <= edits
+        inside, at = at < high[:, None], np.minimum(at, len(words) - 1)
+        if len(self.own_pairs):
+            own = item[:, None] * len(self.pairs) + pair[at]
+            held = inside & (pair[at] >= 0) & (self.own_pairs[np.minimum(np.searchsorted(self.own_pairs, own), len(self.own_pairs) - 1)] == own)
+            likely = held.sum(axis=1) >= self.lengths[item] - 1 - 2 * self.edits[item]
+            row, item, at, inside = row[likely], item[likely], at[likely], inside[likely]
+        if not len(row):
+            return np.empty((0, 3), np.int64)
+        lengths = self.lengths[item]
+        column = np.arange(lengths.max())
+        items = np.where(column < lengths[:, None], self.words[np.minimum(self.first[item][:, None] + column, len(self.words) - 1)], np.uint64(0))
+        distance = edit_distances(items, lengths, np.where(inside, words[at], np.uint64(1)))
+        close = distance <= self.edits[item]
         return np.stack([row[close], item[close], distance[close]], axis=1)
 
 
