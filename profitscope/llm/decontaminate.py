@@ -23,7 +23,7 @@ from profitscope.llm.wordhash import BARE, mix, word_hashes
 
 #: Share of an item's words that may be inserted, deleted or replaced.
 EDITS = 0.2
-#: Items with fewer words are ordinary phrases and are not searched.
+#: Items with fewer words are found word for word only: a changed one is an ordinary phrase.
 LEAST_WORDS = 8
 #: Words of benchmark items searched for in one pass over the documents; bounds what is sent to the workers.
 WORDS_A_PASS = 500_000
@@ -58,7 +58,7 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.ids = np.array([item for item, _ in items])
         self.lengths = np.array([len(words) for _, words in items])
-        self.edits = np.floor(self.lengths * EDITS).astype(np.int64)
+        self.edits = np.where(self.lengths < LEAST_WORDS, 0, np.floor(self.lengths * EDITS)).astype(np.int64)
         self.first = np.concatenate([[0], np.cumsum(self.lengths)])
         self.words = np.concatenate([words for _, words in items])
         self.vocabulary = np.unique(self.words)
@@ -113,6 +113,11 @@ class BenchmarkIndex:
 
     def _verified(self, words: np.ndarray, pair: np.ndarray, paired: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray, begin: np.ndarray) -> Iterator[np.ndarray]:
         """Items that are held where a piece puts their beginning; neighbouring beginnings share a window."""
+        whole = self.edits[item] == 0
+        if whole.any():
+            rows_items = np.unique(row[whole] * len(self.ids) + item[whole])
+            yield np.stack([rows_items // len(self.ids), rows_items % len(self.ids), np.zeros_like(rows_items)], axis=1)
+            row, item, begin = row[~whole], item[~whole], begin[~whole]
         step = self.edits[item] + 1
         row, item, begin = self._likely(paired, rows, row, item, begin // step * step)
         order = np.lexsort([begin, row, item, self.lengths[item]])
@@ -164,7 +169,7 @@ def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[BenchmarkInd
     block, held = [], 0
     for row in benchmark.select(F.col(item).alias("item"), F.col(text).alias("body")).where("item is not null").toLocalIterator():
         words = word_hashes(pa.array([row.body], pa.string()), BARE)[0]
-        if len(words) >= LEAST_WORDS:
+        if len(words):
             block.append((row.item, words))
             held += len(words)
         if held >= WORDS_A_PASS:
@@ -189,7 +194,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     Words are compared without case (A-Z) and punctuation. An item counts as
     held if a part of the document differs from it by at most a fifth of the
-    item's words. Items under eight words are not searched for; null and empty
+    item's words; items under eight words must be there unchanged. Null and empty
     texts hold nothing. Item ids are whole numbers; items without one are left
     out. Repeated rows are reported each. Other columns are not read.
 
