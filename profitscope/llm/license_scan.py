@@ -1,8 +1,9 @@
 """Which licence each file is under: from its own header, or from the nearest directory above that has one.
 
-Lines are compared with the usual licence notices as sparse TF-IDF vectors. A
-line can only come near a notice if it holds one of the notice's heaviest
-words, so texts without any of them are left out before they are split.
+A header is an SPDX tag or one of the usual licence notices. Notices may stand
+anywhere in a text: around each word that notices hinge on, as many words as the
+notice has are compared with it as sparse TF-IDF vectors, once across line ends
+and once within the sentence. Texts without any such word are left out before.
 """
 
 from __future__ import annotations
@@ -11,25 +12,46 @@ import math
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitscope.llm.tables import stored
 
-#: The sentence by which texts usually name each licence.
+#: Sentences by which texts usually name each licence. The licence's name is in the words in stars: a notice must hold them, and none of another licence.
 NOTICES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Licensed under the *Apache* License, Version *2.0*.",
+        'Licensed under the *Apache* License, Version *2.0* (the "License"); you may not use this file except in compliance with the License.',
     ],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License version 3 or later."],
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "BSD-2-Clause": ["*BSD* *2-Clause* License", "Licensed under the *BSD* *2-Clause* License."],
+    "BSD-3-Clause": [
+        "*BSD* *3-Clause* License",
+        "Licensed under the *BSD* *3-Clause* License.",
+        "*Redistribution* and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ],
+    "BSL-1.0": ["*Boost* Software License, Version *1.0*", "Licensed under the *Boost* Software License, Version *1.0*."],
+    "CC0-1.0": ["Licensed under *CC0* *1.0*.", "This work is licensed under the Creative Commons *CC0* *1.0* Universal License."],
+    "EPL-2.0": ["Licensed under the *Eclipse* Public License *2.0*.", "This program is made available under the terms of the *Eclipse* Public License *2.0*"],
+    "ISC": ["Licensed under the *ISC* License.", "*Permission* to use, copy, modify, and/or distribute this software for any *purpose* with or without fee is hereby granted"],
+    "MIT": ["Released under the *MIT* License.", "*Permission* is hereby granted, free of *charge*, to any person obtaining a copy of this software and associated documentation files"],
+    "MPL-2.0": ["Licensed under the *Mozilla* Public License, version *2.0*.", "This Source Code Form is subject to the terms of the *Mozilla* Public License, v. *2.0*."],
+    "Unlicense": ["This is free and *unencumbered* software released into the public domain."],
 }
-#: Cosine from which a line counts as a notice.
+for _name, _long, _versions in [("GPL", "*General*", ["2", "3"]), ("LGPL", "*Lesser* *General*", ["2.1", "3"]), ("AGPL", "*Affero* *General*", ["3"])]:
+    for _version in _versions:
+        NOTICES[f"{_name}-{_version}" + ".0" * ("." not in _version)] = [
+            f"*GNU* {_long} Public License Version *{_version}*",
+            f"This work is licensed under the *GNU* {_long} Public License, version *{_version}*.",
+            f"Licensed under the *GNU* {_long} Public License version *{_version}* or later.",
+            f"under the terms of the *GNU* {_long} Public License as published by the Free Software Foundation, either version *{_version}* of the License",
+            f"Licensed under the *{_name}v{_version}*.",
+        ]
+for _name, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _area in [("3.0", "Unported"), ("4.0", "International")]:
+        NOTICES[f"CC-{_name}-{_version}"] = [f"Licensed under *CC* *{_name}* *{_version}*.", f"This work is licensed under a Creative Commons *{_long}* *{_version}* {_area} License."]
+#: Cosine from which words count as a notice.
 LEAST_COSINE = 0.7
 #: Names of files that speak for their whole directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)"
@@ -39,56 +61,87 @@ LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)"
 TERM = "[a-z0-9]+(?:[.-][a-z0-9]+)*"
 #: Words that say nothing about a licence.
 COMMON_WORDS = frozenset("a and any are by following for in is may not of or that the this to under with you".split())
-
-
-def _terms(text: str) -> Counter[str]:
-    return Counter(t for t in re.findall(TERM, text.lower()) if t not in COMMON_WORDS)
-
-
-def notice_vectors(notices: Mapping[str, Sequence[str]]) -> tuple[list[tuple[int, str, str, float]], dict[str, float], float]:
-    """Unit vectors as (notice, licence, term, weight), the weight of each term, and that of a term in no notice."""
-    counted = [(licence, _terms(text)) for licence, texts in notices.items() for text in texts]
-    held = Counter(term for _, terms in counted for term in terms)
-    rarity = {term: math.log((1 + len(counted)) / (1 + n)) + 1 for term, n in held.items()}
-    rows = []
-    for number, (licence, terms) in enumerate(counted):
-        length = math.sqrt(sum((n * rarity[t]) ** 2 for t, n in terms.items()))
-        rows += [(number, licence, t, n * rarity[t] / length) for t, n in terms.items()]
-    return rows, rarity, math.log(1 + len(counted)) + 1
-
-
-def telling_terms(vectors: list[tuple[int, str, str, float]], least: float) -> list[str]:
-    """Terms of which a line must hold one to reach a cosine of least with any notice.
-
-    Any terms will do that leave too little of the notice when they are missing;
-    short ones, such as version numbers, come last because ordinary texts hold them.
-    """
-    out = set()
-    for number in {row[0] for row in vectors}:
-        rest = 1.0
-        for weight, term in sorted(((w, t) for n, _, t, w in vectors if n == number), key=lambda x: (len(x[1]) > 3, x), reverse=True):
-            if rest < least**2:
-                break
-            out.add(term)
-            rest -= weight**2
-    return sorted(out)
+#: Other words for "licensed" and "license".
+SAME_WORDS = {r"\b(?:released|distributed|available|published)\b": "licensed", r"\blicence": "license"}
+SENTENCE_END = r"\n|[.!?;:]\s"
+_SPDX_NAME = r"\(*[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?\)*"
+#: The licence expression after an SPDX tag.
+SPDX_TAG = rf"(?i:SPDX-License-Identifier):[ \t]*({_SPDX_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_NAME})*)"
+
+
+def _terms(text: str) -> list[str]:
+    text = text.lower()
+    for pattern, word in SAME_WORDS.items():
+        text = re.sub(pattern, word, text)
+    return [t for t in re.findall(TERM, text) if t not in COMMON_WORDS]
+
+
+@dataclass
+class NoticeTables:
+    """Notices as rows: unit vectors, the weight of each term, and where in a notice its hinges stand."""
+
+    vectors: list[tuple[int, str, float]]
+    terms: list[tuple[str, float, bool]]
+    hinges: list[tuple[str, int, str, int, int, list[str]]]
+    unknown: float
+
+    @classmethod
+    def of(cls, notices: Mapping[str, Sequence[str]]) -> NoticeTables:
+        texts = [(licence, text, _terms(text), set(_terms(" ".join(re.findall(r"\*(.+?)\*", text))))) for licence, held in notices.items() for text in held]
+        held = Counter(term for _, _, terms, _ in texts for term in set(terms))
+        rarity = {term: math.log((1 + len(texts)) / (1 + n)) + 1 for term, n in held.items()}
+        names = set().union(*(own for *_, own in texts))
+        vectors, hinges = [], []
+        for number, (licence, text, terms, own) in enumerate(texts):
+            counts = Counter(terms)
+            length = math.sqrt(sum((n * rarity[t]) ** 2 for t, n in counts.items()))
+            vectors += [(number, t, n * rarity[t] / length) for t, n in counts.items()]
+            # Names such as MIT are everyday words in other languages, so notices rather hinge on "license".
+            by = {t for t in terms if t.startswith("licens")} if "licens" in text.lower() else own
+            hinges += [(t, number, licence, at, len(terms), sorted(own)) for at, t in enumerate(terms) if t in by]
+        return cls(vectors, [(t, r, t in names) for t, r in rarity.items()], hinges, math.log(1 + len(texts)) + 1)
+
+
+def _first(at: Column, longest: int) -> Column:
+    """Where the words kept around a hinge begin."""
+    return F.greatest(at - longest, F.lit(0))
 
 
 def header_licences(files: DataFrame, path: str = "path", text: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
-    """The line closest to a notice in each file that has one: file, own_licence and cosine."""
+    """The SPDX tag, or else the words closest to a notice, in each file that has one: file, own_licence and cosine (1 for a tag)."""
     spark = files.sparkSession
-    vectors, rarity, rarest = notice_vectors(notices)
-    lowered = files.select(F.col(path).alias("file"), F.lower(F.col(text)).alias("body"))
-    telling = r"\b(?:" + "|".join(map(re.escape, telling_terms(vectors, LEAST_COSINE))) + r")\b"
-    lines = lowered.where(F.col("body").rlike(telling)).select("file", F.posexplode(F.split("body", "\n")).alias("line", "words")).where(F.col("words").rlike(telling))
-    terms = lines.select("file", "line", F.explode(F.regexp_extract_all("words", F.lit(TERM), F.lit(0))).alias("term")).where(~F.col("term").isin(*COMMON_WORDS)).groupBy("file", "line", "term").agg(F.count("*").alias("times"))
-    weights = F.broadcast(spark.createDataFrame(list(rarity.items()), "term string, rarity double"))
-    weighed = terms.join(weights, "term", "left").withColumn("weight", F.col("times") * F.coalesce("rarity", F.lit(rarest)))
-    known = F.broadcast(spark.createDataFrame(vectors, "notice int, licence string, term string, share double"))
-    length = weighed.groupBy("file", "line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
-    near = weighed.join(known, "term").groupBy("file", "line", "notice", "licence").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
-    scored = near.join(length, ["file", "line"]).withColumn("cosine", F.round(F.col("product") / F.col("length"), 6)).where(F.col("cosine") >= LEAST_COSINE)
-    return scored.groupBy("file").agg(F.max(F.struct("cosine", -F.col("line"), "licence")).alias("best")).select("file", F.col("best.licence").alias("own_licence"), "best.cosine")
+    known = NoticeTables.of(notices)
+    longest = max(length for *_, length, _ in known.hinges)
+    words = sorted({hinge[0] for hinge in known.hinges})
+    telling = r"\b(?:" + "|".join(map(re.escape, words)) + r")\b"
+    tags = files.select(F.col(path).alias("file"), F.regexp_extract(text, SPDX_TAG, 1).alias("licence")).where("licence <> ''")
+    lowered = files.select(F.col(path).alias("file"), F.lower(F.col(text)).alias("body")).where(F.col("body").rlike(telling.replace("license", "licen[cs]e")))
+    body = F.col("body")
+    for pattern, word in SAME_WORDS.items():
+        body = F.regexp_replace(body, pattern, word)
+    parts = lowered.select("file", body.alias("body")).select("file", F.posexplode(F.concat(F.array("body"), F.split("body", SENTENCE_END))).alias("part", "words")).where(F.col("words").rlike(telling))
+    terms = parts.select("file", "part", F.filter(F.regexp_extract_all("words", F.lit(TERM), F.lit(0)), lambda t: ~t.isin(*COMMON_WORDS)).alias("terms"))
+    places = F.filter(F.transform("terms", lambda t, at: F.struct(t.alias("hinge"), at.alias("at"))), lambda x: x["hinge"].isin(*words))
+    around = terms.select("file", "part", F.explode(F.transform(places, lambda x: F.struct(x["hinge"].alias("hinge"), x["at"].alias("at"), F.slice("terms", _first(x["at"], longest) + 1, F.lit(2 * longest)).alias("near")))).alias("x")).select("file", "part", "x.*")
+    hinges = F.broadcast(spark.createDataFrame(known.hinges, "hinge string, notice int, licence string, offset int, length int, names array<string>"))
+    begin = F.col("at") - F.col("offset")
+    skipped = F.greatest(-begin, F.lit(0))
+    window = F.slice("near", begin + skipped - _first(F.col("at"), longest) + 1, F.col("length") - skipped)
+    windows = around.join(hinges, "hinge").select("file", "part", begin.alias("begin"), "notice", "licence", "names", window.alias("window")).where(F.size(F.array_except("names", "window")) == 0)
+    place = ["file", "part", "begin", "notice", "licence", "content"]
+    counted = windows.withColumn("content", F.xxhash64("window")).select(*place, F.explode("window").alias("term")).groupBy(*place, "term").agg(F.count("*").alias("times"))
+    weights = F.broadcast(spark.createDataFrame(known.terms, "term string, rarity double, name boolean"))
+    vectors = F.broadcast(spark.createDataFrame(known.vectors, "notice int, term string, share double"))
+    weight = F.col("times") * F.coalesce("rarity", F.lit(known.unknown))
+    named = F.coalesce("name", F.lit(False))
+    scored = counted.join(weights, "term", "left").join(vectors, ["notice", "term"], "left").groupBy(*place).agg(
+        F.round(F.sum(weight * F.coalesce("share", F.lit(0.0))) / F.sqrt(F.sum(weight * weight)), 6).alias("cosine"),
+        F.count_if(named & F.col("share").isNull()).alias("other_names"),
+    )
+    near = scored.where((F.col("cosine") >= LEAST_COSINE) & (F.col("other_names") == 0))
+    found = near.select("file", "cosine", "part", "begin", "licence").unionByName(tags.select("file", F.lit(1.0).alias("cosine"), F.lit(-1).alias("part"), F.lit(0).alias("begin"), "licence"))
+    best = found.groupBy("file").agg(F.min(F.struct(F.col("part") >= 0, -F.col("cosine"), "part", "begin", "licence", "cosine")).alias("best"))
+    return best.select("file", F.col("best.licence").alias("own_licence"), "best.cosine")
 
 
 def file_licences(files: DataFrame, path: str = "path", text: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
@@ -97,8 +150,8 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", noti
     licence_from is "header", or the directory whose licence file was nearest
     above ('' is the top). Both it and licence are null if there is none. Of
     several licence files in a directory the closest to a notice counts, then
-    the first by name. Rows that share a path count as one file with all their
-    lines; rows without a path are left out. Null and empty texts have no
+    the first by name. SPDX expressions are given as written. Rows that share a path count as one file with all their
+    texts; rows without a path are left out. Null and empty texts have no
     header. Other columns are not read.
     """
     named = files.where(F.col(path).isNotNull())
