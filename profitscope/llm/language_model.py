@@ -1,20 +1,23 @@
-"""Interpolated modified Kneser-Ney word-pair model of a corpus, and scores of texts under it.
+"""Interpolated modified Kneser-Ney model of runs of three words, and scores of texts under it.
 
-Spark counts words and pairs of neighbouring words: tasks add up their own
+Spark counts words and runs of three neighbouring words: tasks add up their own
 texts first, deal the sums over ranges of hash values and merge each range
 into sorted arrays in shared storage. Workers map those files into memory and
 look words up by bisection, so a model may be much larger than memory.
 
-The probability of a word after another is the pair's discounted share of the
-first word's pairs, plus what the discounts left over times the share of all
+The probability of a word after two others is the run's discounted share of the
+runs that start with those two, plus what the discounts left over times the
+probability after the nearer word alone. That one is made the same way from the
+number of distinct words before each pair, and falls back on the share of all
 distinct pairs that end in the word; what discounts leave over there is spread
-evenly over the vocabulary and one unknown word. A text starts after a start
-mark and ends with an end mark, which counts as a word.
+evenly over the vocabulary and one unknown word. A text starts after two start
+marks and ends with an end mark, which counts as a word.
 """
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,7 +33,7 @@ from profitscope.llm.tables import cut_by_size, shared_path, stored
 from profitscope.llm.wordhash import mix, word_hashes
 
 START, END = np.uint64(0x5DEECE66D0000), np.uint64(0xB5026F5AA9660000)
-#: Pairs know their words by this many leading bits of the hash, which saves a quarter of the space.
+#: Runs know their words by this many leading bits of the hash, which saves a quarter of the space.
 SHORT_BITS = 48
 #: Sums a task holds before it merges them.
 HELD = 4_000_000
@@ -110,16 +113,28 @@ class HashTable:
 WORD_KINDS = ("<u8", "<i8")
 FOLLOWER_KINDS = ("<u8", "<i8")
 CONTEXT_KINDS = ("<u8", "<i8", "<i8", "<i8", "<i8")
-PAIR_KINDS = ("<u8", "<u2")
+#: Counts of runs are nearly all small: one file has the lowest byte of each, another the rest of the few that have more.
+LOW_KINDS, HIGH_KINDS = ("<u8", "<u1"), ("<u8", "<u4")
 
 
-def rounded(counts: np.ndarray) -> np.ndarray:
-    """Counts in two bytes: exact up to 256, then to within 0.4 %."""
-    return ((counts.astype("<f4").view("<u4") + 0x8000) >> 16).astype("<u2")
+@dataclass
+class CountTable:
+    """Exact counts of runs of words."""
+
+    low: HashTable
+    high: HashTable
+
+    def lookup(self, keys: np.ndarray) -> np.ndarray:
+        return self.low.lookup(keys)[0].astype(np.int64) + (self.high.lookup(keys)[0].astype(np.int64) << 8)
 
 
-def unrounded(short: np.ndarray) -> np.ndarray:
-    return (short.astype("<u4") << 16).view("<f4").astype(np.float64)
+def save_counts(folder: str, name: str, part: int, keys: np.ndarray, counts: np.ndarray) -> list[dict]:
+    """Write the files of a CountTable; numbers are how many counts are 1, 2, 3 and 4."""
+    large = counts > 255
+    return [
+        {"part": part, "kind": name, "file": save_arrays(folder, f"{name}-{part}", [keys, (counts & 255).astype("<u1")]), "entries": len(keys), "numbers": [int((counts == n).sum()) for n in (1, 2, 3, 4)]},
+        {"part": part, "kind": f"large_{name}", "file": save_arrays(folder, f"large-{name}-{part}", [keys[large], (counts[large] >> 8).astype("<u4")]), "entries": int(large.sum())},
+    ]
 
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +151,11 @@ def contexts(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return before
 
 
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two short words as one, to stand before a third."""
+    return mix(mix(first + np.uint64(1)) + second) & _SHORT
+
+
 @dataclass
 class Spread:
     """Over how many ranges the pairs of frequent first words are dealt."""
@@ -150,11 +170,15 @@ class Spread:
         at = np.minimum(np.searchsorted(self.words, before), len(self.words) - 1)
         return np.where(self.words[at] == before, self.parts[at], 1).astype(np.uint64)
 
-    def keys(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Pair keys: pairs with one first word share a range, or a few next to each other."""
+    def of_both(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Two words together are at most as frequent as the rarer one."""
+        return np.minimum(self.of(first), self.of(second))
+
+    def keys(self, before: np.ndarray, word: np.ndarray, parts: np.ndarray | None = None) -> np.ndarray:
+        """Keys of runs: those with the same words before the last share a range, or a few next to each other."""
         both = mix(mix(before) + word)
         step = np.uint64((1 << 32) // self.ranges + 1)
-        lead = (before >> np.uint64(32)) + (both >> np.uint64(32)) % self.of(before) * step
+        lead = (before >> np.uint64(32)) + (both >> np.uint64(32)) % (self.of(before) if parts is None else parts) * step
         return ((lead & np.uint64(0xFFFFFFFF)) << np.uint64(32)) | (both & np.uint64(0xFFFFFFFF))
 
 
@@ -186,29 +210,63 @@ def _merge_words(folder: str):
     return merge
 
 
-def _count_pairs(spread: Spread):
-    def merged(held: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, ...]]:
-        return [summed(*map(np.concatenate, zip(*held, strict=True)))]
+def _count_runs(spread: Spread):
+    def dealt(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        keys, counts, first, second, word = summed(*map(np.concatenate, zip(*held, strict=True)))
+        ends = np.searchsorted(range_of(keys, spread.ranges), np.arange(spread.ranges + 1))
+        for i in np.flatnonzero(np.diff(ends)):
+            a, b = ends[i], ends[i + 1]
+            order = np.lexsort([second[a:b], first[a:b]]) + a
+            yield pa.RecordBatch.from_pydict({"part": [int(i)], "first": [pack(first[order])], "second": [pack(second[order])], "words": [pack(word[order])], "counts": [counts[order].astype("<u4").tobytes()]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for batch in cut_by_size(batches, "body"):
             tokens, rows = text_tokens(batch["body"])
-            before, tokens = contexts(tokens, rows) & _SHORT, tokens & _SHORT
-            held.append(summed(spread.keys(before, tokens), np.ones(len(tokens), np.int64), before, tokens))
+            second = contexts(tokens, rows)
+            first, second, tokens = contexts(second, rows) & _SHORT, second & _SHORT, tokens & _SHORT
+            held.append(summed(spread.keys(joined(first, second), tokens, spread.of_both(first, second)), np.ones(len(tokens), np.int64), first, second, tokens))
+            # Most runs are distinct, so adding them up further would not make room.
             if sum(len(x[0]) for x in held) > HELD:
-                held = merged(held)
+                yield from dealt(held)
+                held = []
         if held:
-            keys, counts, before, word = merged(held)[0]
-            ends = np.searchsorted(range_of(keys, spread.ranges), np.arange(spread.ranges + 1))
-            for i in np.flatnonzero(np.diff(ends)):
-                order = np.argsort(before[ends[i] : ends[i + 1]], kind="stable") + ends[i]
-                yield pa.RecordBatch.from_pydict({"part": [int(i)], "before": [pack(before[order])], "words": [pack(word[order])], "counts": [counts[order].astype("<u4").tobytes()]})
+            yield from dealt(held)
 
     return count
 
 
-_MERGED = "part long, kind string, file string, entries long, numbers array<long>, words binary, counts binary"
+_MERGED = "part long, kind string, file string, entries long, numbers array<long>, before binary, words binary, counts binary"
+_EMPTY = dict.fromkeys(["part", "kind", "file", "entries", "numbers", "before", "words", "counts"])
+
+
+def _context_rows(folder: str, name: str, part: int, before: np.ndarray, counts: np.ndarray, whole: np.ndarray, least: int) -> list[dict]:
+    """What follows the words before: total counts, and how many are 1, 2, and 3 or more; those not whole are in other ranges too."""
+    order = np.argsort(before, kind="stable")
+    before, counts, whole = before[order], counts[order], whole[order]
+    first, totals, whole = summed(before, counts, whole)
+    columns = [totals, *[summed(before, (counts == n if n < 3 else counts >= n).astype(np.int64))[1] for n in (1, 2, 3)]]
+    kept = whole & (totals >= least)
+    rows = [{"part": part, "kind": name, "file": save_arrays(folder, f"{name}-{part}", [first[kept], *[c[kept] for c in columns]]), "entries": int(kept.sum())}]
+    return rows + [{"part": int(first[i].view(np.int64)), "kind": f"split_{name}", "numbers": [int(c[i]) for c in columns]} for i in np.flatnonzero(~whole)]
+
+
+def _merge_runs(folder: str, spread: Spread):
+    def merge(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
+        first, second, word = (np.concatenate([unpack(x) for x in group[name]]) for name in ("first", "second", "words"))
+        counts = np.concatenate([np.frombuffer(x, "<u4") for x in group["counts"]]).astype(np.int64)
+        keys, counts, first, second, word = summed(spread.keys(joined(first, second), word, spread.of_both(first, second)), counts, first, second, word)
+        rows = save_counts(folder, "runs", key[0], keys, counts)
+        # Two words followed once are in the table of pairs already.
+        rows += _context_rows(folder, "run_contexts", key[0], joined(first, second), counts, spread.of_both(first, second) == 1, 2)
+        pairs, distinct, second, word = summed(spread.keys(second, word), np.ones(len(word), np.int64), second, word)
+        ends = np.searchsorted(range_of(pairs, spread.ranges), np.arange(spread.ranges + 1))
+        for i in np.flatnonzero(np.diff(ends)):
+            order = np.argsort(second[ends[i] : ends[i + 1]], kind="stable") + ends[i]
+            rows.append({"part": int(i), "kind": "ends", "before": pack(second[order]), "words": pack(word[order]), "counts": distinct[order].astype("<u4").tobytes()})
+        return pd.DataFrame([_EMPTY | row for row in rows], dtype=object)
+
+    return merge
 
 
 def _merge_pairs(folder: str, spread: Spread):
@@ -216,17 +274,12 @@ def _merge_pairs(folder: str, spread: Spread):
         before, word = (np.concatenate([unpack(x) for x in group[name]]) for name in ("before", "words"))
         counts = np.concatenate([np.frombuffer(x, "<u4") for x in group["counts"]]).astype(np.int64)
         keys, counts, before, word = summed(spread.keys(before, word), counts, before, word)
-        rows = [{"part": key[0], "kind": "pairs", "file": save_arrays(folder, f"pairs-{key[0]}", [keys, rounded(counts)]), "entries": len(keys), "numbers": [int((counts == n).sum()) for n in (1, 2, 3, 4)]}]
-        first, totals = summed(before, counts)
-        columns = [totals, *[summed(before, (counts == n if n < 3 else counts >= n).astype(np.int64))[1] for n in (1, 2, 3)]]
-        whole = spread.of(first) == 1
-        rows.append({"part": key[0], "kind": "contexts", "file": save_arrays(folder, f"contexts-{key[0]}", [first[whole], *[c[whole] for c in columns]]), "entries": int(whole.sum())})
-        rows += [{"part": int(first[i].view(np.int64)), "kind": "split", "numbers": [int(c[i]) for c in columns]} for i in np.flatnonzero(~whole)]
+        rows = save_counts(folder, "pairs", key[0], keys, counts)
+        rows += _context_rows(folder, "contexts", key[0], before, counts, spread.of(before) == 1, 1)
         followers, distinct = summed(word, np.ones(len(word), np.int64))
         ends = np.searchsorted(range_of(followers, spread.ranges), np.arange(spread.ranges + 1))
         rows += [{"part": int(i), "kind": "followers", "words": pack(followers[ends[i] : ends[i + 1]]), "counts": distinct[ends[i] : ends[i + 1]].astype("<u4").tobytes()} for i in np.flatnonzero(np.diff(ends))]
-        empty = dict.fromkeys(["part", "kind", "file", "entries", "numbers", "words", "counts"])
-        return pd.DataFrame([empty | row for row in rows], dtype=object)
+        return pd.DataFrame([_EMPTY | row for row in rows], dtype=object)
 
     return merge
 
@@ -249,23 +302,48 @@ def discounts(counts_of_counts: list[int]) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
+class ContextTable:
+    """What follows each word, or each two words; the most frequent ones are held apart."""
+
+    table: HashTable
+    split_words: np.ndarray
+    split_numbers: np.ndarray
+
+    def lookup(self, first: np.ndarray) -> np.ndarray:
+        numbers = np.stack(self.table.lookup(first), axis=1)
+        if len(self.split_words):
+            at = np.minimum(np.searchsorted(self.split_words, first), len(self.split_words) - 1)
+            there = self.split_words[at] == first
+            numbers[there] = self.split_numbers[at[there]]
+        return numbers
+
+
+def interpolated(counts: np.ndarray, numbers: np.ndarray, taken: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted share of each count in its context, and the rest by the lower probability."""
+    seen = np.maximum(numbers[:, 0], 1)
+    passed_on = np.where(numbers[:, 0] > 0, numbers[:, 1:] @ taken[1:] / seen, 1.0)
+    return np.maximum(counts - taken[np.minimum(counts, 3)], 0) / seen + passed_on * lower
+
+
+@dataclass
+class RunModel:
     """Where the counts are, and the few numbers that hold for the whole corpus."""
 
     words: HashTable
     followers: HashTable
-    contexts: HashTable
-    pairs: HashTable
+    contexts: ContextTable
+    pairs: CountTable
+    run_contexts: ContextTable
+    runs: CountTable
     spread: Spread
-    split_words: np.ndarray
-    split_numbers: np.ndarray
     total: int
     vocabulary: int
     pair_discounts: np.ndarray
+    run_discounts: np.ndarray
     follower_numbers: list[int]
 
     def token_scores(self, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count in the corpus and its log10 probability after the token before it."""
+        """Each token's count in the corpus and its log10 probability after the two tokens before it."""
         words, which = np.unique(tokens, return_inverse=True)
         (count,) = self.words.lookup(words)
         (ends,) = self.followers.lookup(words & _SHORT)
@@ -273,19 +351,20 @@ class PairModel:
         taken = discounts(leading)
         left = taken[1:] @ [leading[0], leading[1], self.followers_of_three()]
         alone = (np.maximum(ends - taken[np.minimum(ends, 3)], 0) + left / (self.vocabulary + 1)) / last if last else np.full(len(words), 1 / (self.vocabulary + 1))
-        before = contexts(tokens, rows) & _SHORT
-        first, context = np.unique(before, return_inverse=True)
-        numbers = np.stack(self.contexts.lookup(first), axis=1)
-        if len(self.split_words):
-            at = np.minimum(np.searchsorted(self.split_words, first), len(self.split_words) - 1)
-            there = self.split_words[at] == first
-            numbers[there] = self.split_numbers[at[there]]
-        seen = np.maximum(numbers[:, 0], 1)
-        passed_on = np.where(numbers[:, 0] > 0, numbers[:, 1:] @ self.pair_discounts[1:] / seen, 1.0)
-        keys, pair = np.unique(self.spread.keys(before, tokens & _SHORT), return_inverse=True)
-        pairs = unrounded(self.pairs.lookup(keys)[0])
-        own = np.maximum(pairs - self.pair_discounts[np.minimum(pairs, 3).astype(int)], 0)
-        return count[which], np.log10(own[pair] / seen[context] + passed_on[context] * alone[which])
+        second = contexts(tokens, rows)
+        first, second, tokens = contexts(second, rows) & _SHORT, second & _SHORT, tokens & _SHORT
+        known, context = np.unique(second, return_inverse=True)
+        after_one = interpolated(self._counts(self.pairs, self.spread.keys(second, tokens)), self.contexts.lookup(known)[context], self.pair_discounts, alone[which])
+        known, at, context = np.unique(joined(first, second), return_index=True, return_inverse=True)
+        numbers = self.run_contexts.lookup(known)
+        once = (numbers[:, 0] == 0) & ((self._counts(self.pairs, self.spread.keys(first[at], second[at])) > 0) | ((second[at] == START & _SHORT) & (self.total > 0)))
+        numbers[once] = [1, 1, 0, 0]
+        runs = self._counts(self.runs, self.spread.keys(joined(first, second), tokens, self.spread.of_both(first, second)))
+        return count[which], np.log10(interpolated(runs, numbers[context], self.run_discounts, after_one))
+
+    def _counts(self, table: CountTable, keys: np.ndarray) -> np.ndarray:
+        known, which = np.unique(keys, return_inverse=True)
+        return table.lookup(known)[which]
 
     def followers_of_three(self) -> int:
         """Number of words that end three or more distinct pairs."""
@@ -299,7 +378,7 @@ def _files(rows, ranges: int) -> list[tuple[str, int]]:
     return files
 
 
-def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> PairModel:
+def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> RunModel:
     """Count the texts of docs into a model whose files lie in a new folder of shared storage."""
     spark = docs.sparkSession
     folder = local_path(folder or shared_path(spark, "language_model"))
@@ -315,32 +394,47 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Pai
     parts = {word & int(_SHORT): min(ranges, 1 + 2 * count * ranges // max(1, total)) for word, count in sorted(frequent.items())}
     split = sorted(word for word, n in parts.items() if n > 1)
     spread = Spread(np.array(split, np.uint64), np.array([parts[word] for word in split], np.int64), ranges)
-    pairs = texts.mapInArrow(_count_pairs(spread), "part long, before binary, words binary, counts binary")
+    runs = texts.mapInArrow(_count_runs(spread), "part long, first binary, second binary, words binary, counts binary")
+    run_rows = stored(runs.groupBy("part").applyInPandas(_merge_runs(folder, spread), _MERGED), "model_runs")
+    pairs = run_rows.where("kind = 'ends'").select("part", "before", "words", "counts")
     pair_rows = stored(pairs.groupBy("part").applyInPandas(_merge_pairs(folder, spread), _MERGED), "model_pairs")
     followers = pair_rows.where("kind = 'followers'").select("part", "words", "counts").groupBy("part")
     follower_rows = stored(followers.applyInPandas(_merge_followers(folder), "part long, file string, entries long, numbers array<long>"), "model_followers").collect()
-    small = pair_rows.where("kind <> 'followers'").select("part", "kind", "file", "entries", "numbers").collect()
-    of_kind = {kind: [row for row in small if row.kind == kind] for kind in ("pairs", "contexts", "split")}
-    numbers: dict[int, np.ndarray] = {}
-    for row in of_kind["split"]:
-        word = row.part % (1 << 64)
-        numbers[word] = numbers.get(word, 0) + np.array(row.numbers)
-    return PairModel(
+    of_kind = defaultdict(list)
+    for row in run_rows.unionAll(pair_rows).where("kind not in ('ends', 'followers')").select("part", "kind", "file", "entries", "numbers").collect():
+        of_kind[row.kind].append(row)
+
+    def counts_of(name: str) -> CountTable:
+        return CountTable(HashTable(_files(of_kind[name], ranges), LOW_KINDS), HashTable(_files(of_kind[f"large_{name}"], ranges), HIGH_KINDS))
+
+    def contexts_of(name: str) -> ContextTable:
+        numbers: dict[int, np.ndarray] = {}
+        for row in of_kind[f"split_{name}"]:
+            word = row.part % (1 << 64)
+            numbers[word] = numbers.get(word, 0) + np.array(row.numbers)
+        held = sorted(numbers)
+        return ContextTable(HashTable(_files(of_kind[name], ranges), CONTEXT_KINDS), np.array(held, np.uint64), np.array([numbers[word] for word in held], np.int64).reshape(-1, 4))
+
+    def discounts_of(name: str) -> np.ndarray:
+        return discounts([sum(row.numbers[i] for row in of_kind[name]) for i in range(4)])
+
+    return RunModel(
         words=HashTable(_files(word_rows, ranges), WORD_KINDS),
         followers=HashTable(_files(follower_rows, ranges), FOLLOWER_KINDS),
-        contexts=HashTable(_files(of_kind["contexts"], ranges), CONTEXT_KINDS),
-        pairs=HashTable(_files(of_kind["pairs"], ranges), PAIR_KINDS),
+        contexts=contexts_of("contexts"),
+        pairs=counts_of("pairs"),
+        run_contexts=contexts_of("run_contexts"),
+        runs=counts_of("runs"),
         spread=spread,
-        split_words=np.array(sorted(numbers), np.uint64),
-        split_numbers=np.array([numbers[word] for word in sorted(numbers)], np.int64).reshape(-1, 4),
         total=total,
         vocabulary=sum(row.entries for row in word_rows),
-        pair_discounts=discounts([sum(row.numbers[i] for row in of_kind["pairs"]) for i in range(4)]),
+        pair_discounts=discounts_of("pairs"),
+        run_discounts=discounts_of("runs"),
         follower_numbers=[sum(row.numbers[i] for row in follower_rows) for i in range(5)],
     )
 
 
-def _score(model: PairModel):
+def _score(model: RunModel):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in cut_by_size(batches, "body"):
             tokens, rows = text_tokens(batch["body"])
@@ -357,7 +451,7 @@ def score_texts(docs: DataFrame, learn: Column | str = "true", key: str = "doc_i
 
     Returns the key, n_tokens (words and the end mark), n_known (tokens seen in
     training), train_tokens, base_score (single words with add-one smoothing)
-    and score (the pair model). Words stand between ASCII white space, A-Z count
+    and score (the model of three words). Words stand between ASCII white space, A-Z count
     as a-z. A null or empty text is an end mark alone. Repeated rows count and
     are scored each. Without any training text all tokens are unknown. Other
     columns are not read. An empty table gives an empty result.
