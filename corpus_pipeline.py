@@ -8,6 +8,7 @@ shared checkpoint folder and starts the next one from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitscope.llm import decontaminate, mixing, near_dedup, quality, sharding
 from profitscope.llm.queries import GOOD_ENOUGH, MIX_TARGETS, SHARDS
@@ -19,16 +20,25 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return quality.good_documents(docs, table(spark, folder, "labels"), GOOD_ENOUGH)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, as doc_id may be missing or repeated; stored, so that the numbers stay."""
+    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, the one with the smallest doc_id."""
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows, "row_number").select("row_number", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first")
+    kept = groups.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(first).select("first.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontaminate.benchmark_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = decontaminate.benchmark_leaks(rows, table(spark, folder, "benchmark"), "row_number").select("row_number").distinct()
+    return rows.join(leaks, "row_number", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
