@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.llm import decontaminate, exact_dedup, language_model, mixing, near_dedup, quality, secret_scan, sharding, token_files
+from profitscope.llm import decontaminate, exact_dedup, fill_in_middle, language_model, mixing, near_dedup, quality, secret_scan, sharding, token_files
 from profitscope.llm.tables import table
 
 SHARDS = 24
@@ -94,3 +94,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of staying in the mix, and whether it stays."""
     mixed = mixing.mix(table(spark, folder, "documents"), MIX_TARGETS)
     return mixed.select("doc_id", "source", "lang", "mix_topic", "mix_tokens", "mix_weight", "mix_probability", "mix_kept")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle example, and of the text restored from it."""
+    examples = fill_in_middle.with_restored_text(fill_in_middle.fill_in_middle(table(spark, folder, "documents")))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
