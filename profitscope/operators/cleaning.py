@@ -93,15 +93,15 @@ def rejected_ledger(ledger: DataFrame) -> DataFrame:
     return ledger.filter(customer.isNull() | order_time.isNull()).distinct()
 
 
-def valid_ledger_lines(ledger: DataFrame) -> DataFrame:
-    """Valid ledger lines with customer, order time and month, without removing copies.
+def valid_ledger_lines(ledger: DataFrame, *more: str) -> DataFrame:
+    """Valid ledger lines with customer, order time, month and any ``more`` columns, without removing copies.
 
     For reports over sets of values (which customers bought in which month)
     exact copies cannot change the result, so they skip the full-row
     deduplication shuffle of :func:`clean_ledger`.
     """
     customer, order_time = ledger_validity(ledger)
-    out = ledger.select(customer.alias("CustomerID"), order_time.alias("OrderDate"), "OrderID", "ProductID")
+    out = ledger.select(customer.alias("CustomerID"), order_time.alias("OrderDate"), "OrderID", "ProductID", *more)
     return out.filter(F.col("CustomerID").isNotNull() & F.col("OrderDate").isNotNull()).withColumn(
         "Month", month_key("OrderDate"))
 

@@ -177,7 +177,7 @@ def fulfilment_lead_times(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- reference SQL
 
 
-def _event_time_sql(name: str) -> str:
+def event_time_sql(name: str) -> str:
     events = f"list_filter(string_split(Transaction_Log, '|'), lambda t: starts_with(t, '{name}@'))"
     return f"list_min(list_transform({events}, lambda t: TRY_CAST(substr(t, {len(name) + 2}) AS TIMESTAMP)))"
 
@@ -185,7 +185,7 @@ def _event_time_sql(name: str) -> str:
 FULFILMENT_LEAD_TIMES_SQL = f"""WITH {CLEAN_LEDGER_CTE},
 waits AS (
   SELECT ShippingProvider, Month,
-         date_diff('microsecond', {_event_time_sql("paid")}, {_event_time_sql("shipped")}) / 3.6e9 AS hours
+         date_diff('microsecond', {event_time_sql("paid")}, {event_time_sql("shipped")}) / 3.6e9 AS hours
   FROM clean_ledger WHERE ShippingProvider IS NOT NULL)
 SELECT ShippingProvider, Month, COUNT(*) AS Lines, COUNT(hours) AS TimedLines,
        quantile_disc(hours, 0.5) AS MedianHours, quantile_disc(hours, 0.9) AS P90Hours, MAX(hours) AS MaxHours

@@ -18,14 +18,21 @@ from profitscope.operators import campaigns as ca
 from profitscope.operators import channels as ch
 from profitscope.operators import cleaning as c
 from profitscope.operators import customers as cu
+from profitscope.operators import demand as de
 from profitscope.operators import finance as fi
+from profitscope.operators import history as hi
 from profitscope.operators import kpis as kp
 from profitscope.operators import ledger_reports as lr
+from profitscope.operators import orders as od
 from profitscope.operators import products as pr
 from profitscope.operators import quality as qa
 from profitscope.operators import reconciliation as rc
+from profitscope.operators import subtotals as st
 from profitscope.operators.enrichment import master_null_counts
+from profitscope.plans import forecast as fc
 from profitscope.plans import incremental as inc
+from profitscope.plans import month_end as me
+from profitscope.plans import star_schema as ss
 from profitscope.plans import track_a as ta
 from profitscope.plans import unit_economics as ue
 from profitscope.plans import warehouse as wh
@@ -533,3 +540,63 @@ def return_risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_margin_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     return lr.category_margin_waterfall(_inputs(spark, folder).ledger_lines).orderBy("CategoryKey")
+
+
+# --------------------------------------------------------------------------- history, orders and demand
+
+
+def profile_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the profile versions to the shared work folder; return the lines with the version that held."""
+    inp = _inputs(spark, folder)
+    path = f"{work_dir(spark, 'profile_at_order_time', fresh=True)}/versions"
+    hi.profile_versions(inp.raw.profile_records).write.parquet(path)
+    return hi.profile_at_order_time(inp.ledger_lines, spark.read.parquet(path))
+
+
+def margin_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return st.margin_subtotals(_inputs(spark, folder).ledger_lines)
+
+
+def category_customer_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a customer summary per month and category in the shared work folder; answer from those alone."""
+    path = f"{work_dir(spark, 'category_customers', fresh=True)}/summaries"
+    st.customer_summaries(c.valid_ledger_lines(_inputs(spark, folder).raw.ledger_lines, "Category")).write.parquet(path)
+    return st.category_customer_overlap(spark.read.parquet(path))
+
+
+def shopping_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return od.shopping_trips(_inputs(spark, folder).ledger_lines)
+
+
+def repeat_purchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return od.repeat_purchase_curve(inp.valid_lines, inp.profiles).orderBy("AcqChannel", "DaysLater")
+
+
+def picking_burden(spark: SparkSession, folder: str) -> DataFrame:
+    inp = _inputs(spark, folder)
+    return od.picking_burden(inp.ledger_lines, inp.sku).orderBy("Month")
+
+
+def unusual_sales_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    return de.unusual_sales_weeks(_inputs(spark, folder).valid_lines)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast unit sales per product into the shared work folder; return the forecasts."""
+    return fc.run_forecast(spark, _inputs(spark, folder).ledger_lines, work_dir(spark, "demand_forecast", fresh=True))
+
+
+def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close all months of the ledger in the shared work folder; return the books."""
+    lines = _inputs(spark, folder).ledger_lines
+    books = f"{work_dir(spark, 'month_end_close', fresh=True)}/books"
+    me.close_months(spark, lines, books, through="9999-12")
+    return me.closed_books(spark, books)
+
+
+def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the analytics database in the shared work folder; return monthly sales from its tables."""
+    inp = _inputs(spark, folder)
+    ss.build_star_schema(spark, inp.ledger_lines, hi.profile_versions(inp.raw.profile_records), inp.sku, work_dir(spark, "star_schema", fresh=True))
+    return ss.monthly_sales(spark)

@@ -31,7 +31,7 @@ from profitscope.streaming.ledger_stream import clean_line_stream, ledger_stream
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def _run(query_writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:
+def run_stream(query_writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:
     """Run a stream until all landed files are consumed.
 
     ``state_partitions`` is the number of state-store partitions of a new
@@ -103,7 +103,7 @@ def run_sku_running_totals(spark: SparkSession, landing: str, out: str, checkpoi
         table.merge_if_many(batch.sparkSession)
         table.add(batch_id, batch.groupBy("ProductID").agg(*_line_totals()))
 
-    _run(lines.writeStream.foreachBatch(add), checkpoint, spark, state_partitions)
+    run_stream(lines.writeStream.foreachBatch(add), checkpoint, spark, state_partitions)
 
 
 def _totals_table(out: str) -> state.BatchTable:
@@ -146,7 +146,7 @@ def run_channel_revenue(spark: SparkSession, landing: str, profiles: DataFrame,
         customers_by_channel_month(touched).write.mode("overwrite").options(**DYNAMIC).partitionBy(
             "Month").parquet(report_root)
 
-    _run(lines.writeStream.foreachBatch(_once(update)), checkpoint, spark, state_partitions)
+    run_stream(lines.writeStream.foreachBatch(_once(update)), checkpoint, spark, state_partitions)
 
 
 def channel_revenue(spark: SparkSession, out: str) -> DataFrame:
@@ -168,7 +168,7 @@ def run_fraud_alerts(spark: SparkSession, landing: str, locked: DataFrame, out:
     lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger))
     alerts = lines.join(locked.select("CustomerID"), "CustomerID").select(
         "OrderID", "CustomerID", "ProductID", "OrderDate", "LineRevenue", "ExtractedAt")
-    _run(alerts.writeStream.format("parquet").option("path", f"{out}/fraud_alerts").outputMode("append"),
+    run_stream(alerts.writeStream.format("parquet").option("path", f"{out}/fraud_alerts").outputMode("append"),
          checkpoint, spark, state_partitions)
 
 
@@ -246,7 +246,7 @@ def run_daily_revenue(spark: SparkSession, landing: str, out: str, checkpoint: s
             "batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").options(**DYNAMIC).partitionBy(
             "batch_id").parquet(daily_root)
 
-    _run(lines.writeStream.foreachBatch(_once(update)), checkpoint, spark, state_partitions)
+    run_stream(lines.writeStream.foreachBatch(_once(update)), checkpoint, spark, state_partitions)
 
 
 def daily_revenue(spark: SparkSession, out: str) -> DataFrame:
