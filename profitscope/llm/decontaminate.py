@@ -1,16 +1,22 @@
 """Find benchmark items in documents, also where some words were changed.
 
-Texts are strings of words. An item that may have e edits is cut into e + 1
-pieces of equal length. Each edit touches one piece at most, so any changed
-copy within the limit still holds a whole piece, whatever the item's length,
-and looking up the pieces finds every copy. Each edit also breaks at most two
-pairs of neighbouring words: places that hold too few of the item's pairs are
-left out, and the others are checked with the exact edit distance.
+Texts are strings of words. A random walk reads such a string: at each step it
+writes down the word it stands on, and the word and the step's number decide
+whether it moves on. Two strings that differ by a few edits send the same walk
+over mostly the same words (the CGK embedding), so the words at a few sampled
+steps are likely to agree. Several walks over every window of a document, each
+with its own samples, lead to the items it may hold. Long items are entered by
+windows of fifteen words, as a longer walk meets too many edits. The whole item
+is then compared with the place by exact edit distance.
+
+Each edit breaks at most two pairs of neighbouring words, so places that hold
+too few of the items' pairs are left out before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -25,6 +31,10 @@ from profitscope.llm.wordhash import BARE, mix, word_hashes
 EDITS = 0.2
 #: Items with fewer words are found word for word only: a changed one is an ordinary phrase.
 LEAST_WORDS = 8
+#: Words that a walk is meant for; the longest part of an item that is entered by itself.
+WALKED_WORDS = 15
+#: Walks over each window, and sampled steps of each. An item with all allowed edits is missed about once in a thousand times.
+WALKS, SAMPLES = 40, 3
 #: Words of benchmark items searched for in one pass over the documents; bounds what is sent to the workers.
 WORDS_A_PASS = 500_000
 #: Places looked at together, and words of their windows verified together; bound the scratch arrays.
@@ -39,6 +49,31 @@ def run_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+@dataclass(frozen=True)
+class Walk:
+    """A random walk, of which the words at some steps are kept."""
+
+    seed: int
+    steps: tuple[int, ...]
+
+    @classmethod
+    def drawn(cls, seed: int, length: int) -> Walk:
+        """Half of the steps move on, so twice as many as there are words would reach the end."""
+        steps = np.random.default_rng([seed, length]).choice(max(SAMPLES, 2 * length - 6), SAMPLES, replace=False)
+        return cls(seed, tuple(sorted(steps.tolist())))
+
+    def keys(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """One hash of the sampled words for the walk from each start."""
+        at, out = starts.copy(), np.full(len(starts), self.seed, np.uint64)
+        for step in range(self.steps[-1] + 1):
+            word = words[np.minimum(at, len(words) - 1)]
+            if step in self.steps:
+                out = mix(out ^ word) + np.uint64(1)
+            turn = np.uint64((0x9E3779B97F4A7C15 * (2 * (1000 * self.seed + step) + 1)) % (1 << 64))
+            at += ((word ^ turn) * turn >> np.uint64(63)).astype(np.int64)
+        return out
+
+
 def edit_distances(items: np.ndarray, lengths: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Fewest word edits between each item and any part of its window. Rows are padded with different values."""
     columns = np.arange(windows.shape[1] + 1)
@@ -53,7 +88,7 @@ def edit_distances(items: np.ndarray, lengths: np.ndarray, windows: np.ndarray)
 
 
 class BenchmarkIndex:
-    """Items by their pieces, for one pass over the documents."""
+    """Items by the walks over their windows, for one pass over the documents."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.ids = np.array([item for item, _ in items])
@@ -68,16 +103,24 @@ class BenchmarkIndex:
         before = np.flatnonzero(inside)
         self.pairs, pair = np.unique(place[before] * len(self.vocabulary) + place[before + 1], return_inverse=True)
         self.own_pairs = np.unique(np.repeat(np.arange(len(items)), self.lengths)[before] * len(self.pairs) + pair)
-        self.pieces = []
-        sizes = self.lengths // (self.edits + 1)
-        for size in np.unique(sizes).tolist():
-            members = np.flatnonzero(sizes == size)
-            count = self.edits[members] + 1
-            item = np.repeat(members, count)
-            offset = size * (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
-            keys = run_hashes(self.words, self.first[item] + offset, size)
-            order = np.argsort(keys, kind="stable")
-            self.pieces.append((size, keys[order], item[order], offset[order]))
+        #: Unchanged items by length, and windows by walk: sorted keys with their items and places there.
+        self.whole, self.walks = [], []
+        for size in np.unique(self.lengths[self.edits == 0]).tolist():
+            members = np.flatnonzero((self.lengths == size) & (self.edits == 0))
+            self.whole.append((size, *self._sorted(run_hashes(self.words, self.first[members], size), members, np.zeros_like(members))))
+        walked = np.where(self.edits > 0, np.minimum(self.lengths, WALKED_WORDS), 0)
+        for size in np.unique(walked[walked > 0]).tolist():
+            members = np.flatnonzero(walked == size)
+            offsets = [np.linspace(0, n - size, -(-n // size)).astype(np.int64) for n in self.lengths[members].tolist()]
+            item, offset = np.repeat(members, [len(x) for x in offsets]), np.concatenate(offsets)
+            for seed in range(WALKS):
+                walk = Walk.drawn(seed, size)
+                self.walks.append((size, walk, *self._sorted(walk.keys(self.words, self.first[item] + offset), item, offset)))
+
+    @staticmethod
+    def _sorted(keys: np.ndarray, item: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], item[order], offset[order]
 
     def search(self, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Columns row, item, edits: each item found in each row, with the fewest edits."""
@@ -91,28 +134,45 @@ class BenchmarkIndex:
             at = np.minimum(np.searchsorted(self.pairs, both), len(self.pairs) - 1)
             pair[maybe] = np.where(self.pairs[at] == both, at, -1)
         paired = np.concatenate([[0], np.cumsum(pair >= 0)])
-        found = [np.empty((0, 3), np.int64)]
-        for size, keys, item, offset in self.pieces:
-            starts = np.flatnonzero(known[: max(0, len(words) - size + 1)])
-            starts = starts[paired[starts + size - 1] - paired[starts] == size - 1]
-            hashes = run_hashes(words, starts, size)
+        found, places = [np.empty((0, 3), np.int64)], []
+        for starts, hashes, keys, item, offset in self._keys(words, known, paired):
             low, high = np.searchsorted(keys, hashes), np.searchsorted(keys, hashes, side="right")
             starts, low, times = starts[high > low], low[high > low], (high - low)[high > low]
             upto = np.cumsum(times)
             for first in range(0, int(times.sum()), PLACES):
                 hit = np.arange(first, min(first + PLACES, upto[-1]))
                 run = np.searchsorted(upto, hit, side="right")
-                piece = low[run] + hit - (upto - times)[run]
+                entry = low[run] + hit - (upto - times)[run]
                 row = np.searchsorted(rows, starts[run], side="right") - 1
-                found += self._verified(words, pair, paired, rows, row, item[piece], starts[run] - offset[piece])
+                places.append(np.stack([row, item[entry], starts[run] - offset[entry]], axis=1))
+                if sum(map(len, places)) >= PLACES:
+                    found += self._verified(words, pair, paired, rows, *np.concatenate(places).T)
+                    places = []
+        if places:
+            found += self._verified(words, pair, paired, rows, *np.concatenate(places).T)
         table = np.concatenate(found)
         table = table[np.lexsort(table.T[::-1])]
         new = np.ones(len(table), bool)
         new[1:] = (table[1:, :2] != table[:-1, :2]).any(axis=1)
         return table[new]
 
+    def _keys(self, words: np.ndarray, known: np.ndarray, paired: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each table of items: where to look in the words, the hashes there, and the table."""
+        for size, *entries in self.whole:
+            starts = np.flatnonzero(known[: max(0, len(words) - size + 1)])
+            starts = starts[paired[starts + size - 1] - paired[starts] == size - 1]
+            yield starts, run_hashes(words, starts, size), *entries
+        before = 0
+        for size, walk, *entries in self.walks:
+            if size != before:
+                # Some window of a changed item has at most so many edits, whatever the item's length.
+                edits, before = int(size * EDITS) + 1, size
+                ends = np.minimum(np.arange(len(words)) + size + edits, len(words))
+                starts = np.flatnonzero(paired[ends] - paired[:-1] >= size - 1 - 2 * edits)
+            yield starts, walk.keys(words, starts), *entries
+
     def _verified(self, words: np.ndarray, pair: np.ndarray, paired: np.ndarray, rows: np.ndarray, row: np.ndarray, item: np.ndarray, begin: np.ndarray) -> Iterator[np.ndarray]:
-        """Items that are held where a piece puts their beginning; neighbouring beginnings share a window."""
+        """Items that are held where a window puts their beginning; neighbouring beginnings share a window."""
         whole = self.edits[item] == 0
         if whole.any():
             rows_items = np.unique(row[whole] * len(self.ids) + item[whole])
@@ -194,8 +254,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 
     Words are compared without case (A-Z) and punctuation. An item counts as
     held if a part of the document differs from it by at most a fifth of the
-    item's words; items under eight words must be there unchanged. Null and empty
-    texts hold nothing. Item ids are whole numbers; items without one are left
+    item's words; items under eight words must be there unchanged. A changed item
+    is missed with a small chance, see WALKS; what is reported is exact. Null and
+    empty texts hold nothing. Item ids are whole numbers; items without one are left
     out. Repeated rows are reported each. Other columns are not read.
 
     The documents are read once per half a million words of the benchmark and

@@ -25,11 +25,15 @@ NOTICES = {
         "Licensed under the *Apache* License, Version *2.0*.",
         'Licensed under the *Apache* License, Version *2.0* (the "License"); you may not use this file except in compliance with the License.',
     ],
-    "BSD-2-Clause": ["*BSD* *2-Clause* License", "Licensed under the *BSD* *2-Clause* License."],
+    "BSD-2-Clause": [
+        "*BSD* *2-Clause* License",
+        "Licensed under the *BSD* *2-Clause* License.",
+        "*Redistribution* and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ],
     "BSD-3-Clause": [
         "*BSD* *3-Clause* License",
         "Licensed under the *BSD* *3-Clause* License.",
-        "*Redistribution* and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to *endorse* or *promote* products derived from this software",
     ],
     "BSL-1.0": ["*Boost* Software License, Version *1.0*", "Licensed under the *Boost* Software License, Version *1.0*."],
     "CC0-1.0": ["Licensed under *CC0* *1.0*.", "This work is licensed under the Creative Commons *CC0* *1.0* Universal License."],
@@ -51,6 +55,8 @@ for _name, _long, _versions in [("GPL", "*General*", ["2", "3"]), ("LGPL", "*Les
 for _name, _long in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
     for _version, _area in [("3.0", "Unported"), ("4.0", "International")]:
         NOTICES[f"CC-{_name}-{_version}"] = [f"Licensed under *CC* *{_name}* *{_version}*.", f"This work is licensed under a Creative Commons *{_long}* *{_version}* {_area} License."]
+#: Licences that hold all the words of another one, and more.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Cosine from which words count as a notice.
 LEAST_COSINE = 0.7
 #: Names of files that speak for their whole directory.
@@ -140,8 +146,11 @@ def header_licences(files: DataFrame, path: str = "path", text: str = "text", no
     )
     near = scored.where((F.col("cosine") >= LEAST_COSINE) & (F.col("other_names") == 0))
     found = near.select("file", "cosine", "part", "begin", "licence").unionByName(tags.select("file", F.lit(1.0).alias("cosine"), F.lit(-1).alias("part"), F.lit(0).alias("begin"), "licence"))
-    best = found.groupBy("file").agg(F.min(F.struct(F.col("part") >= 0, -F.col("cosine"), "part", "begin", "licence", "cosine")).alias("best"))
-    return best.select("file", F.col("best.licence").alias("own_licence"), "best.cosine")
+    best = found.groupBy("file").agg(F.min(F.struct(F.col("part") >= 0, -F.col("cosine"), "part", "begin", "licence", "cosine")).alias("best"), F.collect_set(F.when(F.col("part") >= 0, F.col("licence"))).alias("all"))
+    licence = F.col("best.licence")
+    for shorter, longer in EXTENDED.items():
+        licence = F.when((F.col("best.part") >= 0) & (licence == shorter) & F.array_contains("all", longer), longer).otherwise(licence)
+    return best.select("file", licence.alias("own_licence"), "best.cosine")
 
 
 def file_licences(files: DataFrame, path: str = "path", text: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
