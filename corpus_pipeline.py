@@ -20,30 +20,42 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return quality.good_documents(docs, table(spark, folder, "labels"), GOOD_ENOUGH)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, as doc_id may be missing or repeated; stored, so that the numbers stay."""
-    return stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, with as many underscores as it takes to be new to the documents."""
+    while name.lower() in {column.lower() for column in docs.columns}:
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and its column, as doc_id may be missing or repeated; stored, so that the numbers stay."""
+    number = free_name(docs, "row_number")
+    return stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered_documents"), number
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near-duplicates, the one with the smallest doc_id."""
-    rows = numbered(docs)
-    groups = near_dedup.near_duplicates(rows, "row_number").select("row_number", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first")
-    kept = groups.join(rows.select("row_number", "doc_id"), "row_number").groupBy("component_id").agg(first).select("first.row_number")
-    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
+    rows, number = numbered(docs)
+    groups = near_dedup.near_duplicates(rows, number).select(F.col(number).alias("row"), F.col("component_id").alias("group"))
+    ids = rows.select(F.col(number).alias("row"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")
+    kept = groups.join(ids, "row").groupBy("group").agg(first).select(F.col("first.row").alias(number))
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = numbered(docs)
-    leaks = decontaminate.benchmark_leaks(rows, table(spark, folder, "benchmark"), "row_number").select("row_number").distinct()
-    return rows.join(leaks, "row_number", "left_anti").select(docs.columns)
+    rows, number = numbered(docs)
+    leaks = decontaminate.benchmark_leaks(rows, table(spark, folder, "benchmark"), number).select(number).distinct()
+    return rows.join(leaks, number, "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample in which small sources, languages and topics weigh more."""
-    return mixing.mix(docs, MIX_TARGETS).where("mix_kept").select(docs.columns)
+    # The operator adds columns of its own, so the documents' columns of such names step aside.
+    aside = {name: f"own {name}" for name in docs.columns if name.lower().startswith("mix_")}
+    kept = mixing.mix(docs.withColumnsRenamed(aside), MIX_TARGETS).where("mix_kept")
+    return kept.withColumnsRenamed({own: f"{own}_" for own in kept.columns if own.startswith("mix_")}).withColumnsRenamed({own: name for name, own in aside.items()}).select(docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
