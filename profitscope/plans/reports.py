@@ -251,8 +251,11 @@ def bottom_contribution_skus(spark: SparkSession, folder: str, k: int = 10) -> D
 
 
 def _bottom_fifth(spark: SparkSession, inp: CleanInputs) -> DataFrame:
+    """Finding the cut takes several passes, so the contribution table is worked out once and written."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return pr.bottom_fraction(_contribution(inp), ["ContributionProxy", "ProductID"], 0.2, parts)
+    path = f"{work_dir(spark, 'sku_contribution', fresh=True)}/contribution"
+    _contribution(inp).write.parquet(path)
+    return pr.bottom_fraction(spark.read.parquet(path), ["ContributionProxy", "ProductID"], 0.2, parts)
 
 
 def bottom_fifth_skus(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,21 +31,29 @@ from profitscope.streaming.ledger_stream import clean_line_stream, ledger_stream
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
+#: Keeps what a stream remembers on disk rather than in the memory of the JVM.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_stream(query_writer, checkpoint: str, spark: SparkSession, state_partitions: int | None = None) -> None:
     """Run a stream until all landed files are consumed.
 
     ``state_partitions`` is the number of state-store partitions of a new
     checkpoint, else the session's number of shuffle partitions; a checkpoint
-    keeps the number it was created with. A stream copies the session's settings
-    as it starts, so the setting is put back at once.
+    keeps the number and the kind of store it was created with. A stream copies
+    the session's settings as it starts, so they are put back at once.
     """
-    name = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(name)
+    settings = {"spark.sql.streaming.stateStore.providerClass": STATE_STORE}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
-        spark.conf.set(name, str(state_partitions or previous))
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(name, previous)
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
 
 

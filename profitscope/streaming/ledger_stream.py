@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.functions import month_key
+from profitscope.functions import month_key, row_digest
 from profitscope.operators.cleaning import LEDGER_COLUMNS, ledger_validity, line_financials
 from profitscope.sources.raw import LEDGER_SCHEMA
 
@@ -22,9 +22,9 @@ def ledger_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1)
 def clean_line_stream(stream: DataFrame, horizon: str | None = None, keep_log: bool = False) -> DataFrame:
     """Valid, distinct ledger lines with month and financials, as in the batch clean ledger.
 
-    Exact duplicates are dropped with ``dropDuplicates`` keyed on every column
-    (the log text through its SHA-256 digest). Every line counts however late
-    its file lands, so all keys are remembered. Where extracts are known to
+    Exact duplicates are dropped by a digest of the whole line, so 32 bytes are
+    remembered for each. Every line counts however late
+    its file lands, so all digests are remembered. Where extracts are known to
     land in order, a ``horizon`` such as ``"30 days"`` bounds that memory: lines
     extracted longer than that before the newest one seen are then dropped.
     """
@@ -33,13 +33,12 @@ def clean_line_stream(stream: DataFrame, horizon: str | None = None, keep_log: b
     # Watermarks need an instant-typed column; the zoneless extraction time is
     # read in the session zone, which keeps its order.
     keyed = valid.withColumns({
-        "_log_digest": F.sha2(F.col("Transaction_Log"), 256),
+        "_line": F.unhex(row_digest(stream, LEDGER_COLUMNS)),
         "_event_time": F.col("ExtractedAt").cast("timestamp"),
     })
-    keys = [c for c in LEDGER_COLUMNS if c != "Transaction_Log"] + ["_log_digest", "_event_time"]
-    distinct = (keyed.withWatermark("_event_time", horizon) if horizon else keyed).dropDuplicates(keys)
+    distinct = keyed.withWatermark("_event_time", horizon).dropDuplicates(["_line", "_event_time"]) if horizon else keyed.dropDuplicates(["_line"])
     out = distinct.withColumns(
         {"CustomerID": customer, "OrderDate": order_time}
     ).withColumn("Month", month_key("OrderDate"))
-    out = line_financials(out).drop("_log_digest", "_event_time")
+    out = line_financials(out).drop("_line", "_event_time")
     return out if keep_log else out.drop("Transaction_Log")
