@@ -1,9 +1,9 @@
 """Incremental loads that resume after a stop.
 
 * The clean ledger is loaded in increments of extraction time. Each increment
-  is cleaned and written to its own folder; a restarted load skips complete
-  increments and writes an interrupted one again, so no line is lost or stored
-  twice. Exact duplicates share their extraction time, so they always fall in
+  is cleaned and written as a partition of its own; a restarted load skips
+  complete increments and writes an interrupted one again, so no line is lost or
+  stored twice. Exact duplicates share their extraction time, so they always fall in
   the same increment.
 * The current profile table takes in export batches. Each batch leaves its newest
   valid export per key, and readers take the newest of all batches; stale,
@@ -49,11 +49,6 @@ def month_bounds(ledger_lines: DataFrame) -> list:
 INCREMENT_FORMAT = "%Y%m%d%H%M%S"
 
 
-def _ledger_table(spark: SparkSession, target: str) -> state.BatchTable:
-    """The loaded ledger; an increment is numbered by its upper bound."""
-    return state.BatchTable(target, clean_ledger(spark.createDataFrame([], LEDGER_SCHEMA)).schema)
-
-
 def load_ledger_increments(spark: SparkSession, ledger_lines: DataFrame, target: str, bounds: list,
                            stop_after: int | None = None) -> int:
     """Load every increment below each bound not loaded yet; returns increments loaded.
@@ -61,21 +56,21 @@ def load_ledger_increments(spark: SparkSession, ledger_lines: DataFrame, target:
     ``stop_after`` stops after that many increments (a planned pause; a
     restart continues after the last complete one).
     """
-    table = _ledger_table(spark, target)
-    last = table.last(spark)
+    last = max(state.batches(spark, target), default=None)
     lower = None if last is None else datetime.strptime(str(last), INCREMENT_FORMAT)
     waiting = [upper for upper in bounds if lower is None or upper > lower][:stop_after]
     for upper in waiting:
         window = F.col("ExtractedAt") < zoneless(upper)
         if lower is not None:
             window = window & (F.col("ExtractedAt") >= zoneless(lower))
-        table.add(int(upper.strftime(INCREMENT_FORMAT)), clean_ledger(ledger_lines.filter(window)))
+        state.write_batch(clean_ledger(ledger_lines.filter(window)), target, int(upper.strftime(INCREMENT_FORMAT)))
         lower = upper
     return len(waiting)
 
 
 def loaded_ledger(spark: SparkSession, target: str) -> DataFrame:
-    return _ledger_table(spark, target).read(spark)
+    """The clean lines of all increments loaded so far."""
+    return state.read_batches(spark, target, clean_ledger(spark.createDataFrame([], LEDGER_SCHEMA)).schema).drop("batch_id")
 
 
 # --------------------------------------------------------------------------- profile upserts
@@ -97,17 +92,14 @@ def merge_profile_batch(spark: SparkSession, batch: DataFrame, root: str, batch_
 
     Invalid payloads are set aside, see invalid_profiles.
     """
+    spark = batch.sparkSession
+    if batch_id in state.batches(spark, f"{root}/snapshot"):
+        return False
     parsed = parse_profiles(batch).select("profile_key", "payload", "exported_at", "valid")
-    _invalid_table(root).add(batch_id, parsed.filter(~F.col("valid")).drop("valid"))
-    return _snapshot_table(root).add(batch_id, latest_per_key(parsed.filter("valid")))
-
-
-def _snapshot_table(root: str) -> state.BatchTable:
-    return state.BatchTable(f"{root}/snapshot", SNAPSHOT_SCHEMA, latest_per_key)
-
-
-def _invalid_table(root: str) -> state.BatchTable:
-    return state.BatchTable(f"{root}/invalid", SNAPSHOT_SCHEMA)
+    # The current table comes last, so that a batch stopped in between is merged again as a whole.
+    state.write_batch(parsed.filter(~F.col("valid")).drop("valid"), f"{root}/invalid", batch_id)
+    state.write_batch(latest_per_key(parsed.filter("valid")), f"{root}/snapshot", batch_id)
+    return True
 
 
 def _period(period: str) -> F.Column:
@@ -129,9 +121,7 @@ def upsert_profiles_by_period(spark: SparkSession, profile_records: DataFrame, r
     """
     periods = export_periods(profile_records, period) if periods is None else periods
     merged = 0
-    table = _snapshot_table(root)
     for i, start in enumerate(periods):
-        table.merge_if_many(spark)
         # A plain range, so that the scan can skip files and row groups outside it.
         end = zoneless(start) + F.expr(f"INTERVAL 1 {period}")
         batch = profile_records.filter((F.col("exported_at") >= zoneless(start)) & (F.col("exported_at") < end))
@@ -140,12 +130,13 @@ def upsert_profiles_by_period(spark: SparkSession, profile_records: DataFrame, r
 
 
 def profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return _snapshot_table(root).read(spark)
+    """The newest valid export of every profile merged so far."""
+    return latest_per_key(state.read_batches(spark, f"{root}/snapshot", SNAPSHOT_SCHEMA))
 
 
 def invalid_profiles(spark: SparkSession, root: str) -> DataFrame:
     """The exports set aside because their payload is no JSON object."""
-    return _invalid_table(root).read(spark)
+    return state.read_batches(spark, f"{root}/invalid", SNAPSHOT_SCHEMA).drop("batch_id")
 
 
 # Reference SQL: after every batch, each table equals one batch computation.

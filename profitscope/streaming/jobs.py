@@ -28,7 +28,7 @@ from profitscope.operators.customers import customers_by_channel_month
 from profitscope.streaming import state
 from profitscope.streaming.ledger_stream import clean_line_stream, ledger_stream
 
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+DYNAMIC = state.DYNAMIC
 
 
 #: Keeps what a stream remembers on disk rather than in the memory of the JVM.
@@ -91,7 +91,7 @@ def _line_totals() -> list:
 
 
 def _merged_totals() -> list:
-    """Totals of totals: committed rows plus one batch's rows per product."""
+    """Totals of the batches' totals per product."""
     return [
         F.sum("Lines").cast("bigint").alias("Lines"),
         F.sum("Units").cast("bigint").alias("Units"),
@@ -104,23 +104,17 @@ def _merged_totals() -> list:
 def run_sku_running_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
                            files_per_trigger: int = 1, state_partitions: int | None = None) -> None:
     """Keep per-product totals current: each batch adds its own totals, which readers sum up."""
-    table = _totals_table(out)
     lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.merge_if_many(batch.sparkSession)
-        table.add(batch_id, batch.groupBy("ProductID").agg(*_line_totals()))
+        state.write_batch(batch.groupBy("ProductID").agg(*_line_totals()), f"{out}/sku_running_totals", batch_id)
 
     run_stream(lines.writeStream.foreachBatch(add), checkpoint, spark, state_partitions)
 
 
-def _totals_table(out: str) -> state.BatchTable:
-    return state.BatchTable(f"{out}/sku_running_totals", TOTALS_SCHEMA, lambda rows: rows.groupBy("ProductID").agg(*_merged_totals()))
-
-
 def sku_running_totals(spark: SparkSession, out: str) -> DataFrame:
     """The committed running totals (revenue as a double, 0 when no line had one)."""
-    t = _totals_table(out).read(spark)
+    t = state.read_batches(spark, f"{out}/sku_running_totals", TOTALS_SCHEMA).groupBy("ProductID").agg(*_merged_totals())
     return t.select("ProductID", "Lines", "Units", F.coalesce(F.col("Revenue").cast("double"), F.lit(0.0)).alias(
         "Revenue"), "ReturnedLines", "LastExtractedAt")
 

@@ -1,82 +1,39 @@
-"""Tables that a job adds to one batch at a time and can go on with after a stop.
+"""Tables that a job adds to one batch at a time: plain Parquet, partitioned by batch.
 
-Every batch is a folder of its own, written once and never changed. Spark marks
-a folder as complete when all of its files are there, and only complete folders
-are read; a batch that was interrupted is simply written again, elsewhere.
+Writing a batch replaces that batch's partition alone, and the partition shows
+up once all of its files are there. So a batch that was interrupted or is
+repeated after a restart counts once. Readers combine the batches with an
+ordinary aggregate.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-#: Batches after which they are merged into one folder, so that readers open few.
-MERGE_AFTER = 50
+#: Replaces only the partitions that are written.
+DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it."""
-    return bool(_matching(spark, path))
-
-
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [str(status.getPath()) for status in found or []]
-
-
-class BatchTable:
-    """A table made of batches; ``combine`` turns the rows of several batches into the table's rows.
-
-    ``combine`` must give the same result when some batches were combined
-    before, as sums and newest rows do. Batches are numbered upwards.
-    """
-
-    def __init__(self, root: str, schema: StructType, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows):
-        self.root, self.schema, self.combine = root, schema, combine
-
-    def _complete(self, spark: SparkSession, kind: str) -> dict[int, str]:
-        """Complete folders by batch. Two complete ones of a batch hold the same rows, so either will do."""
-        marks = _matching(spark, f"{self.root}/{kind}-*/_SUCCESS")
-        return {int(re.search(rf"/{kind}-(\d+)-\w+/_SUCCESS$", mark)[1]): mark.removesuffix("/_SUCCESS") for mark in sorted(marks)}
-
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        rows.write.parquet(f"{self.root}/{kind}-{batch}-{uuid.uuid4().hex}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
-    def _parts(self, spark: SparkSession) -> list[str]:
-        merged = self._complete(spark, "merged")
-        last = max(merged, default=-1)
-        later = [path for batch, path in self._complete(spark, "batch").items() if batch > last]
-        return [merged[last], *later] if merged else later
 
-    def last(self, spark: SparkSession) -> int | None:
-        """The highest batch that is complete."""
-        return max(self._complete(spark, "batch"), default=None)
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch to the table at ``path``, or write it again."""
+    keyed = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    keyed.write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id").parquet(path)
 
-    def add(self, batch: int, rows: DataFrame) -> bool:
-        """Add a batch; False, and nothing is done, when it is there already."""
-        spark = rows.sparkSession
-        if batch in self._complete(spark, "batch"):
-            return False
-        self._write(rows, "batch", batch)
-        return True
 
-    def merge(self, spark: SparkSession) -> None:
-        """Combine all batches so far into one folder. Call it between batches."""
-        last = self.last(spark)
-        if last is not None:
-            self._write(self.read(spark), "merged", last)
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all batches with their ``batch_id``; empty before the first one."""
+    whole = StructType([*schema.fields]).add("batch_id", LongType())
+    return spark.read.schema(whole).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], whole)
 
-    def merge_if_many(self, spark: SparkSession) -> None:
-        if len(self._parts(spark)) > MERGE_AFTER:
-            self.merge(spark)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table after all complete batches."""
-        parts = self._parts(spark)
-        rows = spark.read.schema(self.schema).parquet(*parts) if parts else spark.createDataFrame([], self.schema)
-        return self.combine(rows)
+def batches(spark: SparkSession, path: str) -> set[int]:
+    """The batches that have rows in the table."""
+    return {row.batch_id for row in read_batches(spark, path, StructType()).select("batch_id").distinct().collect()}

@@ -103,21 +103,24 @@ def test_an_interrupted_batch_is_neither_lost_nor_counted_twice(spark, scratch_d
     def totals(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    table = state.BatchTable(f"{scratch_dir}/totals", StructType.fromDDL("k string, n long"), totals)
+    path, schema = f"{scratch_dir}/totals", StructType.fromDDL("k string, n long")
 
     def batch(n, broken=False):
-        rows = spark.createDataFrame([("a", n), ("b", 1)], "k string, n long")
+        rows = spark.createDataFrame([("a", n), ("b", 1)], schema)
         if broken:
             rows = rows.withColumn("n", F.when(F.col("k") == "b", F.raise_error(F.lit("stopped"))).otherwise(F.col("n")))
         return totals(rows).repartition(2, "k")
 
-    assert table.read(spark).count() == 0
-    assert table.add(0, batch(1))
+    def read():
+        return _rows(totals(state.read_batches(spark, path, schema)), ["k", "n"])
+
+    assert read() == [] and state.batches(spark, path) == set()
+    state.write_batch(batch(1), path, 0)
     with pytest.raises(Exception, match="stopped"):
-        table.add(1, batch(10, broken=True))
-    assert _rows(table.read(spark), ["k", "n"]) == [("a", 1), ("b", 1)]
-    assert table.add(1, batch(10)) and not table.add(1, batch(10))
-    table.merge(spark)
-    assert table.add(2, batch(100))
-    assert not table.add(0, batch(1))
-    assert _rows(table.read(spark), ["k", "n"]) == [("a", 111), ("b", 3)]
+        state.write_batch(batch(10, broken=True), path, 1)
+    assert read() == [("a", 1), ("b", 1)] and state.batches(spark, path) == {0}
+    for _ in range(2):
+        state.write_batch(batch(10), path, 1)
+    state.write_batch(batch(100), path, 2)
+    state.write_batch(batch(1), path, 0)
+    assert read() == [("a", 111), ("b", 3)] and state.batches(spark, path) == {0, 1, 2}
