@@ -66,13 +66,14 @@ def normalize_customer_id(c: Column | str) -> Column:
 WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def row_digest(df, columns: list[str]) -> Column:
+def row_digest(df, columns: list[str], long_texts: tuple[str, ...] = ()) -> Column:
     """SHA-256 of the listed columns, equal exactly when the values are equal.
 
     Used as a fixed-size stand-in for wide or long columns in a deduplication
     key, so the shuffle carries 32 bytes instead of the text. Floating values
     are normalised first (-0.0 as 0.0, one NaN), matching how Spark compares
-    them when it deduplicates rows.
+    them when it deduplicates rows. ``long_texts`` are hashed by themselves first,
+    which is cheaper than writing them out as part of the row.
     """
     from pyspark.sql.types import DoubleType, FloatType
 
@@ -82,5 +83,7 @@ def row_digest(df, columns: list[str]) -> Column:
         c = F.col(name)
         if isinstance(types[name], (DoubleType, FloatType)):
             c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        elif name in long_texts:
+            c = F.sha2(c, 256)
         parts.append(c.alias(name))
     return F.sha2(F.to_json(F.struct(*parts), {"ignoreNullFields": "false", **WHOLE_TIMES}), 256)

@@ -54,6 +54,11 @@ def ledger_validity(df: DataFrame) -> tuple[Column, Column]:
     return normalize_customer_id("CustomerID"), parse_order_time("OrderDate")
 
 
+def line_digest(ledger: DataFrame) -> Column:
+    """32 bytes that stand for a whole raw ledger line."""
+    return F.unhex(row_digest(ledger, LEDGER_COLUMNS, long_texts=("Transaction_Log",)))
+
+
 def clean_ledger(ledger: DataFrame, keep_log: bool = True, from_log: dict[str, Column] | None = None) -> DataFrame:
     """Clean order lines: one row per distinct valid raw line, with month and financials.
 
@@ -110,7 +115,7 @@ def valid_line_digests(ledger: DataFrame) -> DataFrame:
     """Month and digest of every distinct valid line, to count lines with little to shuffle."""
     customer, order_time = ledger_validity(ledger)
     valid = ledger.filter(customer.isNotNull() & order_time.isNotNull())
-    return valid.select(month_key(order_time).alias("Month"), F.unhex(row_digest(ledger, LEDGER_COLUMNS)).alias("Digest")).distinct()
+    return valid.select(month_key(order_time).alias("Month"), line_digest(ledger).alias("Digest")).distinct()
 
 
 def ledger_drop_counts(ledger: DataFrame) -> DataFrame:

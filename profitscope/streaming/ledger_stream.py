@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.functions import month_key, row_digest
-from profitscope.operators.cleaning import LEDGER_COLUMNS, ledger_validity, line_financials
+from profitscope.functions import month_key
+from profitscope.operators.cleaning import ledger_validity, line_digest, line_financials
 from profitscope.sources.raw import LEDGER_SCHEMA
 
 
@@ -33,7 +33,7 @@ def clean_line_stream(stream: DataFrame, horizon: str | None = None, keep_log: b
     # Watermarks need an instant-typed column; the zoneless extraction time is
     # read in the session zone, which keeps its order.
     keyed = valid.withColumns({
-        "_line": F.unhex(row_digest(stream, LEDGER_COLUMNS)),
+        "_line": line_digest(stream),
         "_event_time": F.col("ExtractedAt").cast("timestamp"),
     })
     distinct = keyed.withWatermark("_event_time", horizon).dropDuplicates(["_line", "_event_time"]) if horizon else keyed.dropDuplicates(["_line"])

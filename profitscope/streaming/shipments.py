@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitscope.functions.text import row_digest
-from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, LEDGER_COLUMNS, ledger_validity
+from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, ledger_validity, line_digest
 from profitscope.operators.ledger_reports import event_time, event_time_sql
 from profitscope.streaming.jobs import DYNAMIC, run_stream
 from profitscope.streaming.ledger_stream import ledger_stream
@@ -34,7 +33,7 @@ def overdue_lines(ledger: DataFrame, due_hours: int = DUE_HOURS) -> DataFrame:
     timed = ledger.filter(customer.isNotNull() & order_time.isNotNull()).withColumns({"PaidAt": event_time("paid"), "ShippedAt": event_time("shipped")})
     timed = timed.withColumn("DueAt", F.col("PaidAt") + F.expr(f"interval {due_hours} hours"))
     late = timed.filter(F.col("DueAt").isNotNull() & (F.col("ShippedAt").isNull() | (F.col("ShippedAt") > F.col("DueAt"))))
-    line = F.unhex(row_digest(ledger, LEDGER_COLUMNS)).alias("line")
+    line = line_digest(ledger).alias("line")
     return late.select(line, *[customer.alias(c) if c == "CustomerID" else F.col(c) for c in ALERT_COLUMNS]).distinct()
 
 
