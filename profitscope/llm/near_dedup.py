@@ -2,9 +2,15 @@
 
 Each document becomes a set of five-word shingles and a short signature of it.
 Documents whose signatures agree in a whole band may be similar; connected by
-such bands they form candidate groups. Inside a group every pair that could be
-linked is compared on the full sets, and the links found are joined up by a
-distributed union-find. Texts are read again only for documents in groups.
+such bands they form candidate groups. Inside a group documents are compared on
+the full sets, and the links found are joined up by a distributed union-find.
+Texts are read again only for documents in groups.
+
+A group larger than a block is dealt into blocks first. Every block is compared
+by itself, then one document of each linked set goes on to a next round of
+blocks, so a large group of near copies costs time in proportion to its size.
+Only documents that this leaves apart, and that share enough shingles with others
+to be linked at all, are then compared with their whole group.
 
 Documents with equal sets share one representative until the end, so any number
 of exact copies costs no more than one document.
@@ -17,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from profitscope.llm.components import components
@@ -30,8 +36,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_WIDTH = 36, 8
 #: The smallest prime with room for all bands.
 REGISTERS = 293
-#: Documents of a candidate group compared in one go; larger groups are compared block against block.
-BLOCK = 96
+#: Documents of a candidate group compared in one go, and about how many shingles they may have together.
+BLOCK, BLOCK_SHINGLES = 96, 1 << 21
 #: Shingles held at a time as a matrix while sets are compared.
 MATRIX_SHINGLES = 1 << 14
 
@@ -98,6 +104,79 @@ def _compare(percent: int):
     return compare
 
 
+def _blocks(members: Column, shingles: Column) -> Column:
+    """Blocks for so many documents with so many shingles."""
+    return F.ceil(F.greatest(members / BLOCK, shingles / BLOCK_SHINGLES))
+
+
+def _block_of(blocks: Column, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), blocks)
+
+
+def _links(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents of the same component, low and high; b is the smallest document that a is connected with there."""
+    return dealt.select("node", "component", "low", "high", "body").groupBy("component", "low", "high").applyInPandas(_compare(percent), "a long, b long")
+
+
+def _representatives(group: DataFrame, links: DataFrame) -> DataFrame:
+    """The documents that no link has joined to a smaller one."""
+    return group.join(links.select(F.col("a").alias("node")), "node", "left_anti")
+
+
+def _links_of_representatives(large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """links with those between representatives, in rounds of new blocks for as long as a round halves their number."""
+    apart = stored(_representatives(large, links), "apart")
+    before, now = None, apart.count()
+    while now and (before is None or 2 * now <= before):
+        sizes = apart.groupBy("component").agg(F.count("*").alias("members"), _blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+        dealt = apart.join(sizes.where("members > 1"), "component").withColumns({"low": _block_of(F.col("blocks"), now), "high": F.lit(0)})
+        found = stored(_links(dealt, percent), "links")
+        links = links.union(found)
+        apart = stored(_representatives(apart, found), "apart")
+        before, now = now, apart.count()
+    return links
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in cut_by_size(batches, "body"):
+        sets, rows = shingle_sets(batch["body"])
+        shingles = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(sets.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch["node"], batch["component"], shingles], ["node", "component", "shingles"])
+
+
+def _without_loners(members: DataFrame, percent: int) -> DataFrame:
+    """Documents that could be linked: at least percent / 100 of their shingles occur elsewhere in their group."""
+    shingles = members.select("node", "component", "body").mapInArrow(_list_shingles, "node long, component long, shingles array<long>")
+    single = shingles.select("node", "component", F.explode("shingles").alias("shingle")).groupBy("component", "shingle").agg(F.count("*").alias("times"), F.min("node").alias("node"))
+    own = single.where("times = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return members.join(own, "node", "left").where(100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= percent * F.col("n_shingles")).drop("own")
+
+
+def _links_between_parts(large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one group that the links so far leave apart.
+
+    All documents outside the group's largest part are compared with the whole
+    group, block against block.
+    """
+    parts = components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi")).withColumnRenamed("component", "part")
+    members = large.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    split = members.groupBy("component").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last")
+    members = stored(_without_loners(stored(members.join(split.select("component"), "component", "left_semi"), "split_groups"), percent), "linkable")
+    sizes = members.groupBy("component", "part").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
+    sizes = sizes.groupBy("component").agg(F.sum("members").alias("members"), F.sum("shingles").alias("shingles"), F.max(F.struct("members", "part", "shingles")).alias("main"))
+    sizes = sizes.where("members > main.members").select(
+        "component",
+        F.col("main.part").alias("main"),
+        _blocks(F.col("main.members"), F.col("main.shingles")).alias("main_blocks"),
+        _blocks(F.col("members") - F.col("main.members"), F.col("shingles") - F.col("main.shingles")).alias("blocks"),
+    )
+    in_main = F.col("part") == F.col("main")
+    block = F.when(in_main, F.col("blocks") + _block_of(F.col("main_blocks"))).otherwise(_block_of(F.col("blocks")))
+    others = F.when(in_main, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks"))
+    dealt = members.join(sizes, "component").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+    return _links(dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}), percent)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
     """One row per document with its group of near-duplicates.
 
@@ -113,22 +192,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     rows = docs.select(F.col(key).cast("long").alias("record"), F.col(text).alias("body"))
     sketches = stored(rows.mapInArrow(_sketch, "record long, n_shingles long, set_low long, set_high long, bands array<long>"), "sketches")
     classes = stored(
-        sketches.where("n_shingles > 0 and record is not null").groupBy("set_low", "set_high").agg(F.min("record").alias("node"), F.first("bands").alias("bands")),
+        sketches.where("n_shingles > 0 and record is not null").groupBy("set_low", "set_high").agg(F.min("record").alias("node"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")),
         "shingle_sets",
     )
     banded = classes.select("node", F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("members")).where("members > 1")
     stars = banded.join(leaders, "band").where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    groups = stored(components(stars), "candidate_groups")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = (
-        groups.join(sizes, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .select("node", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
+    groups = stored(components(stars).join(classes.select("node", "n_shingles"), "node"), "candidate_groups")
+    sizes = groups.groupBy("component").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     texts = rows.join(groups.select("node"), rows["record"] == F.col("node"), "left_semi").dropDuplicates(["record"]).withColumnRenamed("record", "node")
-    links = dealt.join(texts, "node").groupBy("component", "low", "high").applyInPandas(_compare(percent), "a long, b long")
+    dealt = groups.join(sizes, "component").join(texts, "node").withColumns({"low": _block_of(F.col("blocks")), "high": F.lit(0)})
+    links = stored(_links(dealt, percent), "links")
+    large = stored(dealt.where("blocks > 1").select("node", "component", "n_shingles", "body"), "large_groups")
+    if not large.isEmpty():
+        links = _links_of_representatives(large, links, percent)
+        links = links.union(_links_between_parts(large, links, percent))
     linked = components(links)
     joined = sketches.join(classes.select("set_low", "set_high", "node"), ["set_low", "set_high"], "left").join(linked, "node", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "record")).otherwise(F.col("record"))
