@@ -9,8 +9,8 @@ Texts are read again only for documents in groups.
 A group larger than a block is dealt into blocks first. Every block is compared
 by itself, then one document of each linked set goes on to a next round of
 blocks, so a large group of near copies costs time in proportion to its size.
-Only documents that this leaves apart, and that share enough shingles with others
-to be linked at all, are then compared with their whole group.
+Only documents that this leaves outside the largest linked part of their group are
+then compared with the whole group.
 
 Documents with equal sets share one representative until the end, so any number
 of exact copies costs no more than one document.
@@ -137,21 +137,6 @@ def _links_of_representatives(large: DataFrame, links: DataFrame, percent: int)
     return links
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in cut_by_size(batches, "body"):
-        sets, rows = shingle_sets(batch["body"])
-        shingles = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(sets.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch["node"], batch["component"], shingles], ["node", "component", "shingles"])
-
-
-def _without_loners(members: DataFrame, percent: int) -> DataFrame:
-    """Documents that could be linked: at least percent / 100 of their shingles occur elsewhere in their group."""
-    shingles = members.select("node", "component", "body").mapInArrow(_list_shingles, "node long, component long, shingles array<long>")
-    single = shingles.select("node", "component", F.explode("shingles").alias("shingle")).groupBy("component", "shingle").agg(F.count("*").alias("times"), F.min("node").alias("node"))
-    own = single.where("times = 1").groupBy("node").agg(F.count("*").alias("own"))
-    return members.join(own, "node", "left").where(100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= percent * F.col("n_shingles")).drop("own")
-
-
 def _links_between_parts(large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links between documents of one group that the links so far leave apart.
 
@@ -161,10 +146,10 @@ def _links_between_parts(large: DataFrame, links: DataFrame, percent: int) -> Da
     parts = components(links.join(large.select(F.col("node").alias("a")), "a", "left_semi")).withColumnRenamed("component", "part")
     members = large.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     split = members.groupBy("component").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last")
-    members = stored(_without_loners(stored(members.join(split.select("component"), "component", "left_semi"), "split_groups"), percent), "linkable")
+    members = stored(members.join(split.select("component"), "component", "left_semi"), "split_groups")
     sizes = members.groupBy("component", "part").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
     sizes = sizes.groupBy("component").agg(F.sum("members").alias("members"), F.sum("shingles").alias("shingles"), F.max(F.struct("members", "part", "shingles")).alias("main"))
-    sizes = sizes.where("members > main.members").select(
+    sizes = sizes.select(
         "component",
         F.col("main.part").alias("main"),
         _blocks(F.col("main.members"), F.col("main.shingles")).alias("main_blocks"),
@@ -186,7 +171,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     shingle. Returns the key (a whole number), n_shingles (size of the set),
     component_id (smallest key reachable over links) and kept (the document is
     that one). A text that is null or has no words is linked with nothing.
-    Rows that share a key count as one document. Rows without a key are linked
+    Rows that share a key count as one document, by the first of their texts in
+    alphabetical order. Rows without a key are linked
     with nothing, have no component_id and are kept. Other columns are not read.
     """
     rows = docs.select(F.col(key).cast("long").alias("record"), F.col(text).alias("body"))
@@ -200,7 +186,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     stars = banded.join(leaders, "band").where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
     groups = stored(components(stars).join(classes.select("node", "n_shingles"), "node"), "candidate_groups")
     sizes = groups.groupBy("component").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
-    texts = rows.join(groups.select("node"), rows["record"] == F.col("node"), "left_semi").dropDuplicates(["record"]).withColumnRenamed("record", "node")
+    texts = rows.join(groups.select("node"), rows["record"] == F.col("node"), "left_semi").groupBy(F.col("record").alias("node")).agg(F.min("body").alias("body"))
     dealt = groups.join(sizes, "component").join(texts, "node").withColumns({"low": _block_of(F.col("blocks")), "high": F.lit(0)})
     links = stored(_links(dealt, percent), "links")
     large = stored(dealt.where("blocks > 1").select("node", "component", "n_shingles", "body"), "large_groups")
