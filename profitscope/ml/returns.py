@@ -6,6 +6,8 @@ never leaves the executors.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -36,42 +38,46 @@ def return_features(master: DataFrame) -> DataFrame:
     ).fillna("unknown", subset=["CategoryKey"])
 
 
-# The features the model uses. On the retailer's history the order-line,
-# customer and SKU fields carry almost no return signal and only add variance
-# (a richer model scores worse on later months); the product category carries it.
-MODEL_CATEGORICAL = ["CategoryKey"]
-MODEL_NUMERIC: list[str] = []
-
-
-def return_pipeline(categorical: list[str] | None = None, numeric: list[str] | None = None) -> Pipeline:
-    categorical = MODEL_CATEGORICAL if categorical is None else categorical
-    numeric = MODEL_NUMERIC if numeric is None else numeric
-    indexed = [f"{c}_idx" for c in categorical]
-    encoded = [f"{c}_vec" for c in categorical]
-    imputed = [f"{c}_imp" for c in numeric]
-    stages = [
-        StringIndexer(inputCols=categorical, outputCols=indexed, handleInvalid="keep"),
+def _feature_stages() -> list:
+    indexed, encoded, imputed = ([f"{c}_{kind}" for c in columns] for columns, kind in ((CATEGORICAL, "idx"), (CATEGORICAL, "vec"), (NUMERIC, "imp")))
+    return [
+        StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-    ]
-    if numeric:
-        stages.append(Imputer(inputCols=numeric, outputCols=imputed, strategy="median"))
-    stages += [
+        Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=encoded + imputed, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-4),
     ]
-    return Pipeline(stages=stages)
+
+
+def noise_penalty(lines: int, returned: int, features: int) -> float:
+    """The L1 penalty that a feature without any signal is not expected to overcome.
+
+    The gradient of such a feature (scaled to unit variance) varies by
+    sqrt(r (1 - r) / lines) for a return rate r, and the largest of so many by
+    sqrt(2 ln features) times that.
+    """
+    rate = returned / lines
+    return math.sqrt(2 * math.log(features) * rate * (1 - rate) / lines)
 
 
 def fit_return_model(features: DataFrame, split_month: str = SPLIT_MONTH) -> PipelineModel:
-    """Fit on labelled lines of months before ``split_month``."""
+    """Fit on labelled lines of months before ``split_month``.
+
+    All product, customer and order features take part. The penalty leaves out
+    those that carry no more than noise, and shrinks as the history grows, so weaker
+    signals come in once there are enough lines to tell them from chance.
+    """
     train = features.filter((F.col("Month") < split_month) & F.col("ReturnFlag").isNotNull()).withColumn(
         "label", F.col("ReturnFlag").cast("double"))
-    return return_pipeline().fit(train)
+    prepared = Pipeline(stages=_feature_stages()).fit(train)
+    vectors = prepared.transform(train)
+    lines, returned, width = vectors.agg(F.count("*"), F.sum("ReturnFlag"), F.max(F.size(vector_to_array("features")))).first()
+    regression = LogisticRegression(maxIter=100, elasticNetParam=1.0, regParam=noise_penalty(lines, returned, width))
+    return PipelineModel(stages=[*prepared.stages, regression.fit(vectors)])
 
 
 def score_returns(model: PipelineModel, features: DataFrame, split_month: str = SPLIT_MONTH) -> DataFrame:
-    """Return probability of every line of ``split_month`` or later."""
-    scored = model.transform(features.filter(F.col("Month") >= split_month))
+    """Return probability of every labelled line of ``split_month`` or later."""
+    scored = model.transform(features.filter((F.col("Month") >= split_month) & F.col("ReturnFlag").isNotNull()))
     return scored.select(
         "OrderID", "ProductID", "Month", "ReturnFlag",
         vector_to_array("probability")[1].alias("ReturnProbability"),

@@ -474,11 +474,10 @@ def ltv_calibration_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on lines before 2024-01, save the model and the scored lines, return the scores."""
-    inp = _inputs(spark, folder)
-    master = inp.master_without_log
+    """Write the features once, fit on lines before 2024-01, save the model and the scored lines, return the scores."""
     out = work_dir(spark, "return_propensity", fresh=True)
-    features = mlret.return_features(master)
+    mlret.return_features(_inputs(spark, folder).master_without_log).write.parquet(f"{out}/features")
+    features = spark.read.parquet(f"{out}/features")
     model = mlret.fit_return_model(features)
     model.write().overwrite().save(f"{out}/model")
     mlret.score_returns(model, features).write.mode("overwrite").parquet(f"{out}/scored")

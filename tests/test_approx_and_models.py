@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from profitscope.ml import returns
 from profitscope.plans import reports
+from tests.conftest import data_root
 
 
 def test_distinct_customers_within_five_percent(spark, sf001):
@@ -73,15 +77,42 @@ def test_ltv_calibration_matches_least_squares(spark, sf001):
         assert math.isclose(f.R2, r2, rel_tol=1e-6, abs_tol=1e-9)
 
 
-def test_return_model_is_calibrated_and_ranks_better_than_chance(spark, sf001):
-    scored = reports.return_propensity_model(spark, sf001)
-    assert scored.filter("Month < '2024-01'").count() == 0
-    labelled = scored.filter("ReturnFlag is not null").withColumn("label", F.col("ReturnFlag").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="ReturnProbability", labelCol="label").evaluate(labelled)
-    mean_p, rate = labelled.agg(F.avg("ReturnProbability"), F.avg("label")).first()
-    assert auc > 0.53
-    assert abs(mean_p - rate) <= 0.02
-    assert scored.filter("ReturnProbability < 0 or ReturnProbability > 1").count() == 0
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_return_model_ranks_as_well_as_category_rates_and_is_calibrated(spark, size):
+    """Within what chance allows for so few returned lines."""
+    folder = f"{data_root()}/{size}"
+    scored = reports.return_propensity_model(spark, folder)
+    lines = reports.clean_ledger(spark, folder).filter("ReturnFlag is not null").select(
+        "Month", F.coalesce(F.lower(F.trim("Category")), F.lit("")).alias("category"), F.col("ReturnFlag").cast("double").alias("label"))
+    recent = lines.filter("Month >= '2024-01'")
+    assert scored.count() == recent.count() and scored.filter("ReturnFlag is null").isEmpty()
+    rates = lines.filter("Month < '2024-01'").groupBy("category").agg(F.avg("label").alias("rate"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="rate", labelCol="label").evaluate(recent.join(rates, "category", "left").fillna(0.0))
+    labelled = scored.withColumn("label", F.col("ReturnFlag").cast("double"))
+    reached = BinaryClassificationEvaluator(rawPredictionCol="ReturnProbability", labelCol="label").evaluate(labelled)
+    n, returned, mean = labelled.agg(F.count("*"), F.sum("label"), F.avg("ReturnProbability")).first()
+    rate = returned / n
+    assert reached >= area - 0.01 - 0.3 / math.sqrt(returned)
+    assert abs(mean - rate) <= 0.02 + 2 * math.sqrt(rate * (1 - rate) / n)
+    assert scored.filter("ReturnProbability < 0 or ReturnProbability > 1").isEmpty()
+
+
+def test_return_model_finds_signals_of_products_customers_and_orders(spark):
+    """Made-up lines: returns depend on the tier, the SKU's return rate and the price; the other features are noise."""
+    rng = np.random.default_rng(5)
+    n = 6000
+    tier, rate, price, chance, noise = rng.integers(0, 3, n), rng.random(n), rng.random(n), rng.random(n), rng.random((n, len(returns.NUMERIC)))
+    flag = chance < 0.05 + 0.2 * (tier == 2) + 0.3 * rate + 0.2 * price
+    rows = pd.DataFrame(noise, columns=returns.NUMERIC).assign(
+        OrderID="o", ProductID="p", Month=np.where(np.arange(n) % 4, "2023-05", "2024-02"), ReturnFlag=flag.astype(int), ReturnRate=rate, SellingPrice=price,
+        **{c: rng.choice(["a", "b"], n) for c in returns.CATEGORICAL})
+    rows["LoyaltyTier"] = tier.astype(str)
+    features = spark.createDataFrame(rows)
+    model = returns.fit_return_model(features)
+    weights = dict(zip(returns.NUMERIC, model.stages[-1].coefficients.toArray()[-len(returns.NUMERIC):]))
+    assert weights["ReturnRate"] > 0.5 and weights["SellingPrice"] > 0.3
+    assert sum(w != 0 for w in weights.values()) <= 4
+    assert returns.score_returns(model, features).count() == n // 4
 
 
 def test_rfm_segments_cover_every_buyer(spark, sf001):
