@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from profitscope.functions import normalize_customer_id
 from profitscope.operators.cleaning import CLEAN_LEDGER_CTE, CURRENT_PROFILES_CTE, PROFILE_PREFIX, parse_profiles
 
 
@@ -63,6 +64,54 @@ def profile_at_order_time(lines: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
+def lock_periods(profile_records: DataFrame) -> DataFrame:
+    """When each customer was locked for fraud: (CustomerID, LockedFrom, LockedUntil).
+
+    A profile is locked from an export that says so until its next valid export
+    that does not; a lock that no later export lifts has no ``LockedUntil``.
+    Several profiles can stand for one customer, who is locked while any of them
+    is: periods that overlap or touch become one. Two exports of a profile at the
+    same time lock it if either does.
+    """
+    exports = parse_profiles(profile_records).filter("valid").groupBy("profile_key", "exported_at").agg(
+        F.bool_or(F.col("fraud_lock_state") == "true").alias("locked"))
+    of_profile = Window.partitionBy("profile_key").orderBy("exported_at")
+    changes = exports.withColumn("before", F.lag("locked", 1, False).over(of_profile)).filter("locked <> before")
+    locks = changes.withColumn("until", F.lead("exported_at").over(of_profile)).filter("locked").select(
+        normalize_customer_id(F.replace("profile_key", F.lit(PROFILE_PREFIX), F.lit(""))).alias("CustomerID"), "exported_at", "until")
+    earlier = Window.partitionBy("CustomerID").orderBy("exported_at", "until").rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.coalesce(~F.bool_or(F.col("until").isNull()).over(earlier) & (F.max("until").over(earlier) < F.col("exported_at")), F.lit(False))
+    numbered = locks.withColumn("apart", apart.cast("int")).withColumn(
+        "period", F.sum("apart").over(Window.partitionBy("CustomerID").orderBy("exported_at", "until").rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("CustomerID", "period").agg(
+        F.min("exported_at").alias("LockedFrom"),
+        F.when(~F.bool_or(F.col("until").isNull()), F.max("until")).alias("LockedUntil"),
+    ).drop("period")
+
+
+def sales_during_locks(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per fraud lock that let orders through: how many, what they were worth, and the last of them.
+
+    An order at the very time of the lock counts, one at the time of its release
+    does not. As with :func:`join_version`, ``periods`` should come from a written
+    table, so that Spark can cut a frequent customer's lines into several tasks.
+    """
+    p = periods.withColumnRenamed("CustomerID", "_customer")
+    locked = (
+        (F.col("CustomerID") == F.col("_customer"))
+        & (F.col("OrderDate") >= F.col("LockedFrom"))
+        & (F.col("LockedUntil").isNull() | (F.col("OrderDate") < F.col("LockedUntil")))
+    )
+    return lines.join(p, locked).groupBy("CustomerID", "LockedFrom", "LockedUntil").agg(
+        F.count_distinct("OrderID").alias("Orders"),
+        F.count(F.lit(1)).alias("Lines"),
+        F.sum("LineRevenue").alias("Revenue"),
+        F.sum("LineMargin").alias("Margin"),
+        F.count_if(F.col("ReturnFlag") == 1).alias("ReturnedLines"),
+        F.max("OrderDate").alias("LastOrder"),
+    )
+
+
 PROFILE_VERSIONS_CTE = f"""{CURRENT_PROFILES_CTE},
 profile_versions AS (
   SELECT replace(profile_key, '{PROFILE_PREFIX}', '') AS CustomerID, exported_at AS KnownSince,

@@ -10,9 +10,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from profitscope.operators import demand, history, orders, subtotals
+from profitscope.operators import corrections, demand, history, orders, subtotals
 from profitscope.operators.cleaning import clean_ledger
-from profitscope.plans import forecast, month_end, reports, star_schema
+from profitscope.plans import forecast, fraud_audit, month_end, reports, star_schema
 from profitscope.sources.raw import LEDGER_SCHEMA, PROFILE_SCHEMA
 from profitscope.streaming import shipments
 from tests.oracle import assert_same
@@ -208,3 +208,44 @@ def test_partitioning_changes_nothing(spark, odd, name):
         results.append(sorted(map(repr, getattr(reports, name)(spark, odd).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_locks_of_all_profiles_of_a_customer_become_periods(spark):
+    """Made-up exports: locks that overlap, touch, stand apart, stay open or are said twice."""
+    exports = [
+        profile("CUST-1", "2023-01-01"), profile("CUST-1", "2023-02-01", lock="true"), profile("CUST-1", "2023-02-10", lock="true"), profile("CUST-1", "2023-03-01"),
+        ("CUST-1", profile("", "2023-01-01", lock="true")[1], at("2023-02-20")), ("CUST-1", profile("", "2023-01-01")[1], at("2023-04-01")),
+        profile("CUST-1", "2023-04-01", lock="true"), profile("CUST-1", "2023-05-01", lock="null"), profile("CUST-1", "2023-07-01", lock="true"),
+        ("usr_profile_CUST-1", "{cut off", at("2023-08-01")), profile("CUST-2", "2023-03-01"),
+        profile("CUST-3", "2023-01-01", lock="true"), profile("CUST-3", "2023-01-01"), profile("CUST-3", "2023-01-02"),
+    ]
+    got = history.lock_periods(spark.createDataFrame(exports, PROFILE_SCHEMA)).collect()
+    assert {tuple(r) for r in got} == {
+        ("CUST-1", at("2023-02-01"), at("2023-05-01")), ("CUST-1", at("2023-07-01"), None), ("CUST-3", at("2023-01-01"), at("2023-01-02"))}
+
+
+def test_sales_during_locks_include_the_first_moment_and_not_the_last(spark, scratch_dir):
+    exports = [profile("CUST-1", "2023-02-01", lock="true"), profile("CUST-1", "2023-03-01"), profile("CUST-1", "2023-06-01", lock="true")]
+    times = ["2023-01-31 23:59:59", "2023-02-01 00:00:00", "2023-02-28 23:59:59", "2023-03-01 00:00:00", "2024-01-01"]
+    rows = [{"OrderID": when, "OrderDate": when} for when in times] + [{"OrderID": times[1], "OrderDate": times[1], "ProductID": "q", "ReturnFlag": 1}, {"OrderID": "x", "CustomerID": "CUST-2"}]
+    got = fraud_audit.run_fraud_audit(spark, clean_ledger(ledger(spark, rows)), spark.createDataFrame(exports, PROFILE_SCHEMA), scratch_dir).collect()
+    assert {tuple(r) for r in got} == {
+        ("CUST-1", at("2023-02-01"), at("2023-03-01"), 2, 3, 30.0, 15.0, 1, at("2023-02-28 23:59:59")),
+        ("CUST-1", at("2023-06-01"), None, 1, 1, 10.0, 5.0, 0, at("2024-01-01")),
+    }
+
+
+def test_corrections_tell_changed_added_removed_and_repeated_lines_apart(spark):
+    """Made-up extracts; the time of extraction never counts as a change."""
+    first = [{"OrderID": o} for o in ("same", "fee", "gone", "again", "more", "twice", "twice", "mixed")] + [{"OrderID": "mixed", "Quantity": 2}, {"OrderID": "blank", "Region": None}]
+    second = [{"OrderID": "same"}, {"OrderID": "fee", "PaymentProcessingFee": 0.5, "Transaction_Log": "fee corrected"}, {"OrderID": "again"}, {"OrderID": "again"},
+              {"OrderID": "more"}, {"OrderID": "more", "Quantity": 3}, {"OrderID": "twice"}, {"OrderID": "twice", "SellingPrice": None},
+              {"OrderID": "mixed", "Quantity": 2}, {"OrderID": "mixed", "Quantity": 2}, {"OrderID": "blank", "Region": "North"}, {"OrderID": "new", "ProductID": None}]
+    later = [row | {"ExtractedAt": at("2024-01-01")} for row in second]
+    got = {r.OrderID: tuple(r)[2:] for r in corrections.corrected_lines(ledger(spark, first), ledger(spark, later)).collect()}
+    assert got == {
+        "fee": (1, 0, 0, 0, "PaymentProcessingFee, Transaction_Log", 0.0), "gone": (0, 0, 1, 0, None, -10.0), "again": (0, 0, 0, 1, None, 0.0),
+        "more": (0, 1, 0, 0, None, 30.0), "twice": (1, 0, 0, 0, "SellingPrice", 0.0), "mixed": (0, 0, 1, 1, None, -10.0),
+        "blank": (1, 0, 0, 0, "Region", 0.0), "new": (0, 1, 0, 0, None, 10.0),
+    }
+    assert corrections.corrected_lines(ledger(spark, []), ledger(spark, [])).count() == 0
