@@ -193,7 +193,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     if not large.isEmpty():
         links = _links_of_representatives(large, links, percent)
         links = links.union(_links_between_parts(large, links, percent))
-    linked = components(links)
-    joined = sketches.join(classes.select("set_low", "set_high", "node"), ["set_low", "set_high"], "left").join(linked, "node", "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node", "record")).otherwise(F.col("record"))
+    linked = classes.select("set_low", "set_high", "node").join(components(links), "node", "left")
+    # Written first, so that Spark can cut the rows of a set that very many documents share into several tasks.
+    linked = stored(linked.select("set_low", "set_high", F.coalesce("component", "node").alias("component")), "set_components")
+    joined = sketches.join(linked, ["set_low", "set_high"], "left")
+    component = F.when((F.col("n_shingles") > 0) & F.col("record").isNotNull(), F.col("component")).otherwise(F.col("record"))
     return joined.select(F.col("record").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("record") == component, F.lit(True)).alias("kept"))
