@@ -26,6 +26,8 @@ from profitscope.llm.wordhash import MARKED, mix, word_hashes
 BUCKETS, SIZE, ENTRIES, REACH = 4096, 32, 2, 2
 #: Most labelled documents the network learns from; chosen by a hash of their ids if there are more.
 MOST_LABELLED = 20_000
+#: Words whose vectors are held at a time while texts are pooled.
+WORDS_AT_ONCE = 1 << 15
 HIDDEN, EPOCHS, LEARNING_RATE, DECAY = 24, 600, 0.02, 1e-4
 #: One labelled document in so many is set aside to fit the temperature.
 SET_ASIDE = 5
@@ -79,8 +81,11 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     bucket, rows = _buckets(texts)
     out = np.zeros((len(rows) - 1, SIZE), np.float32)
     filled = np.flatnonzero(np.diff(rows))
-    if len(filled):
-        out[filled] = np.add.reduceat(vectors[bucket], rows[filled], axis=0) / np.diff(rows)[filled, None]
+    for first in range(0, len(bucket), WORDS_AT_ONCE):
+        part = bucket[first : first + WORDS_AT_ONCE]
+        there = filled[np.searchsorted(rows[filled + 1], first, side="right") : np.searchsorted(rows[filled], first + len(part))]
+        out[there] += np.add.reduceat(vectors[part], np.maximum(rows[there] - first, 0), axis=0)
+    out[filled] /= np.diff(rows)[filled, None]
     return out
 
 
