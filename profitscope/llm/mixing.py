@@ -5,12 +5,18 @@ Iterative proportional fitting scales the cells to each target in turn until
 all hold at once; the result is the mix closest to the corpus that meets them.
 A document's chance of staying is its cell's fitted weight over its weight in
 the corpus, scaled so that the most wanted cell stays whole.
+
+Topics are found in the texts themselves: documents with similar words, weighted
+by how rare each word is, form a topic.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,8 +28,12 @@ ROUNDS = 12
 #: Rounds planned as one Spark job.
 ROUNDS_A_JOB = 4
 
-#: Names of the length classes that stand in for a topic, with the most tokens of each.
-LENGTH_CLASSES = {"note": 200, "article": 1000}
+#: Topics that a corpus is divided into.
+TOPICS = 8
+#: Hashed words that documents are compared by.
+WORD_BUCKETS = 1 << 12
+#: Times the topics are moved to the middle of their documents.
+TOPIC_ROUNDS = 10
 
 
 def token_count(text: Column) -> Column:
@@ -31,12 +41,30 @@ def token_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
 
 
-def length_class(tokens: Column) -> Column:
-    """note, article or longread: the topic of a corpus that has no topic labels."""
-    out = F.lit("longread")
-    for name, most in reversed(LENGTH_CLASSES.items()):
-        out = F.when(tokens < most, name).otherwise(out)
-    return out
+def _with_words(docs: DataFrame, text: str) -> DataFrame:
+    """The documents with how often each hashed word occurs, in the column mix_counts."""
+    words = docs.withColumn("mix_words", F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), ""))
+    return HashingTF(inputCol="mix_words", outputCol="mix_counts", numFeatures=WORD_BUCKETS).transform(words).drop("mix_words")
+
+
+def fit_topics(docs: DataFrame, text: str = "text", topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
+    """Learn topics from all texts with words; None if there are none."""
+    counts = stored(_with_words(docs.where(token_count(F.col(text)) > 0).select(text), text).select("mix_counts"), "word_counts")
+    if counts.isEmpty():
+        return None
+    rarity = IDF(inputCol="mix_counts", outputCol="mix_rarity").fit(counts)
+    scaled = Normalizer(inputCol="mix_rarity", outputCol="mix_direction")
+    groups = KMeans(featuresCol="mix_direction", predictionCol="mix_group", k=topics, maxIter=TOPIC_ROUNDS, seed=seed)
+    return PipelineModel([rarity, scaled, groups.fit(scaled.transform(rarity.transform(counts)))])
+
+
+def with_topic(docs: DataFrame, model: PipelineModel | None, text: str = "text") -> DataFrame:
+    """The documents with their topic in the column mix_topic; texts without words have the topic ''."""
+    if model is None:
+        return docs.withColumn("mix_topic", F.lit(""))
+    found = model.transform(_with_words(docs, text))
+    topic = F.when(token_count(F.col(text)) > 0, F.concat(F.lit("topic "), F.col("mix_group"))).otherwise("")
+    return found.withColumn("mix_topic", topic).drop("mix_counts", "mix_rarity", "mix_direction", "mix_group")
 
 
 def rake(cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]]) -> DataFrame:
@@ -78,7 +106,7 @@ def sampling_rates(documents: DataFrame, targets: Mapping[str, float | Mapping[s
 def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]], key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
     """The documents' columns with mix_tokens, mix_topic, mix_weight, mix_probability and mix_kept added.
 
-    targets names columns of docs, or topic for the length class. mix_weight is
+    targets names columns of docs, or topic for the topic found in the text. mix_weight is
     the fitted share of the document's cell. The choice depends on the key and
     the seed only, so a repeated run keeps the same documents. A null source,
     language or topic counts as the value '' and is fitted like any other.
@@ -87,7 +115,7 @@ def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]], key
     empty result.
     """
     measured = docs.withColumn("mix_tokens", token_count(F.col(text)).cast("long"))
-    measured = measured.withColumn("mix_topic", length_class(F.col("mix_tokens")))
+    measured = with_topic(measured, fit_topics(docs, text, seed=seed), text)
     cell = {name: F.coalesce(F.col("mix_topic" if name == "topic" else name).cast("string"), F.lit("")) for name in targets}
     rates = sampling_rates(measured.select(F.col("mix_tokens").alias("tokens"), *[c.alias(name) for name, c in cell.items()]), targets)
     rates = rates.select(*[F.col(name).alias(f"mix_cell_{name}") for name in targets], F.col("weight").alias("mix_weight"), F.col("probability").alias("mix_probability"))
