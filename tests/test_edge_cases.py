@@ -15,6 +15,7 @@ from profitscope.operators import customers as cu
 from profitscope.operators import finance as fi
 from profitscope.operators import products as pr
 from profitscope.operators import quality as qa
+from profitscope.operators.enrichment import PROFILE_ATTRIBUTES, enrich_customers
 
 RAW_PROFILE = "profile_key string, payload string, exported_at timestamp_ntz"
 T0 = dt.datetime(2024, 7, 1)
@@ -167,3 +168,22 @@ def test_one_profile_per_customer_id_newest_export_wins(spark):
     assert [tuple(r) for r in c.clean_profiles(df).select("CustomerID", "LoyaltyTier").collect()] == [("CUST-1", "New")]
     ue = cu.unit_economics_profiles(c.current_profiles(df)).select("CustomerID_Normalized", "CustomerTier")
     assert [tuple(r) for r in ue.collect()] == [("CUST-1", "New")]
+
+
+def test_a_customer_with_most_lines_is_split_over_several_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    ids = F.when(F.col("id") % 10 > 0, F.lit("hot")).otherwise(F.col("id").cast("string"))
+    lines = spark.range(0, 40_000, 1, 8).select(ids.alias("CustomerID"), F.sha2(F.col("id").cast("string"), 256).alias("OrderID"))
+    profiles = spark.range(0, 40_000, 10).select(F.when(F.col("id") == 0, "hot").otherwise(F.col("id").cast("string")).alias("CustomerID"))
+    profiles = profiles.groupBy("CustomerID").agg(*[F.max(F.lit("x")).alias(c) for c in PROFILE_ATTRIBUTES])
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = enrich_customers(lines, profiles)
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
