@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 
 from profitscope.functions.numeric import EXACT
 from profitscope.operators.customers import customers_by_channel_month
+from profitscope.session import work_dir
 from profitscope.streaming import state
 from profitscope.streaming.ledger_stream import clean_line_stream, ledger_stream
 
@@ -70,6 +71,13 @@ def _once(update: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int]
     return run
 
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """A table written once and read back, as a stream works out a static side anew for each batch."""
+    path = f"{work_dir(table.sparkSession, name, fresh=True)}/table"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 # --------------------------------------------------------------------------- SKU running totals
 
 TOTALS_SCHEMA = StructType([
@@ -166,9 +174,11 @@ def run_fraud_alerts(spark: SparkSession, landing: str, locked: DataFrame, out:
 
     ``locked`` has one ``CustomerID`` column. The file sink with a checkpoint
     is exactly-once on its own: a replayed batch does not add files twice.
+    Other customers' lines are left out first, so the stream remembers nothing
+    about them.
     """
-    lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger))
-    alerts = lines.join(locked.select("CustomerID"), "CustomerID").select(
+    customers = _written(locked.select("CustomerID").distinct(), "stream_locked_customers")
+    alerts = clean_line_stream(ledger_stream(spark, landing, files_per_trigger), customers=customers).select(
         "OrderID", "CustomerID", "ProductID", "OrderDate", "LineRevenue", "ExtractedAt")
     run_stream(alerts.writeStream.format("parquet").option("path", f"{out}/fraud_alerts").outputMode("append"),
          checkpoint, spark, state_partitions)

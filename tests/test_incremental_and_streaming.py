@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from profitscope.operators import cleaning as c
 from profitscope.operators import customers as cu
 from profitscope.plans import incremental as inc
-from profitscope.sources.raw import read_raw
+from profitscope.sources.raw import LEDGER_SCHEMA, read_raw
 from profitscope.streaming import jobs, state
 from tests.oracle import assert_same
 from profitscope.operators.customers import CUSTOMERS_BY_CHANNEL_MONTH_SQL
@@ -99,6 +99,21 @@ def test_streams_survive_a_restart_and_match_batch(spark, sf0001, scratch_dir):
     assert emitted and emitted <= {r.Day for r in daily.collect()}
 
 
+def _order_lines(spark, customers):
+    """One plain ledger line for each customer id."""
+    given = {"OrderDate": F.lit("2024-01-05 10:00:00"), "ProductID": F.lit("SKU-1"), "Quantity": F.lit(1), "SellingPrice": F.lit(2.0), "ExtractedAt": F.lit("2024-01-06 00:00:00")}
+    rows = spark.createDataFrame([(f"O{i}", customer) for i, customer in enumerate(customers)], "OrderID string, CustomerID string").withColumns(given)
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in LEDGER_SCHEMA])
+
+
+def test_fraud_alerts_remember_only_the_lines_of_locked_customers(spark, scratch_dir):
+    _order_lines(spark, [f"CUST-{i % 10}" for i in range(50)]).coalesce(1).write.parquet(f"{scratch_dir}/landing/a")
+    locked = spark.createDataFrame([("CUST-3",), ("CUST-3",)], "CustomerID string")
+    jobs.run_fraud_alerts(spark, f"{scratch_dir}/landing/*", locked, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", state_partitions=2)
+    assert sorted(r.OrderID for r in jobs.fraud_alerts(spark, f"{scratch_dir}/out").collect()) == ["O13", "O23", "O3", "O33", "O43"]
+    assert spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").count() == 5
+
+
 def test_an_interrupted_batch_is_neither_lost_nor_counted_twice(spark, scratch_dir):
     def totals(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
