@@ -140,7 +140,7 @@ def run_channel_revenue(spark: SparkSession, landing: str, profiles: DataFrame,
     replayed batch rewrites the same files.
     """
     lines_root, report_root = f"{out}/channel_lines", f"{out}/channel_revenue"
-    attrs = profiles.select("CustomerID", "AcqChannel", "ProjectedLTV")
+    attrs = _written(profiles.select("CustomerID", "AcqChannel", "ProjectedLTV"), "stream_profiles")
     lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger)).join(attrs, "CustomerID", "left")
     lines = lines.filter(F.col("AcqChannel").isNotNull()).select(
         "Month", "AcqChannel", "CustomerID", "OrderID", "LineRevenue", "ProjectedLTV")

@@ -114,6 +114,22 @@ def test_fraud_alerts_remember_only_the_lines_of_locked_customers(spark, scratch
     assert spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").count() == 5
 
 
+def test_channel_revenue_works_out_the_profiles_once_for_all_batches(spark, scratch_dir):
+    for name in "abc":
+        _order_lines(spark, [f"CUST-{name}"]).coalesce(1).write.parquet(f"{scratch_dir}/landing/{name}")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(customer):
+        read.add(1)
+        return 5.0
+
+    profiles = spark.createDataFrame([(f"CUST-{name}", "Email") for name in "abc"], "CustomerID string, AcqChannel string").withColumn("ProjectedLTV", value("CustomerID"))
+    jobs.run_channel_revenue(spark, f"{scratch_dir}/landing/*", profiles, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", state_partitions=2)
+    assert [(r.UniqueCustomers, r.TotalRevenue, r.AvgProjectedLTV) for r in jobs.channel_revenue(spark, f"{scratch_dir}/out").collect()] == [(3, 6.0, 5.0)]
+    assert read.value == 3
+
+
 def test_an_interrupted_batch_is_neither_lost_nor_counted_twice(spark, scratch_dir):
     def totals(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
