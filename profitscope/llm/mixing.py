@@ -115,7 +115,7 @@ def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]], key
     empty result.
     """
     measured = docs.withColumn("mix_tokens", token_count(F.col(text)).cast("long"))
-    measured = with_topic(measured, fit_topics(docs, text, seed=seed), text)
+    measured = stored(with_topic(measured, fit_topics(docs, text, seed=seed), text), "topics")
     cell = {name: F.coalesce(F.col("mix_topic" if name == "topic" else name).cast("string"), F.lit("")) for name in targets}
     rates = sampling_rates(measured.select(F.col("mix_tokens").alias("tokens"), *[c.alias(name) for name, c in cell.items()]), targets)
     rates = rates.select(*[F.col(name).alias(f"mix_cell_{name}") for name in targets], F.col("weight").alias("mix_weight"), F.col("probability").alias("mix_probability"))
