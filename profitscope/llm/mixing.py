@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,35 +36,33 @@ WORD_BUCKETS = 1 << 12
 TOPIC_ROUNDS = 10
 
 
-def token_count(text: Column) -> Column:
-    """Words between white space; null and empty texts have none."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+"))
+def with_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents with their number of words in the column mix_tokens and how often each hashed word occurs in mix_counts.
 
-
-def _with_words(docs: DataFrame, text: str) -> DataFrame:
-    """The documents with how often each hashed word occurs, in the column mix_counts."""
+    Words stand between white space; null and empty texts have none.
+    """
     words = docs.withColumn("mix_words", F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), ""))
-    return HashingTF(inputCol="mix_words", outputCol="mix_counts", numFeatures=WORD_BUCKETS).transform(words).drop("mix_words")
+    counted = words.withColumn("mix_tokens", F.size("mix_words").cast("long"))
+    return HashingTF(inputCol="mix_words", outputCol="mix_counts", numFeatures=WORD_BUCKETS).transform(counted).drop("mix_words")
 
 
-def fit_topics(docs: DataFrame, text: str = "text", topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
-    """Learn topics from all texts with words; None if there are none."""
-    counts = stored(_with_words(docs.where(token_count(F.col(text)) > 0).select(text), text).select("mix_counts"), "word_counts")
+def fit_topics(counted: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
+    """Learn topics from the word counts of all texts with words; None if there are none."""
+    counts = counted.where("mix_tokens > 0").select("mix_counts")
     if counts.isEmpty():
         return None
     rarity = IDF(inputCol="mix_counts", outputCol="mix_rarity").fit(counts)
     scaled = Normalizer(inputCol="mix_rarity", outputCol="mix_direction")
-    groups = KMeans(featuresCol="mix_direction", predictionCol="mix_group", k=topics, maxIter=TOPIC_ROUNDS, seed=seed)
+    groups = KMeans(featuresCol="mix_direction", predictionCol="mix_group", k=topics, maxIter=TOPIC_ROUNDS, seed=seed, solver="row")
     return PipelineModel([rarity, scaled, groups.fit(scaled.transform(rarity.transform(counts)))])
 
 
-def with_topic(docs: DataFrame, model: PipelineModel | None, text: str = "text") -> DataFrame:
-    """The documents with their topic in the column mix_topic; texts without words have the topic ''."""
+def with_topic(counted: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Documents with word counts, these replaced by the topic in the column mix_topic; texts without words have the topic ''."""
     if model is None:
-        return docs.withColumn("mix_topic", F.lit(""))
-    found = model.transform(_with_words(docs, text))
-    topic = F.when(token_count(F.col(text)) > 0, F.concat(F.lit("topic "), F.col("mix_group"))).otherwise("")
-    return found.withColumn("mix_topic", topic).drop("mix_counts", "mix_rarity", "mix_direction", "mix_group")
+        return counted.withColumn("mix_topic", F.lit("")).drop("mix_counts")
+    topic = F.when(F.col("mix_tokens") > 0, F.concat(F.lit("topic "), F.col("mix_group"))).otherwise("")
+    return model.transform(counted).withColumn("mix_topic", topic).drop("mix_counts", "mix_rarity", "mix_direction", "mix_group")
 
 
 def rake(cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]]) -> DataFrame:
@@ -114,8 +112,8 @@ def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]], key
     together; rows without a key are drawn by their text. An empty table gives an
     empty result.
     """
-    measured = docs.withColumn("mix_tokens", token_count(F.col(text)).cast("long"))
-    measured = stored(with_topic(measured, fit_topics(docs, text, seed=seed), text), "topics")
+    counted = stored(with_word_counts(docs, text), "word_counts")
+    measured = with_topic(counted, fit_topics(counted, seed=seed))
     cell = {name: F.coalesce(F.col("mix_topic" if name == "topic" else name).cast("string"), F.lit("")) for name in targets}
     rates = sampling_rates(measured.select(F.col("mix_tokens").alias("tokens"), *[c.alias(name) for name, c in cell.items()]), targets)
     rates = rates.select(*[F.col(name).alias(f"mix_cell_{name}") for name in targets], F.col("weight").alias("mix_weight"), F.col("probability").alias("mix_probability"))
