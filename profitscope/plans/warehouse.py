@@ -25,6 +25,14 @@ def raw_customers(profile_records: DataFrame) -> DataFrame:
     )
 
 
+def enriched_transactions(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every transaction with each landed profile row of its customer.
+
+    The few customer attributes are hashed, so the transactions with their long logs need not be sorted in memory.
+    """
+    return transactions.join(customers.hint("shuffle_hash"), "CustomerID", "left")
+
+
 WAREHOUSE_TABLES = ["raw_transactions", "raw_customers", "raw_pnl", "raw_sku_summary", "raw_marketing_spend",
                     "master_transactions_enriched"]
 
@@ -45,7 +53,7 @@ def load_warehouse(spark: SparkSession, sources_folder: str, out: str) -> DataFr
     }
     for name, df in landed.items():
         replace_table(df, name, f"{out}/{name}")
-    enriched = spark.table("raw_transactions").join(spark.table("raw_customers"), "CustomerID", "left")
+    enriched = enriched_transactions(spark.table("raw_transactions"), spark.table("raw_customers"))
     replace_table(enriched, "master_transactions_enriched", f"{out}/master_transactions_enriched")
     return table_row_counts({name: spark.table(name) for name in WAREHOUSE_TABLES})
 
