@@ -24,6 +24,8 @@ NUMERIC = [
     "RewardPoints", "EcoFlag", "DeadStockFlag",
 ]
 SPLIT_MONTH = "2024-01"
+#: Lines that one task holds while the regression is fitted, about 100 MB of features.
+LINES_A_TASK = 1 << 18
 
 
 def return_features(master: DataFrame) -> DataFrame:
@@ -59,6 +61,15 @@ def noise_penalty(lines: int, returned: int, features: int) -> float:
     return math.sqrt(2 * math.log(features) * rate * (1 - rate) / lines)
 
 
+def spread(rows: DataFrame, lines: int) -> DataFrame:
+    """Order lines in parts of about ``LINES_A_TASK``; left as they are if there are enough parts already.
+
+    Features take much less room in files than in memory, so one part of a file can be too much for a task.
+    """
+    parts = math.ceil(lines / LINES_A_TASK)
+    return rows.repartition(parts, "OrderID") if rows.rdd.getNumPartitions() < parts else rows
+
+
 def fit_return_model(features: DataFrame, split_month: str = SPLIT_MONTH) -> PipelineModel:
     """Fit on labelled lines of months before ``split_month``.
 
@@ -72,7 +83,7 @@ def fit_return_model(features: DataFrame, split_month: str = SPLIT_MONTH) -> Pip
     vectors = prepared.transform(train)
     lines, returned, width = vectors.agg(F.count("*"), F.sum("ReturnFlag"), F.max(F.size(vector_to_array("features")))).first()
     regression = LogisticRegression(maxIter=100, elasticNetParam=1.0, regParam=noise_penalty(lines, returned, width))
-    return PipelineModel(stages=[*prepared.stages, regression.fit(vectors)])
+    return PipelineModel(stages=[*prepared.stages, regression.fit(prepared.transform(spread(train, lines)))])
 
 
 def score_returns(model: PipelineModel, features: DataFrame, split_month: str = SPLIT_MONTH) -> DataFrame:

@@ -115,6 +115,14 @@ def test_return_model_finds_signals_of_products_customers_and_orders(spark):
     assert returns.score_returns(model, features).count() == n // 4
 
 
+def test_lines_are_spread_before_the_return_model_is_fitted(spark, monkeypatch):
+    monkeypatch.setattr(returns, "LINES_A_TASK", 100)
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("OrderID"))
+    parts = returns.spread(rows.coalesce(1), 1000).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(parts) == 10 and parts.sum() == 1000 and parts.max() < 200
+    assert returns.spread(rows.repartition(20), 1000).rdd.getNumPartitions() == 20
+
+
 def test_rfm_segments_cover_every_buyer(spark, sf001):
     seg = reports.customer_rfm_segments(spark, sf001)
     buyers = reports.clean_ledger(spark, sf001).select("CustomerID").distinct().count()
