@@ -40,8 +40,10 @@ FRAME_BYTES = 1 << 18
 REMEMBERED_WORDS = 1_000_000
 #: Text looked up at a time: the more, the fewer words are met again in the next lot.
 ENCODED_BYTES = 8 << 20
-#: New words given to the tokenizer at a time.
-ENCODED_WORDS = 10_000
+#: New words given to the tokenizer at a time, and how many of them stand in one text.
+ENCODED_WORDS, WORDS_A_TEXT = 10_000, 100
+#: Stands between new words in one text.
+SEPARATOR = "|"
 
 _DOCUMENT_TABLE, _SEEK_TABLE, _SEEK_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 #: Stands for a missing document id in files.
@@ -63,6 +65,27 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.separator = self._encode([SEPARATOR])[0]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", encoded.ids).tobytes() for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _new_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words not met before. Each call on a text costs the tokenizer about as much as a word, so many words share one text.
+
+        Words that have the separator's id among their own are found by its number in the text; their text's words are then encoded one by one.
+        """
+        if len(self.separator) != 4:
+            return self._encode(words)
+        runs = [words[i : i + WORDS_A_TEXT] for i in range(0, len(words), WORDS_A_TEXT)]
+        found = []
+        for run, ids in zip(runs, self._encode([f" {SEPARATOR} ".join(run) for run in runs]), strict=True):
+            ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.separator, "<u4"))
+            if len(ends) == len(run) - 1:
+                found += [ids[a:b] for a, b in zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(ids)], strict=True)]
+            else:
+                found += self._encode(run)
+        return found
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words, four bytes each. Words not met for a while are forgotten, so memory stays bounded."""
@@ -71,8 +94,8 @@ class WordEncoder:
         known = [self.recent.get(word) or self.older.get(word) for word in words]
         new = [i for i, ids in enumerate(known) if ids is None]
         for some in (new[i : i + ENCODED_WORDS] for i in range(0, len(new), ENCODED_WORDS)):
-            for i, encoded in zip(some, self.tokenizer.encode_batch_fast([words[i] for i in some], add_special_tokens=False), strict=True):
-                known[i] = array("I", encoded.ids).tobytes()
+            for i, ids in zip(some, self._new_ids([words[i] for i in some]), strict=True):
+                known[i] = ids
         self.recent.update(zip(words, known, strict=True))
         return known
 
@@ -82,7 +105,7 @@ class WordEncoder:
         split = pc.split_pattern(lines, " ")
         words = split.flatten().dictionary_encode()
         ids = self._ids(words.dictionary.to_pylist())
-        sizes = np.array([len(x) for x in ids], np.int64) // 4
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), "<u4")
         which = words.indices.to_numpy()
         starts, times = (np.cumsum(sizes) - sizes)[which], sizes[which]
