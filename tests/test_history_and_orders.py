@@ -200,6 +200,15 @@ def test_alerts_come_once_their_time_has_passed(spark, scratch_dir):
     assert found == [[], [], ["never"], ["never", "old"]]
 
 
+def test_a_late_line_waits_once_however_often_it_arrives(spark, scratch_dir):
+    """Made-up extracts that repeat a line; an older line comes last."""
+    out = f"{scratch_dir}/out"
+    for i, (order, paid) in enumerate([("a", "03"), ("a", "03"), ("b", "02"), ("a", "03"), ("b", "02")]):
+        ledger(spark, [{"OrderID": order, "Transaction_Log": f"v2|paid@2023-01-{paid}T10:00:00", "ExtractedAt": at("2023-01-03 12:00:00")}]).write.parquet(f"{scratch_dir}/landing/{i}")
+        shipments.run_shipment_alerts(spark, f"{scratch_dir}/landing/*", out, f"{scratch_dir}/checkpoint", files_per_trigger=100)
+    assert sorted(r.OrderID for r in spark.read.parquet(f"{out}/waiting").collect()) == ["a", "b"]
+
+
 @pytest.mark.parametrize("name", ["shopping_trips", "unusual_sales_weeks", "margin_subtotals"])
 def test_partitioning_changes_nothing(spark, odd, name):
     before, results = spark.conf.get("spark.sql.shuffle.partitions"), []
