@@ -112,7 +112,8 @@ def _merged_totals() -> list:
 def run_sku_running_totals(spark: SparkSession, landing: str, out: str, checkpoint: str,
                            files_per_trigger: int = 1, state_partitions: int | None = None) -> None:
     """Keep per-product totals current: each batch adds its own totals, which readers sum up."""
-    lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger))
+    lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger)).select(
+        "ProductID", "Quantity", "LineRevenue", "ReturnFlag", "ExtractedAt")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         state.write_batch(batch.groupBy("ProductID").agg(*_line_totals()), f"{out}/sku_running_totals", batch_id)
@@ -232,8 +233,9 @@ def run_daily_revenue(spark: SparkSession, landing: str, out: str, checkpoint: s
     """
     partial_root, late_root = f"{out}/daily_partials", f"{out}/too_late_lines"
     daily_root, progress_root = f"{out}/daily_revenue", f"{out}/daily_progress"
-    lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger)).withColumn(
-        "Day", F.to_date("OrderDate"))
+    # Other columns would be shuffled and held with each batch.
+    lines = clean_line_stream(ledger_stream(spark, landing, files_per_trigger)).select(
+        "OrderID", "ProductID", F.to_date("OrderDate").alias("Day"), "OrderDate", "ExtractedAt", "LineRevenue")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

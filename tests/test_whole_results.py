@@ -55,6 +55,15 @@ def test_streamed_lines_count_however_late_their_file_lands(spark, scratch_dir):
     assert [row.asDict()["Lines"] if "Lines" in row else row[1] for row in jobs.sku_running_totals(spark, f"{scratch_dir}/out").collect()] == [3]
 
 
+def test_daily_revenue_holds_only_the_columns_it_needs(spark, scratch_dir, monkeypatch):
+    held = []
+    monkeypatch.setattr(jobs, "_once", lambda update: lambda batch, number: (held.append(set(batch.columns)), update(batch, number)))
+    ledger(spark, [line("a", dt.datetime(2022, 1, 1))]).write.parquet(f"{scratch_dir}/landing/1")
+    jobs.run_daily_revenue(spark, f"{scratch_dir}/landing/*", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", state_partitions=2)
+    assert held[0] == {"OrderID", "ProductID", "Day", "OrderDate", "ExtractedAt", "LineRevenue"}
+    assert jobs.daily_revenue(spark, f"{scratch_dir}/out").count() == 1
+
+
 def test_orders_a_moment_apart_are_two_and_bad_amounts_count_as_nothing(spark):
     rows = [("C-1", "2022-01-01", "N/A", dt.datetime(2022, 1, 1, 0, 0, 0, n)) for n in (100, 200, 200)]
     orders = spark.createDataFrame(rows, "customer_id string, order_date string, total string, seen timestamp_ntz")
