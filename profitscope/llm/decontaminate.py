@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from profitscope.llm.tables import cut_by_size
+from profitscope.llm.tables import SMALL_PIECE, cut_by_size
 from profitscope.llm.wordhash import BARE, mix, word_hashes
 
 #: Share of an item's words that may be inserted, deleted or replaced.
@@ -241,7 +241,7 @@ def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[BenchmarkInd
 
 def _search(index: BenchmarkIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut_by_size(batches, "body"):
+        for batch in cut_by_size(batches, "body", SMALL_PIECE):
             row, item, edits = index.search(*word_hashes(batch["body"], BARE)).T
             if len(row):
                 yield pa.RecordBatch.from_arrays([batch["record"].take(pa.array(row)), pa.array(index.ids[item], pa.int64()), pa.array(edits, pa.int32())], ["record", "item_id", "edits"])

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from profitscope.llm.components import components
 from profitscope.llm.superminhash import band_keys, signatures
-from profitscope.llm.tables import cut_by_size, stored
+from profitscope.llm.tables import SMALL_PIECE, cut_by_size, stored
 from profitscope.llm.wordhash import mix, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -54,7 +54,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in cut_by_size(batches, "body"):
+    for batch in cut_by_size(batches, "body", SMALL_PIECE):
         sets, rows = shingle_sets(batch["body"])
         sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(sets ^ np.uint64(salt)))]) for salt in (1, 2)]
         low, high = ((s[rows[1:]] - s[rows[:-1]]).view(np.int64) for s in sums)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitscope.llm.tables import cut_by_size, stored
+from profitscope.llm.tables import SMALL_PIECE, cut_by_size, stored
 from profitscope.llm.wordhash import MARKED, mix, word_hashes
 
 #: Buckets of words, length of their vectors, entries of a random vector, words looked at on each side.
@@ -50,7 +50,7 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places, signs = _random_entries()
     sums = np.zeros(BUCKETS * SIZE, np.int64)
-    for batch in cut_by_size(batches, "body"):
+    for batch in cut_by_size(batches, "body", SMALL_PIECE):
         bucket, rows = _buckets(batch["body"])
         row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
         for distance in range(1, REACH + 1):

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from profitscope.session import checkpoint_root
 
+#: Bytes of text for array work that takes many times their size; idle Python workers hold on to most of what they once used.
+SMALL_PIECE = 1 << 20
+
 
 def shared_path(spark: SparkSession, name: str) -> str:
     """A new path under the shared checkpoint folder; nothing is created there."""
